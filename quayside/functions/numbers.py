@@ -14,15 +14,15 @@ def parse_integer(c: Column | str, spark_type: str = "int") -> Column:
     """Parse decimal text as an integer, truncating toward zero
     (``'20.0'`` -> 20, ``'-20.7'`` -> -20). NULL when the text is not a
     number or does not fit the type."""
-    as_decimal = F.try_cast(_col(c), "decimal(38,10)")
-    return F.try_cast(as_decimal, spark_type)
+    as_decimal = _col(c).try_cast("decimal(38,10)")
+    return as_decimal.try_cast(spark_type)
 
 
 def parse_decimal(c: Column | str, precision: int, scale: int) -> Column:
     """Parse decimal text, rounding half up to ``scale``. NULL when the text
     is not a number or does not fit ``decimal(precision, scale)``."""
-    as_decimal = F.try_cast(_col(c), "decimal(38,18)")
-    return F.try_cast(F.round(as_decimal, scale), f"decimal({precision},{scale})")
+    as_decimal = _col(c).try_cast("decimal(38,18)")
+    return F.round(as_decimal, scale).try_cast(f"decimal({precision},{scale})")
 
 
 def digit_count(c: Column | str) -> Column:
