@@ -197,3 +197,14 @@ SELECT ITEM_KEY, STACK FROM (
     SELECT ITEM_KEY, {_tok('STACK')}, EXEC_TS FROM item_location)
   WHERE STACK IS NOT NULL)
 """
+
+
+def item_csv_round_trip(spark: SparkSession, source: str) -> DataFrame:
+    """Write the container visits as a headed CSV file and read them back
+    with the declared schema; the result equals the input as a bag."""
+    warehouse = open_run(spark, "csv_round_trip")
+    path = f"{warehouse.root}/item_csv"
+    csv_io.write_csv(read_terminal(spark, source).item, path)
+    return csv_io.read_csv(spark, path, TERMINAL_SCHEMAS["item"])
+
+ITEM_SQL = "SELECT * FROM item"
