@@ -58,8 +58,10 @@ def connected_keys(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     component in the key-island graph."""
     labels = edges.groupBy("ITEM_KEY").agg(F.col("ITEM_KEY").alias("LABEL")).checkpoint()
     for _ in range(max_rounds):
-        with_label = salted_join(labels, edges, ["ITEM_KEY"])
+        # A key has few records, so its edges are few: a plain join.
+        with_label = edges.join(labels, "ITEM_KEY")
         island_label = with_label.groupBy("ISLAND").agg(F.min("LABEL").alias("LABEL"))
+        # An island can gather many keys of one box: split hot islands.
         spread = salted_join(island_label, edges, ["ISLAND"])
         fresh = spread.groupBy("ITEM_KEY").agg(F.min("LABEL").alias("LABEL")).checkpoint()
         changed = fresh.alias("n").join(labels.alias("o"), "ITEM_KEY").filter(F.col("n.LABEL") < F.col("o.LABEL"))
