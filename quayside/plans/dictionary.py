@@ -338,8 +338,11 @@ def _conform_table(spark: SparkSession, source: str, table: str) -> tuple[Confor
 
 
 def publish_conformed(warehouse: Warehouse, table: str, conformed: Conformed) -> DataFrame:
-    """Publish the rejects and the staging table with its final text widths."""
-    warehouse.publish(f"{table}_rejects", conformed.rejects)
+    """Publish the rejects (with a REASON) and the staging table with its
+    final text widths."""
+    types = F.create_map(*[x for c in conformed.columns for x in (F.lit(c.name), F.lit(c.spark_type or "string"))])
+    reason = F.concat(F.lit("value of "), F.col("COLUMN_NAME"), F.lit(" does not parse as "), types[F.col("COLUMN_NAME")])
+    warehouse.publish(f"{table}_rejects", conformed.rejects.withColumn("REASON", reason))
     final = {r.COLUMN_NAME: r.FINAL_WIDTH for r in widths(table, conformed).collect()}
     return warehouse.publish(table, with_widths(conformed.accepted, final))
 
@@ -370,10 +373,16 @@ def workbook_rejects(spark: SparkSession, source: str, tables=("ITEM", "ITEM_LOC
 
 
 def workbook_text_widths(spark: SparkSession, source: str) -> DataFrame:
-    """Final text widths of every paired table's kept columns."""
+    """Final text widths of every paired table's kept columns; the staging
+    tables are created with those widths."""
+    warehouse = open_run(spark, "workbook_text_widths")
     dictionary, cells = _inputs(spark, source)
     paired = pairing(dictionary, cells).filter(F.col("FILE_NAME").isNotNull()).collect()
-    parts = [widths(p.TABLE_NAME, _conform_table(spark, source, p.TABLE_NAME)[0]) for p in paired]
+    parts = []
+    for p in paired:
+        conformed = _conform_table(spark, source, p.TABLE_NAME)[0]
+        publish_conformed(warehouse, p.TABLE_NAME, conformed)
+        parts.append(widths(p.TABLE_NAME, conformed))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

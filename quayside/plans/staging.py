@@ -113,7 +113,10 @@ def load_staging(
             status.append((table, rows_read, warehouse.read(table).count(), "loaded", None))
         except Exception as error:  # report and continue with the next table
             status.append((table, None, None, "failed", str(error).splitlines()[0][:500]))
-    return spark.createDataFrame(status, STATUS_SCHEMA)
+    report = spark.createDataFrame(status, STATUS_SCHEMA).withColumn("LOAD_ID", F.lit(load_id))
+    # Every run appends its status rows to the load log.
+    report.coalesce(1).write.mode("append").parquet(f"{warehouse.root}/_load_status")
+    return report.drop("LOAD_ID")
 
 
 def write_extract_files(terminal: Terminal, folder: str) -> dict[str, str]:
