@@ -91,18 +91,19 @@ def _check(d_location: DataFrame, d_date: DataFrame, fact: DataFrame) -> list[st
 
 
 def publish_star_schema(warehouse: Warehouse, t: Terminal, grain: str = "month") -> DataFrame:
-    """Build, audit and publish d_location, d_date and f_transact; return the
-    published fact. Raises :class:`AuditFailed` without publishing when a
+    """Build, audit and publish stg_events, d_location, d_date and
+    f_transact; return the published fact. Raises :class:`AuditFailed` without publishing when a
     key rule is broken."""
     if warehouse.exists("d_location"):
         d_location = merge_stack_dimension(warehouse.read("d_location"), t.yard_area)
     else:
         d_location = stack_dimension_rows(t.yard_area)
-    events = gate_event_rows(t)
-    written = {
-        "d_location": warehouse.write_version("d_location", d_location),
-        "d_date": warehouse.write_version("d_date", calendar_rows(events)),
-    }
+    # stg_events is written once and both d_date and the fact read it back,
+    # so the event join runs a single time.
+    written = {"stg_events": warehouse.write_version("stg_events", gate_event_rows(t))}
+    events = warehouse.spark.read.parquet(warehouse.path_of("stg_events", written["stg_events"].version))
+    written["d_location"] = warehouse.write_version("d_location", d_location)
+    written["d_date"] = warehouse.write_version("d_date", calendar_rows(events))
     dim_written = warehouse.spark.read.parquet(warehouse.path_of("d_location", written["d_location"].version))
     fact = event_fact_rows(events, dim_written, grain)
     written["f_transact"] = warehouse.write_version("f_transact", fact)
