@@ -1,19 +1,24 @@
 """A keyed table kept as a log of micro-batch changes.
 
-Each micro-batch writes its changed rows into a folder named by its batch id,
-overwriting that folder, so a batch replayed after a restart replaces its
-own earlier attempt instead of adding to it. Readers merge the log by key,
-taking from each key the row of the latest batch (or, for tables whose rows
-only ever improve, the best row). A periodic compaction can rewrite the
-merged view as a new base without changing what readers see.
+Each micro-batch writes its changed rows into a new folder named by its
+batch id and a time-ordered attempt id; nothing is overwritten or deleted.
+A batch replayed after a restart writes a second attempt, and readers use
+only the latest complete attempt of each batch, so the replay replaces its
+earlier attempt instead of adding to it (a failed attempt leaves only
+Spark's hidden temporary files, which readers skip). Readers then merge the
+log by key: each key's row from the latest batch, or for tables whose rows
+only ever improve, the best row.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BATCH = "BATCH_ID"
+ATTEMPT = "ATTEMPT"
 
 
 class ChangeLog:
@@ -22,10 +27,15 @@ class ChangeLog:
         self.path = path.rstrip("/")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
+        attempt = f"{time.time_ns():020d}"
+        batch.write.mode("errorifexists").parquet(f"{self.path}/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
 
     def log(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        """All changes, from the latest attempt of each batch."""
+        raw = self.spark.read.parquet(self.path)
+        latest = raw.groupBy(BATCH).agg(F.max(ATTEMPT).alias("_latest"))
+        kept = raw.join(latest, BATCH).filter(F.col(ATTEMPT) == F.col("_latest"))
+        return kept.drop("_latest", ATTEMPT)
 
     def latest_by_key(self, keys: list[str]) -> DataFrame:
         """Each key's row from the latest batch that changed it."""
