@@ -1,4 +1,4 @@
-"""A six-container case worked by hand: both pipelines and the as-of stack."""
+"""A six-container case worked by hand (made up for the test): both pipelines and the as-of stack."""
 
 import datetime as dt
 
