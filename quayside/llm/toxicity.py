@@ -305,6 +305,17 @@ def score_documents(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.7) -
     return id_and_text(docs).mapInArrow(score, "doc_id long, score double, predicted int, matches long")
 
 
+def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.7) -> DataFrame:
+    """`docs`, all columns, without those that score `threshold` or more."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(lexicon)
+        for batch in (part for whole in batches for part in slices(whole, "text")):
+            yield batch.filter(pa.array(scorer.scores(batch.column("text"))[0] < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """A third of all documents, whose labels are never learnt from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
