@@ -13,6 +13,7 @@ slice are settled there and sent once.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from quayside.llm.hashing import hash_words, slices
 from quayside.llm.tables import id_and_text, read_table
 
 PACKED = "bucket int, keys binary, gaps binary, ids binary, starts binary"
-PLACES = "doc_id long, places binary"
+PLACES = "target int, ids binary, counts binary, places binary"
 
 
 def _squeeze(values: np.ndarray) -> bytes:
@@ -72,10 +73,10 @@ class _Slice:
         )
 
 
-def _answer(kind: str, judge: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]):
+def _answer(buckets: int, kind: str, judge: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]):
     """A function for all rows of a bucket: `judge` gets the keys, doc_ids and
     flags of its windows and picks some. These and the settled ones are
-    returned as places in each document."""
+    returned as places in documents, packed for each part of the documents."""
 
     def answer(table: pa.Table) -> pa.Table:
         none = np.empty(0, np.int64)
@@ -92,18 +93,44 @@ def _answer(kind: str, judge: Callable[[np.ndarray, np.ndarray, np.ndarray], np.
         key, doc, place, flag = (np.concatenate(c) for c in zip(*asked, strict=True))
         chosen = judge(key, doc, flag)
         doc, place = (np.concatenate(c) for c in zip((doc[chosen], place[chosen]), *found, strict=True))
-        order = np.argsort(doc, kind="stable")
-        doc, place = doc[order], place[order].astype("<u4")
-        start = _runs(doc)
-        offsets = (np.append(start, len(doc)) * 4).astype(np.int64)
-        places = pa.Array.from_buffers(
-            pa.large_binary(), len(start), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(place.tobytes())]
-        )
-        return pa.table({"doc_id": pa.array(doc[start], pa.int64()), "places": places.cast(pa.binary())})
+        return _by_document(doc, place, doc % buckets)
 
     return answer
 
 
+def _by_document(doc: np.ndarray, place: np.ndarray, target: np.ndarray) -> pa.Table:
+    """One row for each target: its documents, their numbers of places, and
+    all places."""
+    order = np.lexsort((doc, target))
+    doc, place, target = doc[order], place[order].astype("<u4"), target[order]
+    rows: dict[str, list] = {"target": [], "ids": [], "counts": [], "places": []}
+    for a, b in pairwise([*_runs(target), len(doc)]):
+        own = _runs(doc[a:b])
+        rows["target"].append(target[a])
+        rows["ids"].append(doc[a:b][own].tobytes())
+        rows["counts"].append(np.diff(np.append(own, b - a)).astype("<u4").tobytes())
+        rows["places"].append(place[a:b].tobytes())
+    kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
+    return pa.table({c: pa.array(v, t) for (c, v), t in zip(rows.items(), kinds, strict=True)})
+
+
+def _unpack_documents(table: pa.Table) -> pa.Table:
+    """One row for each document of a target, from all buckets' answers."""
+    ids, counts, places = (
+        np.concatenate([np.frombuffer(x, kind) for x in table.column(c).to_pylist()])
+        for c, kind in (("ids", np.int64), ("counts", "<u4"), ("places", "<u4"))
+    )
+    doc = np.repeat(ids, counts)
+    order = np.argsort(doc, kind="stable")
+    doc, places = doc[order], places[order]
+    start = _runs(doc)
+    offsets = (np.append(start, len(doc)) * 4).astype(np.int64)
+    packed = pa.Array.from_buffers(
+        pa.large_binary(), len(start), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(places.tobytes())]
+    )
+    return pa.table({"found_id": pa.array(doc[start], pa.int64()), "places": packed.cast(pa.binary())})
+
+
 def _other_blocks(keys: np.ndarray, flag: np.ndarray) -> np.ndarray:
     """Which windows equal a block of the index other than themselves."""
     if not len(keys):
@@ -156,10 +183,10 @@ def _probe(length: int, buckets: int):
 
 
 def _gathered(places: pa.Array, first: np.ndarray) -> np.ndarray:
-    """Places of all texts as word numbers of the slice. Each text has a list
-    of packed places, or null."""
+    """Places of all texts as word numbers of the slice. Each text has packed
+    places, or null."""
     found = [
-        np.frombuffer(b"".join(own), "<u4").astype(np.int64) + start
+        np.frombuffer(own, "<u4").astype(np.int64) + start
         for own, start in zip(places.to_pylist(), first[:-1].tolist(), strict=True) if own
     ]
     return np.concatenate(found) if found else np.empty(0, np.int64)
@@ -240,16 +267,15 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     )
 
     def with_places(found: DataFrame) -> DataFrame:
-        # A list holds places of one document only. Both joins read the same
-        # shuffled documents.
-        own = found.groupBy("doc_id").agg(F.collect_list("places").alias("places")).withColumnRenamed("doc_id", "found_id")
+        # Both joins read the same shuffled documents.
+        own = found.groupBy("target").applyInArrow(_unpack_documents, "found_id long, places binary")
         return rows.join(own, rows.doc_id == own.found_id, "left").drop("found_id")
 
     hits = id_and_text(docs).where("doc_id IS NOT NULL").mapInArrow(_probe(length, buckets), PACKED).groupBy("bucket").applyInArrow(
-        _answer("<u4", lambda keys, doc, flag: _other_blocks(keys, flag)), PLACES
+        _answer(buckets, "<u4", lambda keys, doc, flag: _other_blocks(keys, flag)), PLACES
     )
     repeats = with_places(hits).mapInArrow(_extend(length, buckets), PACKED).groupBy("bucket").applyInArrow(
-        _answer("<u8", lambda keys, doc, flag: _not_first(keys, doc)), PLACES
+        _answer(buckets, "<u8", lambda keys, doc, flag: _not_first(keys, doc)), PLACES
     )
     found = with_places(repeats)
     schema = StructType([
