@@ -11,7 +11,7 @@ Everything runs as DataFrame operations.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,9 +68,16 @@ def pairs(tokens: Column) -> Column:
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """The lines of all texts that hold a word: doc_id and tokens."""
-    lines = docs.select("doc_id", F.explode(F.split("text", "[\r\n]+")).alias("line"))
-    return lines.select("doc_id", words(F.col("line")).alias("tokens")).where(F.size("tokens") > 0)
+    """The lines of all texts: doc_id and line."""
+    return docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
+
+
+def draw_ordinary(docs: DataFrame, sample: int) -> DataFrame:
+    """At most `sample` distinct paragraphs, drawn by a hash of their text.
+    Only hashes are compared; the drawn paragraphs alone are fetched."""
+    lines = paragraphs(docs).withColumn("draw", F.xxhash64("line"))
+    drawn = F.broadcast(lines.select("draw").distinct().orderBy("draw").limit(sample))  # `sample` numbers
+    return lines.join(drawn, "draw").groupBy("draw").agg(words(F.first("line")).alias("tokens")).where(F.size("tokens") > 0)
 
 
 def notices(spark: SparkSession) -> DataFrame:
@@ -79,8 +86,9 @@ def notices(spark: SparkSession) -> DataFrame:
 
 
 def with_features(rows: DataFrame) -> DataFrame:
-    grams = rows.withColumn("grams", F.concat("tokens", pairs(F.col("tokens"))))
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features").transform(grams).drop("grams")
+    grams = NGram(n=2, inputCol="tokens", outputCol="pairs").transform(rows).withColumn("grams", F.concat("tokens", "pairs"))
+    features = HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features").transform(grams)
+    return features.drop("grams", "pairs")
 
 
 def train(docs: DataFrame, sample: int = 6000) -> tuple[LogisticRegressionModel, float]:
@@ -95,8 +103,7 @@ def train(docs: DataFrame, sample: int = 6000) -> tuple[LogisticRegressionModel,
     ).select("label", F.explode(F.array(F.expr("slice(tokens, start, 6)"), F.expr("slice(tokens, start, 12)"), F.col("tokens"))).alias("tokens"))
     pair_set = F.broadcast(known.select(F.explode(pairs(F.col("tokens"))).alias("pair")).agg(F.collect_set("pair").alias("known")))  # one row
     ordinary = saved(
-        paragraphs(docs).select("tokens", F.xxhash64("tokens").alias("draw")).distinct().orderBy("draw").limit(sample)
-        .join(pair_set).where(F.size(F.array_intersect(pairs(F.col("tokens")), "known")) == 0).select("tokens", "draw"),
+        draw_ordinary(docs, sample).join(pair_set).where(F.size(F.array_intersect(pairs(F.col("tokens")), "known")) == 0).select("tokens", "draw"),
         "ordinary",
     )
     rows = parts.distinct().union(ordinary.where("draw % 2 = 0").select(F.lit(0), "tokens"))
@@ -115,7 +122,8 @@ def find_licenses(docs: DataFrame, model: LogisticRegressionModel, least: float,
     a notice's word pairs that a paragraph must hold. Null and empty texts have
     no notices; rows that repeat a doc_id are one document."""
     docs = id_and_text(docs)
-    scored = model.transform(with_features(paragraphs(docs))).select(
+    read = paragraphs(docs).select("doc_id", words(F.col("line")).alias("tokens"))
+    scored = model.transform(with_features(read)).select(
         "doc_id", "tokens", F.col("prediction").cast("int").alias("label"), vector_to_array("probability").alias("p")
     ).where((F.col("label") > 0) & (1 - F.col("p")[0] >= least))
     templates = F.broadcast(  # one row for each family
