@@ -35,19 +35,3 @@ def nullify_text_tokens(df: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) ->
             for f in df.schema.fields
         ]
     )
-
-
-def distinct_union(*frames: DataFrame) -> DataFrame:
-    """Set union: rows of any input, each distinct row once."""
-    result = frames[0]
-    for frame in frames[1:]:
-        result = result.unionByName(frame)
-    return result.distinct()
-
-
-def bag_union(*frames: DataFrame) -> DataFrame:
-    """Union by column name keeping repeats; missing columns become NULL."""
-    result = frames[0]
-    for frame in frames[1:]:
-        result = result.unionByName(frame, allowMissingColumns=True)
-    return result

@@ -26,18 +26,6 @@ from quayside.functions.time import parse_timestamp, repair_out_of_range
 from quayside.plans.common import open_run
 from quayside.sources.warehouse import Warehouse
 
-# Declared-type translation rules, applied in this order to the lower-cased
-# type text, each to the result of the previous one: when the pattern is
-# found anywhere in the text, the search text is replaced by the
-# replacement; an empty search text replaces the whole value.
-TYPE_RULES = (
-    (r"number\([0-9]+,[0-9]+\)", "number", "numeric"),
-    (r"^date$", "date", "datetime"),
-    (r"byte.$", "byte", ""),
-    (r"^number\([0-9]\)$", "", "int"),
-    (r"^varchar2", "varchar2", "varchar"),
-)
-
 # Header prefixes (lower case) of the dictionary's name and type columns.
 NAME_HEADER = "column"
 TYPE_HEADER = "data type"
@@ -46,16 +34,22 @@ HEADER_ROW = 2
 CATALOG_COLUMNS = ["TABLE_NAME", "ORDINAL", "COLUMN_NAME", "DECLARED_TYPE", "SQL_TYPE", "SPARK_TYPE", "WIDTH"]
 
 
-def sql_type(declared: Column, rules=TYPE_RULES) -> Column:
-    """Translate declared type text by the ordered rules."""
-    text = F.replace(F.replace(F.lower(declared), F.lit(" ("), F.lit("(")), F.lit(", "), F.lit(","))
-    for pattern, search, replacement in rules:
-        if search == "":
-            changed = F.lit(replacement)
-        else:
-            changed = F.replace(text, F.lit(search), F.lit(replacement))
-        text = F.when(text.rlike(pattern), changed).otherwise(text)
-    return text
+def sql_type(declared: Column) -> Column:
+    """Translate a declared type such as ``VARCHAR2 (20 Byte)``: its name and
+    its bracketed arguments are read apart and the column type is put together
+    from them. Types without a translation keep their own name."""
+    text = F.regexp_replace(F.lower(declared), r" (?=\()|(?<=,) ", "")
+    name = F.regexp_extract(text, r"^[^(]*", 0)
+    arguments = F.regexp_replace(F.regexp_extract(text, r"\(.*$", 0), r"byte(?=.$)", "")
+    numeric = (name == "number") & arguments.rlike(r"^\([0-9]+,[0-9]+\)$")
+    whole = (name == "number") & arguments.rlike(r"^\([0-9]\)$")
+    return (
+        F.when(whole, "int")
+        .when(text == "date", "datetime")
+        .when(numeric, F.concat(F.lit("numeric"), arguments))
+        .when(name == "varchar2", F.concat(F.lit("varchar"), arguments))
+        .otherwise(F.concat(name, arguments))
+    )
 
 
 def spark_type(sql: Column) -> Column:

@@ -4,8 +4,7 @@ in the yard twice at once, linked transitively (and through shared keys).
 Per box, overlapping stays form islands, found with a sweep over start and
 end events (running sums bucketed by day, so a frequent box is not one
 task). Keys and islands then form a bipartite graph whose connected
-components are found by iterative minimum-label propagation; each round
-checkpoints its labels to cut the lineage.
+components make the groups.
 """
 
 from __future__ import annotations
@@ -14,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.text import strip_ws
+from quayside.operators.components import connected_components
 from quayside.operators.sequence import running_sum
-from quayside.operators.skew import salted_join
 from quayside.plans.common import read_terminal
-
-MAX_ROUNDS = 50
+from quayside.session import new_run_folder
 
 
 def stays(item: DataFrame) -> DataFrame:
@@ -28,7 +26,7 @@ def stays(item: DataFrame) -> DataFrame:
     end = F.when(F.col("DEP_TS").isNull(), F.lit(None)).when(
         F.col("DEP_TS") < F.col("ARR_TS"), F.col("ARR_TS")
     ).otherwise(F.col("DEP_TS"))
-    return rows.select("ITEM_KEY", strip_ws("ITEM_NO").alias("BOX"), "ARR_TS", end.alias("END_TS"))
+    return rows.select("ITEM_KEY", strip_ws("ITEM_NO").alias("BOX"), "ARR_TS", end.alias("END_TS")).distinct()
 
 
 def islands(stay: DataFrame) -> DataFrame:
@@ -53,26 +51,25 @@ def islands(stay: DataFrame) -> DataFrame:
     )
 
 
-def connected_keys(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_keys(edges: DataFrame) -> DataFrame:
     """(ITEM_KEY, GROUP_KEY): the smallest key of each key's connected
-    component in the key-island graph."""
-    labels = edges.groupBy("ITEM_KEY").agg(F.col("ITEM_KEY").alias("LABEL")).checkpoint()
-    for _ in range(max_rounds):
-        # A key has few records, so its edges are few: a plain join.
-        with_label = edges.join(labels, "ITEM_KEY")
-        island_label = with_label.groupBy("ISLAND").agg(F.min("LABEL").alias("LABEL"))
-        # An island can gather many keys of one box: split hot islands.
-        spread = salted_join(island_label, edges, ["ISLAND"])
-        fresh = spread.groupBy("ITEM_KEY").agg(F.min("LABEL").alias("LABEL")).checkpoint()
-        changed = fresh.alias("n").join(labels.alias("o"), "ITEM_KEY").filter(F.col("n.LABEL") < F.col("o.LABEL"))
-        labels = fresh
-        if changed.isEmpty():
-            break
-    return labels.select("ITEM_KEY", F.col("LABEL").alias("GROUP_KEY"))
+    component in the key-island graph. Every key of an island is linked with
+    the island's smallest one, which connects the same keys."""
+    least = edges.groupBy("ISLAND").agg(F.min("ITEM_KEY").alias("FIRST_KEY"))
+    links = edges.join(least, "ISLAND").filter("ITEM_KEY <> FIRST_KEY").select("ITEM_KEY", "FIRST_KEY")
+    groups = connected_components(links, "ITEM_KEY", "FIRST_KEY")
+    keys = edges.select("ITEM_KEY").distinct()
+    return keys.join(groups, keys.ITEM_KEY == groups.node, "left").select(
+        "ITEM_KEY", F.coalesce("component", "ITEM_KEY").alias("GROUP_KEY")
+    )
 
 
 def overlapping_groups(item: DataFrame) -> DataFrame:
+    spark = item.sparkSession
+    path = f"{new_run_folder(spark, 'visit_groups')}/edges"
     edges = islands(stays(item))
+    edges.write.parquet(path)  # read several times below
+    edges = spark.read.schema(edges.schema).parquet(path)
     groups = connected_keys(edges)
     sizes = groups.groupBy("GROUP_KEY").agg(F.count(F.lit(1)).alias("GROUP_SIZE"))
     return groups.join(sizes, "GROUP_KEY").select("ITEM_KEY", "GROUP_KEY", "GROUP_SIZE")

@@ -79,7 +79,7 @@ def current_versions(item: DataFrame) -> DataFrame:
     broken by the whole row, so the choice is deterministic and applying it
     to its own output changes nothing."""
     rank = F.struct(
-        (strip_ws("HIST_FLG") == "Y").cast("int").alias("_y"),
+        F.coalesce(strip_ws("HIST_FLG") == "Y", F.lit(False)).cast("int").alias("_y"),
         F.col("DEP_TS").isNotNull().cast("int").alias("_d"),
         F.col("DEP_TS").alias("_dep"),
         F.col("ARR_TS").alias("_arr"),
@@ -340,5 +340,3 @@ LEGACY_KEYS_SQL = " UNION ALL ".join(
     f"CAST(count(DISTINCT ITEM_KEY) FILTER (WHERE ITEM_KEY < 10000000) AS BIGINT) AS KEYS_BELOW FROM {t}"
     for t in LEGACY_TABLES
 )
-
-CURRENT_VERSION_KEYS_SQL = "SELECT DISTINCT ITEM_KEY FROM item"

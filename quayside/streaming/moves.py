@@ -28,8 +28,6 @@ from quayside.session import pin_utc
 from quayside.sources.changelog import BATCH, ChangeLog
 from quayside.sources.terminal import Terminal
 
-# Moves are recorded at most this long after they happen.
-RECORDING_DELAY = "4 days"
 
 
 def read_moves(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -41,64 +39,50 @@ def read_moves(spark: SparkSession, landing: str, files_per_batch: int | None =
     return reader.parquet(landing)
 
 
-def _event_time(moves: DataFrame) -> DataFrame:
-    # Watermarks and windows work on instants; the session is UTC, so the
-    # instant has the same wall-clock reading as the stored time.
-    return moves.withColumn("_ET", F.col("EXEC_TS").cast("timestamp"))
-
-
-def hourly_counts(moves: DataFrame, delay: str = RECORDING_DELAY) -> DataFrame:
-    """Running move counts per STACK and hour, for the update output mode."""
-    timed = _event_time(moves.filter(F.col("EXEC_TS").isNotNull())).withWatermark("_ET", delay)
-    counts = timed.groupBy("STACK", F.window("_ET", "1 hour").alias("_w")).agg(F.count(F.lit(1)).alias("MOVES"))
-    return counts.select("STACK", F.col("_w.start").cast("timestamp_ntz").alias("HOUR_START"), "MOVES")
+def hourly_counts(moves: DataFrame) -> DataFrame:
+    """Move counts per STACK and hour of one batch."""
+    hour = F.date_trunc("hour", F.col("EXEC_TS")).cast("timestamp_ntz").alias("HOUR_START")
+    return moves.filter(F.col("EXEC_TS").isNotNull()).groupBy("STACK", hour).agg(F.count(F.lit(1)).alias("MOVES"))
 
 
 def start_hourly_counts(moves: DataFrame, out: str, trigger_once: bool = False) -> StreamingQuery:
-    """Write updated hourly counts into a change log below ``out``."""
+    """Append each batch's hourly counts to a change log below ``out``. Counts
+    are added up on reading, so a move counts however late it is recorded,
+    and the stream keeps no state."""
     log = ChangeLog(moves.sparkSession, f"{out}/table")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        log.write_batch(batch, batch_id)
+        log.write_batch(hourly_counts(batch), batch_id)
 
-    writer = hourly_counts(moves).writeStream.outputMode("update").foreachBatch(sink)
-    writer = writer.option("checkpointLocation", f"{out}/checkpoint")
+    writer = moves.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/checkpoint")
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()
 
 
 def read_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The hourly-count table: each window's count from its latest update."""
-    return ChangeLog(spark, f"{out}/table").latest_by_key(["STACK", "HOUR_START"]).select(
-        "STACK", "HOUR_START", "MOVES"
-    )
+    """The hourly-count table: the sum of all batches' counts."""
+    return ChangeLog(spark, f"{out}/table").log().groupBy("STACK", "HOUR_START").agg(F.sum("MOVES").alias("MOVES"))
 
 
-def distinct_moves(moves: DataFrame, delay: str = RECORDING_DELAY) -> DataFrame:
-    """Each distinct (ITEM_KEY, STACK, EXEC_TS) once; NULLs equal NULLs.
-    Moves with a time are deduplicated under the watermark, so their state
-    expires; the rare moves without a time keep their keys in state."""
-    timed = (
-        _event_time(moves.filter(F.col("EXEC_TS").isNotNull()))
-        .withWatermark("_ET", delay)
-        .dropDuplicates(["ITEM_KEY", "STACK", "EXEC_TS", "_ET"])
-        .drop("_ET")
-    )
-    untimed = moves.filter(F.col("EXEC_TS").isNull()).dropDuplicates(["ITEM_KEY", "STACK"])
-    return timed.unionByName(untimed).select("ITEM_KEY", "STACK", "EXEC_TS")
+def start_distinct_moves(moves: DataFrame, out: str) -> StreamingQuery:
+    """Append each distinct (ITEM_KEY, STACK, EXEC_TS) once; NULLs equal NULLs.
+    A batch is compared with all that earlier batches wrote, so copies are
+    found whatever lies between them."""
+    log = ChangeLog(moves.sparkSession, f"{out}/table")
+    columns = ["ITEM_KEY", "STACK", "EXEC_TS"]
 
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        new = batch.select(*columns).distinct()
+        if batch_id:
+            old = log.log().filter(F.col(BATCH) < batch_id).select(*[F.col(c).alias(f"_{c}") for c in columns])
+            same = [new[c].eqNullSafe(old[f"_{c}"]) for c in columns]
+            new = new.join(old, same, "left_anti")
+        log.write_batch(new, batch_id)
 
-def start_distinct_moves(moves: DataFrame, out: str) -> StreamingQuery:
-    """Append each distinct move once to a Parquet table; the file sink's
-    commit log makes the output exactly-once across restarts."""
-    return (
-        distinct_moves(moves).writeStream.outputMode("append").format("parquet")
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .start(f"{out}/table")
-    )
+    return moves.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/checkpoint").start()
 
 
 def read_distinct_moves(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(ITEM_LOCATION).parquet(f"{out}/table")
+    return ChangeLog(spark, f"{out}/table").log().drop(BATCH)
 
 
 def latest_move(moves: DataFrame) -> DataFrame:

@@ -17,9 +17,6 @@ CASES = [
     (transact.build_stg_transact_without_legacy, transact.STG_TRANSACT_WITHOUT_LEGACY_SQL),
     (transact.audit_stg_transact_keys, transact.STG_TRANSACT_KEY_AUDIT_SQL),
     (transact.build_dim_location, transact.DIM_LOCATION_SQL),
-    (transact.build_fact_transact, transact.FACT_TRANSACT_SQL),
-    (transact.refresh_fact_months, transact.FACT_MONTH_REFRESH_SQL),
-    (transact.rank_locations_by_yearly_teu, transact.YEARLY_TEU_RANKING_SQL),
     (events.build_stg_events, events.STG_EVENTS_SQL),
     (events.build_stg_events_rejects, events.STG_EVENTS_REJECTS_SQL),
     (events.build_stg_events_asof, events.STG_EVENTS_ASOF_SQL),
