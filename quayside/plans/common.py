@@ -9,10 +9,12 @@ from quayside.sources.terminal import Terminal
 from quayside.sources.warehouse import Warehouse
 
 
-def open_run(spark: SparkSession, job: str) -> Warehouse:
-    """A fresh warehouse below the session's shared folder for one run."""
+def open_run(spark: SparkSession, job: str, root: str | None = None) -> Warehouse:
+    """The warehouse at ``root``, where tables keep their names from run to run
+    and a rerun replaces them; without it, a fresh one for this run below the
+    session's shared folder."""
     pin_utc(spark)
-    return Warehouse(spark, new_run_folder(spark, job))
+    return Warehouse(spark, root or new_run_folder(spark, job))
 
 
 def read_terminal(spark: SparkSession, source: str) -> Terminal:

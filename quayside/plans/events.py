@@ -92,27 +92,27 @@ def gate_event_rows(t: Terminal, codes: EventCodes = EventCodes()) -> DataFrame:
     """stg_events: every event paired with every yard move of its container
     (moves as stored, NULL stacks included). The yard-move side can hold a
     placeholder key with a large share of all moves, so the join splits hot
-    keys."""
+    keys; the moves keep their time for it, which tells them apart."""
     base = gate_event_base(t, codes)
-    moves = t.item_location.select("ITEM_KEY", "STACK")
+    moves = t.item_location.select("ITEM_KEY", "STACK", F.col("EXEC_TS").alias("MOVE_TS"))
     return salted_join(base, moves, ["ITEM_KEY"]).select(*EVENT_COLUMNS)
 
 
 def first_stack_after(probes: DataFrame, item_location: DataFrame) -> DataFrame:
     """For each distinct (ITEM_KEY, EXEC_TS) probe, the STACK of the earliest
     yard move of the key strictly after EXEC_TS, among moves with a stack and
-    a time; ties go to the smallest stack. NULL when no move qualifies."""
+    a time; ties go to the smallest stack. Probes without such a move have no row."""
     moves = (
         item_location.select("ITEM_KEY", F.col("EXEC_TS").alias("MOVE_TS"), "STACK")
         .dropna(subset=["MOVE_TS", "STACK"])
         .distinct()
     )
     later = salted_join(
-        probes, moves, ["ITEM_KEY"], how="left",
+        probes, moves, ["ITEM_KEY"],
         extra_condition=lambda l, h: h["MOVE_TS"] > l["EXEC_TS"],
     )
     return later.groupBy("ITEM_KEY", "EXEC_TS").agg(
-        F.min(F.when(F.col("MOVE_TS").isNotNull(), F.struct("MOVE_TS", "STACK"))).alias("_first")
+        F.min(F.struct("MOVE_TS", "STACK")).alias("_first")
     ).select("ITEM_KEY", "EXEC_TS", F.col("_first.STACK").alias("STACK"))
 
 
@@ -128,24 +128,24 @@ def gate_event_rows_asof(t: Terminal, codes: EventCodes = EventCodes()) -> DataF
 
 # -- jobs --------------------------------------------------------------------
 
-def build_stg_events(spark: SparkSession, source: str) -> DataFrame:
+def build_stg_events(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Publish stg_events and, beside it, the rejected item records."""
-    warehouse = open_run(spark, "stg_events")
+    warehouse = open_run(spark, "stg_events", root)
     t = read_terminal(spark, source)
     events = warehouse.publish("stg_events", gate_event_rows(t))
     warehouse.publish("stg_events_rejects", rejected_items(t.item))
     return events
 
 
-def build_stg_events_rejects(spark: SparkSession, source: str) -> DataFrame:
+def build_stg_events_rejects(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Publish and return the quarantine of the event job."""
-    warehouse = open_run(spark, "stg_events_rejects")
+    warehouse = open_run(spark, "stg_events_rejects", root)
     return warehouse.publish("stg_events_rejects", rejected_items(read_terminal(spark, source).item))
 
 
-def build_stg_events_asof(spark: SparkSession, source: str) -> DataFrame:
+def build_stg_events_asof(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Publish stg_events with the first stack after each gate time."""
-    warehouse = open_run(spark, "stg_events_asof")
+    warehouse = open_run(spark, "stg_events_asof", root)
     return warehouse.publish("stg_events", gate_event_rows_asof(read_terminal(spark, source)))
 
 

@@ -13,6 +13,7 @@ from quayside.functions.time import cut_to_seconds
 from quayside.operators.cleaning import drop_legacy_keys, drop_missing, nullify_text_tokens
 from quayside.plans.common import open_run, read_terminal
 from quayside.schemas import STAGING_NAMES, TERMINAL_SCHEMAS
+from quayside.session import new_run_folder
 from quayside.sources import csv as csv_io
 from quayside.sources.terminal import Terminal
 from quayside.sources.warehouse import Warehouse
@@ -108,11 +109,12 @@ def load_staging(
             continue
         try:
             version = warehouse.write_version(table, clean_extract(name, df))
+            rows_read, rows_loaded = df.count(), warehouse.read_version(version).count()
             warehouse.commit([version], load_id)
-            rows_read = df.count()
-            status.append((table, rows_read, warehouse.read(table).count(), "loaded", None))
         except Exception as error:  # report and continue with the next table
-            status.append((table, None, None, "failed", str(error).splitlines()[0][:500]))
+            status.append((table, None, None, "failed", str(error)))
+        else:
+            status.append((table, rows_read, rows_loaded, "loaded", None))
     report = spark.createDataFrame(status, STATUS_SCHEMA).withColumn("LOAD_ID", F.lit(load_id))
     # Every run appends its status rows to the load log.
     report.coalesce(1).write.mode("append").parquet(f"{warehouse.root}/_load_status")
@@ -129,15 +131,16 @@ def write_extract_files(terminal: Terminal, folder: str) -> dict[str, str]:
 
 
 def read_extract_files(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
-    """Read the CSV extracts back with their declared schemas."""
-    return {name: csv_io.read_csv(spark, path, TERMINAL_SCHEMAS[name]) for name, path in paths.items()}
+    """Read the CSV extracts back with their declared schemas. Quoted text may
+    span lines, so a file is one split; an extract is a folder of many files."""
+    return {name: csv_io.read_csv(spark, path, TERMINAL_SCHEMAS[name], multiline=True) for name, path in paths.items()}
 
 
-def stage_terminal_extracts(spark: SparkSession, source: str) -> DataFrame:
+def stage_terminal_extracts(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Load the seven extracts from CSV files into staging tables and report
     TABLE_NAME, ROWS_READ, ROWS_LOADED per table."""
-    warehouse = open_run(spark, "stage_terminal_extracts")
-    paths = write_extract_files(read_terminal(spark, source), f"{warehouse.root}/landing")
+    warehouse = open_run(spark, "stage_terminal_extracts", root)
+    paths = write_extract_files(read_terminal(spark, source), new_run_folder(spark, "landing"))
     status = load_staging(spark, warehouse, read_extract_files(spark, paths), uuid.uuid4().hex)
     return status.select("TABLE_NAME", "ROWS_READ", "ROWS_LOADED")
 

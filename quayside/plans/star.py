@@ -18,9 +18,9 @@ from quayside.functions.time import month_id
 from quayside.operators.audits import duplicate_keys, missing_parents
 from quayside.operators.dimensions import merge_numbered, number_rows, twelve_months
 from quayside.plans.common import open_run, read_terminal
-from quayside.plans.events import gate_event_rows
+from quayside.plans.events import gate_event_base
 from quayside.sources.terminal import Terminal
-from quayside.sources.warehouse import Warehouse
+from quayside.sources.warehouse import Version, Warehouse
 
 STACK_KEY = ["AREA", "STACK", "REGION"]
 D_LOCATION_COLUMNS = ["LOC_ID", "STACK", "AREA", "REGION"]
@@ -45,35 +45,55 @@ def merge_stack_dimension(current: DataFrame, yard_area: DataFrame) -> DataFrame
     return merge_numbered(current, yard_area, STACK_KEY, "LOC_ID", STACK_KEY).select(*D_LOCATION_COLUMNS)
 
 
-def calendar_rows(events: DataFrame) -> DataFrame:
-    """d_date: twelve months for each calendar year with an event."""
-    return twelve_months(events.select(F.year("EXEC_TS").alias("YEAR")))
+def calendar_rows(base: DataFrame, item_location: DataFrame) -> DataFrame:
+    """d_date: twelve months for each calendar year with an event, that is a
+    gate-event ``base`` row whose container has a yard move."""
+    years = base.select("ITEM_KEY", F.year("EXEC_TS").alias("YEAR")).distinct()
+    return twelve_months(years.join(item_location.select("ITEM_KEY").distinct(), "ITEM_KEY", "left_semi"))
 
 
-def located_events(events: DataFrame, d_location: DataFrame) -> DataFrame:
-    """Events with the LOC_ID of every stack record whose stripped AREA and
-    STACK equal theirs; unmatched events drop out and NULL never matches.
-    d_location is the yard layout, so it is broadcast."""
-    dim = d_location.select(
-        "LOC_ID", strip_ws("AREA").alias("_AREA"), strip_ws("STACK").alias("_STACK")
-    )
-    ev = events.withColumns({"_AREA": strip_ws("AREA"), "_STACK": strip_ws("STACK")})
-    return ev.join(F.broadcast(dim), ["_AREA", "_STACK"]).drop("_AREA", "_STACK")
-
-
-def event_fact_rows(events: DataFrame, d_location: DataFrame, grain: str = "month") -> DataFrame:
-    """f_transact rows: QUANTITY and SUM_DURATION per DATE_ID (``yyyyMM`` of
-    EXEC_TS), LOC_ID, R_D, LENGTH and ITEM_TYPE; ``grain="instant"`` also
-    groups by the exact EXEC_TS. Totals are equal at both grains."""
-    located = located_events(events, d_location).withColumn("DATE_ID", month_id("EXEC_TS"))
-    keys = ["DATE_ID", "LOC_ID", "R_D", "LENGTH", "ITEM_TYPE"]
-    if grain == "instant":
-        keys = ["EXEC_TS"] + keys
-    elif grain != "month":
+def moves_per_stack(item_location: DataFrame) -> DataFrame:
+    """Yard moves (MOVES) per ITEM_KEY and stripped STACK. A container with any
+    number of moves has at most one row per stack of the yard."""
+    return item_location.groupBy("ITEM_KEY", strip_ws("STACK").alias("STACK")).agg(F.count(F.lit(1)).alias("MOVES"))
+
+
+def event_totals(base: DataFrame, item_location: DataFrame, grain: str = "month") -> DataFrame:
+    """QUANTITY and SUM_DURATION of the gate events per DATE_ID (``yyyyMM`` of
+    EXEC_TS), stripped AREA and STACK, R_D, LENGTH and ITEM_TYPE;
+    ``grain="instant"`` also groups by the exact EXEC_TS.
+
+    An event pairs a ``base`` row with a yard move of its container. Both
+    sides are counted per container first and the counts multiplied, so the
+    pairs are never built."""
+    if grain not in ("month", "instant"):
         raise ValueError(f"unknown grain {grain!r}")
-    return located.groupBy(*keys).agg(
-        F.count(F.lit(1)).cast("bigint").alias("QUANTITY"),
-        F.sum("DURATION").cast("bigint").alias("SUM_DURATION"),
+    keys = ["DATE_ID", "AREA", "R_D", "LENGTH", "ITEM_TYPE"] + (["EXEC_TS"] if grain == "instant" else [])
+    dated = base.withColumns({"DATE_ID": month_id("EXEC_TS"), "AREA": strip_ws("AREA")})
+    records = dated.groupBy("ITEM_KEY", *keys).agg(
+        F.count(F.lit(1)).alias("RECORDS"), F.sum("DURATION").alias("SECONDS")
+    )
+    return records.join(moves_per_stack(item_location), "ITEM_KEY").groupBy(*keys, "STACK").agg(
+        F.sum(F.col("RECORDS") * F.col("MOVES")).alias("QUANTITY"),
+        F.sum(F.col("SECONDS") * F.col("MOVES")).alias("SUM_DURATION"),
+    )
+
+
+def with_location_ids(rows: DataFrame, d_location: DataFrame) -> DataFrame:
+    """``rows`` (stripped AREA and STACK) with the LOC_ID of every stack record
+    whose stripped AREA and STACK equal theirs; unmatched rows drop out and
+    NULL never matches. d_location is the yard layout, so it is broadcast."""
+    ids = d_location.select("LOC_ID", strip_ws("AREA").alias("AREA"), strip_ws("STACK").alias("STACK"))
+    return rows.join(F.broadcast(ids), ["AREA", "STACK"])
+
+
+def event_fact_rows(totals: DataFrame, d_location: DataFrame) -> DataFrame:
+    """f_transact rows: the event totals per LOC_ID instead of area and stack.
+    Sums are equal at both grains."""
+    keys = [c for c in totals.columns if c not in ("AREA", "STACK", "QUANTITY", "SUM_DURATION")]
+    return with_location_ids(totals, d_location).groupBy(*keys, "LOC_ID").agg(
+        F.sum("QUANTITY").cast("bigint").alias("QUANTITY"),
+        F.sum("SUM_DURATION").cast("bigint").alias("SUM_DURATION"),
     )
 
 
@@ -90,39 +110,39 @@ def _check(d_location: DataFrame, d_date: DataFrame, fact: DataFrame) -> list[st
     return problems
 
 
-def publish_star_schema(warehouse: Warehouse, t: Terminal, grain: str = "month") -> DataFrame:
-    """Build, audit and publish stg_events, d_location, d_date and
-    f_transact; return the published fact. Raises :class:`AuditFailed` without publishing when a
-    key rule is broken."""
+def write_star_schema(warehouse: Warehouse, t: Terminal, grain: str = "month") -> list[Version]:
+    """Write and audit d_location, d_date and f_transact as versions that the
+    caller commits. Raises :class:`AuditFailed` when a key rule is broken."""
     if warehouse.exists("d_location"):
         d_location = merge_stack_dimension(warehouse.read("d_location"), t.yard_area)
     else:
         d_location = stack_dimension_rows(t.yard_area)
-    # stg_events is written once and both d_date and the fact read it back,
-    # so the event join runs a single time.
-    written = {"stg_events": warehouse.write_version("stg_events", gate_event_rows(t))}
-    events = warehouse.spark.read.parquet(warehouse.path_of("stg_events", written["stg_events"].version))
-    written["d_location"] = warehouse.write_version("d_location", d_location)
-    written["d_date"] = warehouse.write_version("d_date", calendar_rows(events))
-    dim_written = warehouse.spark.read.parquet(warehouse.path_of("d_location", written["d_location"].version))
-    fact = event_fact_rows(events, dim_written, grain)
-    written["f_transact"] = warehouse.write_version("f_transact", fact)
-
-    def staged(name):
-        return warehouse.spark.read.parquet(warehouse.path_of(name, written[name].version))
-
-    problems = _check(staged("d_location"), staged("d_date"), staged("f_transact"))
+    # The totals are written once; d_date and the fact both read them.
+    totals = warehouse.write_version("event_totals", event_totals(gate_event_base(t), t.item_location, grain))
+    location = warehouse.write_version("d_location", d_location)
+    years = F.substring("DATE_ID", 1, 4).cast("int").alias("YEAR")
+    date = warehouse.write_version("d_date", twelve_months(warehouse.read_version(totals).select(years)))
+    fact = warehouse.write_version(
+        "f_transact", event_fact_rows(warehouse.read_version(totals), warehouse.read_version(location))
+    )
+    problems = _check(*[warehouse.read_version(v) for v in (location, date, fact)])
     if problems:
         raise AuditFailed("; ".join(problems))
-    warehouse.commit(list(written.values()))
+    return [totals, location, date, fact]
+
+
+def publish_star_schema(warehouse: Warehouse, t: Terminal, grain: str = "month") -> DataFrame:
+    """Publish d_location, d_date and f_transact together, after their audit;
+    return the published fact."""
+    warehouse.commit(write_star_schema(warehouse, t, grain))
     return warehouse.read("f_transact")
 
 
 # -- jobs --------------------------------------------------------------------
 
-def build_star_schema(spark: SparkSession, source: str) -> DataFrame:
+def build_star_schema(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Publish the star schema once and return f_transact."""
-    warehouse = open_run(spark, "star_schema")
+    warehouse = open_run(spark, "star_schema", root)
     return publish_star_schema(warehouse, read_terminal(spark, source)).select(*F_TRANSACT_COLUMNS)
 
 
@@ -138,20 +158,22 @@ def rebuild_star_schema(spark: SparkSession, source: str) -> DataFrame:
 def build_event_fact_instant(spark: SparkSession, source: str) -> DataFrame:
     """f_transact at the finer grain of the exact event time."""
     t = read_terminal(spark, source)
-    fact = event_fact_rows(gate_event_rows(t), stack_dimension_rows(t.yard_area), "instant")
+    totals = event_totals(gate_event_base(t), t.item_location, "instant")
+    fact = event_fact_rows(totals, stack_dimension_rows(t.yard_area))
     return fact.select("EXEC_TS", *F_TRANSACT_COLUMNS)
 
 
-def build_stack_dimension(spark: SparkSession, source: str) -> DataFrame:
+def build_stack_dimension(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Publish d_location from the yard layout."""
-    warehouse = open_run(spark, "d_location")
+    warehouse = open_run(spark, "d_location", root)
     return warehouse.publish("d_location", stack_dimension_rows(read_terminal(spark, source).yard_area))
 
 
-def build_calendar_dimension(spark: SparkSession, source: str) -> DataFrame:
+def build_calendar_dimension(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Publish d_date from the gate events' times."""
-    warehouse = open_run(spark, "d_date")
-    return warehouse.publish("d_date", calendar_rows(gate_event_rows(read_terminal(spark, source))))
+    warehouse = open_run(spark, "d_date", root)
+    t = read_terminal(spark, source)
+    return warehouse.publish("d_date", calendar_rows(gate_event_base(t), t.item_location))
 
 
 def reload_stack_dimension(spark: SparkSession, source: str, first_areas: tuple[str, ...] = ("A", "B")) -> DataFrame:

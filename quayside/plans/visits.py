@@ -16,6 +16,7 @@ from quayside.operators.sequence import with_next
 from quayside.plans.common import open_run, read_terminal
 from quayside.schemas import ITEM
 from quayside.sources.terminal import Terminal
+from quayside.sources.warehouse import Warehouse
 
 PERIOD_END = dt.datetime(2025, 1, 1)
 ITEM_COLUMNS = [f.name for f in ITEM.fields]
@@ -89,13 +90,13 @@ def current_versions(item: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"_best._row.{c}").alias(c) for c in ITEM_COLUMNS])
 
 
-def upsert(warehouse, table: str, rows: DataFrame, key: str) -> DataFrame:
-    """Replace the rows of ``table`` whose key appears in ``rows`` and add
-    the new keys, as a new version of the table."""
-    if warehouse.exists(table):
-        kept = warehouse.read(table).join(rows.select(key), key, "left_anti")
-        rows = kept.unionByName(rows)
-    return warehouse.publish(table, rows)
+def merge_current(warehouse: Warehouse, item: DataFrame) -> DataFrame:
+    """Merge a batch of visit records into the table item_current, one row per
+    key. Stored and new rows are ranked alike, so a batch that comes late or
+    twice never replaces a later version."""
+    if warehouse.exists("item_current"):
+        item = warehouse.read("item_current").unionByName(item)
+    return warehouse.publish("item_current", current_versions(item))
 
 
 def gate_months_by_area(item: DataFrame, pregate: DataFrame) -> DataFrame:
@@ -176,25 +177,14 @@ def dwell_quantiles(item: DataFrame, pregate: DataFrame, accuracy: int = 10_000)
     )
 
 
-def approx_boxes_per_month(item: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct stripped box numbers arriving per month.
-
-    HyperLogLog++ (``approx_count_distinct``) keeps a fixed-size sketch per
-    month. Where the estimate is small (below ``exact_below``) the month is
-    counted exactly; such months are few boxes by definition, so the exact
-    count is cheap and small counts come out exact.
-    """
-    boxes = item.filter(F.col("ARR_TS").isNotNull() & F.col("ITEM_NO").isNotNull()).select(
-        month_id("ARR_TS").alias("MONTH_ID"), strip_ws("ITEM_NO").alias("BOX")
-    )
-    estimate = boxes.groupBy("MONTH_ID").agg(F.approx_count_distinct("BOX", rsd).alias("EST"))
-    small = estimate.filter(F.col("EST") < exact_below).select("MONTH_ID")
-    exact = (
-        boxes.join(F.broadcast(small), "MONTH_ID")
-        .groupBy("MONTH_ID").agg(F.countDistinct("BOX").alias("EXACT"))
-    )
-    return estimate.join(exact, "MONTH_ID", "left").select(
-        "MONTH_ID", F.coalesce(F.col("EXACT"), F.col("EST")).cast("bigint").alias("BOXES")
+def approx_boxes_per_month(item: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """Estimated distinct stripped box numbers arriving per month. A theta
+    sketch keeps at most 2 ** ``lg_entries`` hashes a month: up to that many
+    boxes the count is exact, beyond it the standard error is below 1 %."""
+    boxes = item.filter(F.col("ARR_TS").isNotNull() & F.col("ITEM_NO").isNotNull())
+    sketch = F.theta_sketch_agg(strip_ws("ITEM_NO"), lg_entries)
+    return boxes.groupBy(month_id("ARR_TS").alias("MONTH_ID")).agg(
+        F.theta_sketch_estimate(sketch).cast("bigint").alias("BOXES")
     )
 
 
@@ -234,10 +224,10 @@ def open_visits_snapshot(spark: SparkSession, source: str) -> DataFrame:
     return open_visits(read_terminal(spark, source).item)
 
 
-def item_current_version(spark: SparkSession, source: str) -> DataFrame:
+def item_current_version(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Upsert each key's current visit record into item_current."""
-    warehouse = open_run(spark, "item_current")
-    return upsert(warehouse, "item_current", current_versions(read_terminal(spark, source).item), "ITEM_KEY")
+    warehouse = open_run(spark, "item_current", root)
+    return merge_current(warehouse, read_terminal(spark, source).item)
 
 
 def gate_moves_monthly_by_area(spark: SparkSession, source: str) -> DataFrame:

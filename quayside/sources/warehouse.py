@@ -165,6 +165,9 @@ class Warehouse:
         current = self.current(table)
         if current is None:
             raise KeyError(f"table {table} is not published in {self.root}")
-        path = self.path_of(table, current.version)
-        df = self.spark.read.schema(current.schema).parquet(path)
-        return df.select(*[f.name for f in current.schema.fields])
+        return self.read_version(current)
+
+    def read_version(self, version: Version) -> DataFrame:
+        """The rows of one written version, committed or not."""
+        df = self.spark.read.schema(version.schema).parquet(self.path_of(version.table, version.version))
+        return df.select(*version.schema.names)

@@ -4,9 +4,9 @@ import datetime as dt
 
 import pytest
 
-from quayside.plans.events import gate_event_rows, gate_event_rows_asof
+from quayside.plans.events import gate_event_base, gate_event_rows, gate_event_rows_asof
 from quayside.plans.staging import cleaned
-from quayside.plans.star import calendar_rows, event_fact_rows, stack_dimension_rows
+from quayside.plans.star import F_TRANSACT_COLUMNS, calendar_rows, event_fact_rows, event_totals, stack_dimension_rows
 from quayside.plans.transact import dim_location_rows, fact_transact_rows, stg_transact_rows
 from quayside.schemas import ITEM, ITEM_LOCATION, KEY_LIST, PREGATE_TRANSACT, YARD_AREA
 from quayside.sources.terminal import Terminal
@@ -86,8 +86,10 @@ def test_event_star_schema(terminal):
     assert [tuple(r) for r in d_loc.orderBy("LOC_ID").collect()] == [
         (1, "S1", "A01", "N"), (2, "S2", "A01", "N"), (3, "S1", "B02", "S"), (4, "S1", "C03", None), (5, "S1", "D04", "S")
     ]
-    assert [r.DATE_ID for r in calendar_rows(events).orderBy("DATE_ID").collect()] == [f"2021{m:02d}" for m in range(1, 13)]
-    fact = sorted(tuple(r) for r in event_fact_rows(events, d_loc).collect())
+    base, moves = gate_event_base(terminal), terminal.item_location
+    assert [r.DATE_ID for r in calendar_rows(base, moves).orderBy("DATE_ID").collect()] == [f"2021{m:02d}" for m in range(1, 13)]
+    fact = sorted(tuple(r) for r in event_fact_rows(event_totals(base, moves), d_loc)
+                  .select(*F_TRANSACT_COLUMNS).collect())
     assert fact == [
         ("202101", 1, "R", 20, "G", 2, 7320),
         ("202101", 1, "R", 40, "D", 1, 89940),

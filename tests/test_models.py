@@ -5,7 +5,9 @@ import numpy as np
 import pandas as pd
 
 from quayside.plans import groups, model, visits
+from quayside.schemas import ITEM
 from quayside.sources.terminal import Terminal
+from quayside.sources.warehouse import Warehouse
 
 
 def test_dwell_model_beats_median(spark, sf01):
@@ -40,8 +42,6 @@ def test_overlapping_groups_equal_union_find(spark):
     ]
     rows = [(k, box, "CTL", "T", a.to_pydatetime(), "F", None if d is None else d.to_pydatetime(), "T", 20,
              "CTL", "KHA", "GP", "Y") for k, box, a, d in data]
-    from quayside.schemas import ITEM
-
     item = spark.createDataFrame(rows, ITEM)
     got = {r.ITEM_KEY: (r.GROUP_KEY, r.GROUP_SIZE) for r in groups.overlapping_groups(item).collect()}
     assert got == {
@@ -58,3 +58,26 @@ def test_current_version_is_idempotent(spark, sf01):
     again = visits.current_versions(current)
     assert current.exceptAll(again).count() == 0 and again.exceptAll(current).count() == 0
     assert current.exceptAll(item).count() == 0
+
+
+def test_current_version_merges_by_rank(spark, tmp_path):
+    # Made-up versions of one visit: departed without a flag, then open.
+    T = pd.Timestamp
+    row = lambda arr, dep, flag: (1, "B1", "CTL", "T", arr and T(arr).to_pydatetime(), "F",
+                                  dep and T(dep).to_pydatetime(), "T", 20, "CTL", "KHA", "GP", flag)
+    departed, still_open = row("2021-01-01", "2021-01-02", None), row("2021-01-03", None, "N")
+    closed = row("2021-01-01", "2021-01-02", "Y")
+    frame = lambda *rows: spark.createDataFrame(list(rows), ITEM)
+    assert [tuple(r) for r in visits.current_versions(frame(departed, still_open)).collect()] == [departed]
+    root = str(tmp_path / "warehouse")
+    visits.merge_current(Warehouse(spark, root), frame(closed))
+    visits.merge_current(Warehouse(spark, root), frame(departed, still_open))  # an older batch comes late
+    assert [tuple(r) for r in Warehouse(spark, root).read("item_current").collect()] == [closed]
+
+
+def test_approximate_boxes_near_exact(spark, sf01):
+    item = Terminal.read(spark, sf01).item
+    got = {r.MONTH_ID: r.BOXES for r in visits.approx_boxes_per_month(item).collect()}
+    pdf = item.select("ARR_TS", "ITEM_NO").toPandas().dropna()
+    exact = pdf.ITEM_NO.str.strip().groupby(pdf.ARR_TS.map(lambda t: t.strftime("%Y%m"))).nunique().to_dict()
+    assert got == exact

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.dimensions import merge_numbered, number_rows
 from quayside.operators.sequence import running_sum, with_next
-from quayside.operators.skew import salted_join
+from quayside.operators.skew import frequent_keys, salt, salted_join
 from quayside.sources.warehouse import Warehouse
 
 
@@ -27,23 +27,26 @@ def skewed(spark):
     )
 
 
-def test_salted_join_equals_plain_join(skewed):
+@pytest.mark.parametrize("n", [0, 1, 1000])
+def test_salted_join_equals_plain_join(skewed, n):
     light, heavy = skewed
     plain = light.join(heavy, "K")
-    salted = salted_join(light, heavy, ["K"], threshold=10, buckets=8)
+    salted = salted_join(light, heavy, ["K"], n=n, buckets=8)
     assert rows(salted.select(*plain.columns)) == rows(plain)
 
 
-def test_salted_left_join_with_condition(skewed):
+def test_salted_join_with_condition(skewed):
     light, heavy = skewed
-    cond = lambda l, h: h["V"] > 100
-    plain = light.alias("l").join(heavy.alias("h"), (F.col("l.K") == F.col("h.K")) & (F.col("h.V") > 100), "left")
-    plain = plain.select("l.K", "l.L", "h.S", "h.V")
-    salted = salted_join(light, heavy, ["K"], how="left", threshold=10, buckets=8, extra_condition=cond)
-    # Salting copies a hot key's light rows per bucket, so unmatched copies
-    # appear as NULL rows; callers aggregate them away. Matched rows agree.
-    matched = salted.filter(F.col("S").isNotNull())
-    assert rows(matched) == rows(plain.filter(F.col("S").isNotNull()))
+    plain = light.join(heavy, "K").filter("V > 100")
+    salted = salted_join(light, heavy, ["K"], n=1, buckets=8, extra_condition=lambda l, h: h["V"] > 100)
+    assert rows(salted.select(*plain.columns)) == rows(plain)
+
+
+def test_frequent_key_spreads_over_all_buckets(skewed):
+    _, heavy = skewed
+    assert [r.K for r in frequent_keys(heavy, ["K"], 1).collect()] == [1]
+    sizes = heavy.filter("K = 1").groupBy(salt(heavy.columns, 8)).count().collect()
+    assert len(sizes) == 8 and max(r["count"] for r in sizes) < 400 / 4
 
 
 def test_with_next_equals_lead(spark):
