@@ -158,7 +158,8 @@ def workbook_rows(cells: DataFrame) -> DataFrame:
     """The data rows of every file as a map from header text to cell text;
     cells under no header are left out."""
     heads = file_headers(cells)
-    data = cells.filter(F.col("ROW_NO") > 1).join(heads, ["FILE_NAME", "COL_NO"], "left")
+    # Headers are one row of each sheet, so broadcasting them keeps the cells in place.
+    data = cells.filter(F.col("ROW_NO") > 1).join(F.broadcast(heads), ["FILE_NAME", "COL_NO"], "left")
     entries = F.collect_list(F.when(F.col("HEADER").isNotNull(), F.struct("HEADER", "CELL_TEXT")))
     return data.groupBy("FILE_NAME", "ROW_NO").agg(F.map_from_entries(entries).alias("VALS"))
 
@@ -224,21 +225,32 @@ def conform(cells: DataFrame, file_name: str, columns: list[KeptColumn]) -> Conf
     raw = data.groupBy("ROW_NO").agg(
         *[F.max(F.when(F.col("COL_NO") == c.col_no, F.col("CELL_TEXT"))).alias(f"_raw{i}") for i, c in enumerate(columns)]
     )
-    values, failures = [], []
+    typed = typed_rows(raw.withColumn("FILE_NAME", F.lit(file_name)), columns)
+    return Conformed(accepted_rows(typed).drop("FILE_NAME"), rejected_rows(typed), columns)
+
+
+def typed_rows(raw: DataFrame, columns: list[KeptColumn]) -> DataFrame:
+    """FILE_NAME, ROW_NO and the typed columns of ``raw``, whose texts are in
+    _raw0, _raw1, ... in the order of ``columns``; _fail holds the name and text
+    of the first value that does not parse."""
+    values, failures = [], [F.lit(None)]
     for i, c in enumerate(columns):
         stored = F.col(f"_raw{i}")
         text = nullify_tokens(stored)
         value = _convert(text, c.spark_type)
         values.append(value.alias(c.name))
         failures.append(F.when(text.isNotNull() & value.isNull(), F.struct(F.lit(c.name).alias("c"), stored.alias("t"))))
-    first_failure = F.coalesce(*failures) if failures else F.lit(None)
-    typed = raw.select("ROW_NO", *values, first_failure.alias("_fail"))
-    accepted = typed.filter(F.col("_fail").isNull()).drop("_fail")
-    rejects = typed.filter(F.col("_fail").isNotNull()).select(
-        F.lit(file_name).alias("FILE_NAME"), "ROW_NO",
-        F.col("_fail.c").alias("COLUMN_NAME"), F.col("_fail.t").alias("CELL_TEXT"),
+    return raw.select("FILE_NAME", "ROW_NO", *values, F.coalesce(*failures).alias("_fail"))
+
+
+def accepted_rows(typed: DataFrame) -> DataFrame:
+    return typed.filter(F.col("_fail").isNull()).drop("_fail")
+
+
+def rejected_rows(typed: DataFrame) -> DataFrame:
+    return typed.filter(F.col("_fail").isNotNull()).select(
+        "FILE_NAME", "ROW_NO", F.col("_fail.c").alias("COLUMN_NAME"), F.col("_fail.t").alias("CELL_TEXT")
     )
-    return Conformed(accepted, rejects, columns)
 
 
 def widths(table: str, conformed: Conformed) -> DataFrame:

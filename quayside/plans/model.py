@@ -2,12 +2,13 @@
 known at arrival.
 
 The model is a hierarchy of segment medians of log(1 + hours): the median
-minimises absolute error in log space, and segments back off from fine
-(arrival mode, full/empty, ISO group, cargo classes, length) to coarse
-(arrival mode, full/empty) to global when a segment has too few training
-visits. Fitting is one grouped ``percentile_approx`` per level; the fitted
-table has one row per segment, bounded by the code vocabularies, so it is
-broadcast when scoring.
+minimises absolute error in log space. From all visits down to the finest
+segment (arrival mode, full/empty, ISO group, cargo classes, length), each
+level's median is blended with the estimate of the level above, weighted by
+the segment's training visits, so a small segment stays near its parent.
+Fitting is one grouped ``percentile_approx`` per level; the fitted table has
+one row per segment, bounded by the code vocabularies, so it is broadcast
+when scoring.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ LEVELS = (
     ("ARR_BY", "FEL"),
     (),
 )
-MIN_SEGMENT = 30
+# Training visits at which a segment counts as much as the level above it.
+PARENT_WEIGHT = 30
 HOLDOUT_MODULUS = 10
 
 _ROW = [f.name for f in ITEM.fields]
@@ -69,28 +71,25 @@ def open_visits(item: DataFrame, closed_keys: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"_b._row.{c}").alias(c) for c in _ROW])
 
 
-def fit(train: DataFrame, levels=LEVELS, min_segment: int = MIN_SEGMENT) -> list[DataFrame]:
-    """One table of segment medians of log1p(LABEL) per level."""
+def fit(train: DataFrame, levels=LEVELS) -> list[DataFrame]:
+    """Per level, each segment's median of log1p(LABEL) and its visits."""
     y = F.log1p(F.col("LABEL"))
-    tables = []
-    for i, keys in enumerate(levels):
-        grouped = train.groupBy(*keys) if keys else train.groupBy()
-        t = grouped.agg(F.percentile_approx(y, 0.5, 10_000).alias(f"_m{i}"), F.count(F.lit(1)).alias("_n"))
-        tables.append(t.filter(F.col("_n") >= (min_segment if keys else 1)).drop("_n"))
-    return tables
+    return [
+        train.groupBy(*keys).agg(F.percentile_approx(y, 0.5, 10_000).alias(f"_m{i}"), F.count(y).alias(f"_n{i}"))
+        for i, keys in enumerate(levels)
+    ]
 
 
 def predict(rows: DataFrame, tables: list[DataFrame], levels=LEVELS) -> DataFrame:
-    """PREDICTED_HOURS from the finest level whose segment was fitted."""
-    scored = rows
-    for i, (keys, table) in enumerate(zip(levels, tables)):
-        if keys:
-            scored = scored.join(F.broadcast(table), list(keys), "left")
-        else:
-            # The global level is a single number.
-            scored = scored.withColumn(f"_m{i}", F.lit(table.first()[0]))
-    pick: Column = F.coalesce(*[F.col(f"_m{i}") for i in range(len(levels))])
-    return scored.withColumn("PREDICTED_HOURS", F.greatest(F.expm1(pick), F.lit(0.0)))
+    """PREDICTED_HOURS: the levels' medians blended from coarse to fine; 0 when
+    there were no visits to learn from."""
+    estimate: Column = F.lit(tables[-1].first()[0] or 0.0)  # the last level is one number
+    for i in reversed(range(len(levels) - 1)):
+        rows = rows.join(F.broadcast(tables[i]), list(levels[i]), "left")
+        median, visits = F.col(f"_m{i}"), F.col(f"_n{i}")
+        blended = (visits * median + PARENT_WEIGHT * estimate) / (visits + PARENT_WEIGHT)
+        estimate = F.coalesce(blended, estimate)
+    return rows.withColumn("PREDICTED_HOURS", F.greatest(F.expm1(estimate), F.lit(0.0)))
 
 
 def dwell_predictions(t: Terminal) -> DataFrame:

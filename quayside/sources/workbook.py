@@ -1,20 +1,19 @@
-"""Spreadsheet workbooks (.xlsx) as cell tables.
+"""Spreadsheet workbooks (.xlsx) as tables.
 
 Spark has no workbook reader, and a workbook is a zip archive that cannot be
-split, so each file is one unit of work: ``binaryFile`` lists and loads the
-files, and executors decode them in Arrow batches with ``mapInPandas`` into
-one row per non-empty cell (FILE_NAME, SHEET_NAME, ROW_NO, COL_NO,
-CELL_TEXT). Rows are then rebuilt with DataFrame operations (see
-:func:`quayside.plans.dictionary.workbook_rows`).
+split, so each file is one unit of work that an executor decodes, one file at
+a time. :func:`read_workbook_cells` gives one row per non-empty cell,
+:func:`workbook_file_rows` one row per data row with its values by header.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -39,55 +38,153 @@ def _column_number(letters: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
-
-
-def decode_workbook(name: str, content: bytes, all_sheets: bool = False) -> list[tuple]:
-    """Cells of the first sheet (or every sheet) of one .xlsx file."""
-    out = []
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
+    """The text of a string item, plain or in runs, without phonetic readings."""
+    return "".join(t.text or "" for path in ("m:t", "m:r/m:t") for t in node.findall(path, _NS))
+
+
+# Number formats that show a date or a time without being written in the file.
+_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+# Parts of a number format that are shown as they are, or give colour and locale.
+_LITERALS = re.compile(r'"[^"]*"|\\.|_.|\*.|\[(?!h+\]|m+\]|s+\])[^\]]*\]', re.IGNORECASE)
+
+
+def _date_styles(archive: zipfile.ZipFile) -> set[int]:
+    """Numbers of the cell styles whose format shows a date or a time."""
+    if "xl/styles.xml" not in archive.namelist():
+        return set()
+    root = ElementTree.fromstring(archive.read("xl/styles.xml"))
+    written = {int(f.get("numFmtId")): f.get("formatCode", "") for f in root.findall("m:numFmts/m:numFmt", _NS)}
+
+    def shows_date(number: int) -> bool:
+        if number not in written:
+            return number in _DATE_FORMATS
+        code = _LITERALS.sub("", written[number]).split(";")[0].lower()
+        return "general" not in code and any(letter in code for letter in "ymdhs")
+
+    styles = root.findall("m:cellXfs/m:xf", _NS)
+    return {i for i, style in enumerate(styles) if shows_date(int(style.get("numFmtId", 0)))}
+
+
+def _timestamp(serial: float, from_1904: bool) -> str | None:
+    """A day number as timestamp text to the nearest second, or None beyond
+    the calendar. The 1900 system counts a 29 February 1900 that never was."""
+    if from_1904:
+        first = dt.datetime(1904, 1, 1)
+    else:
+        first = dt.datetime(1899, 12, 30) if serial >= 60 else dt.datetime(1899, 12, 31)
+    try:
+        return (first + dt.timedelta(seconds=round(serial * 86400))).isoformat(" ")
+    except OverflowError:
+        return None
+
+
+def _number(text: str) -> str:
+    """A stored number without the digits that only binary rounding adds."""
+    if text.lstrip("-").isdigit():
+        return text
+    return repr(float(text))
+
+
+def decode_workbook(content: bytes, all_sheets: bool = False) -> Iterator[tuple[str, int, int, str]]:
+    """(sheet, row, column, text) of the non-empty cells of the first sheet, or
+    of every sheet, of one .xlsx file. Cells with a date format give timestamp
+    text, formulas their stored result."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
         shared = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
+        if "xl/sharedStrings.xml" in archive.namelist():
+            root = ElementTree.fromstring(archive.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in root.findall("m:si", _NS)]
-        book = ElementTree.fromstring(z.read("xl/workbook.xml"))
-        rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-        targets = {r.get("Id"): r.get("Target") for r in rels.findall("p:Relationship", _NS)}
+        dates = _date_styles(archive)
+        book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
+        properties = book.find("m:workbookPr", _NS)
+        from_1904 = properties is not None and properties.get("date1904") in ("1", "true")
+        links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
+        targets = {r.get("Id"): r.get("Target") for r in links.findall("p:Relationship", _NS)}
+
+        def value(cell) -> str | None:
+            kind, stored = cell.get("t", "n"), cell.findtext("m:v", None, _NS)
+            if kind == "inlineStr":
+                inline = cell.find("m:is", _NS)
+                return None if inline is None else _text(inline)
+            if not stored:
+                return None
+            if kind == "s":
+                return shared[int(stored)]
+            if kind == "d":
+                return dt.datetime.fromisoformat(stored).replace(tzinfo=None).isoformat(" ", "seconds")
+            if kind != "n":
+                return stored
+            shown = _timestamp(float(stored), from_1904) if int(cell.get("s", 0)) in dates else None
+            return shown or _number(stored)
+
         sheets = book.findall("m:sheets/m:sheet", _NS)
         for sheet in sheets if all_sheets else sheets[:1]:
             target = targets[sheet.get(f"{{{_NS['r']}}}id")]
             path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
-            root = ElementTree.fromstring(z.read(path))
-            for row in root.iter(f"{{{_NS['m']}}}row"):
-                for i, cell in enumerate(row.findall("m:c", _NS), start=1):
-                    ref = _REF.match(cell.get("r") or "")
-                    col = _column_number(ref.group(1)) if ref else i
-                    row_no = int(ref.group(2)) if ref else int(row.get("r"))
-                    kind = cell.get("t")
-                    if kind == "inlineStr":
-                        value = _text(cell)
-                    else:
-                        v = cell.find("m:v", _NS)
-                        if v is None or v.text is None:
-                            continue
-                        value = shared[int(v.text)] if kind == "s" else v.text
-                    if value == "":
-                        continue
-                    out.append((name, sheet.get("name"), row_no, col, value))
-    return out
-
-
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for path, content in zip(batch["path"], batch["content"]):
-            rows.extend(decode_workbook(posixpath.basename(path), bytes(content)))
-        yield pd.DataFrame(rows, columns=["FILE_NAME", "SHEET_NAME", "ROW_NO", "COL_NO", "CELL_TEXT"])
+            row_no = 0
+            for row in ElementTree.fromstring(archive.read(path)).iterfind("m:sheetData/m:row", _NS):
+                row_no, col_no = int(row.get("r", row_no + 1)), 0
+                for cell in row.iterfind("m:c", _NS):
+                    place = _REF.match(cell.get("r", ""))
+                    col_no = _column_number(place.group(1)) if place else col_no + 1
+                    text = value(cell)
+                    if text:
+                        yield sheet.get("name"), row_no, col_no, text
+
+
+def _per_file(decode: Callable[[str, bytes], pd.DataFrame]):
+    """A function for ``mapInPandas`` over (name, content) that decodes and
+    hands on one file at a time."""
+
+    def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for name, content in frame.itertuples(index=False):
+                yield decode(name, bytes(content))
+
+    return batches
+
+
+def workbook_file_cells(files: DataFrame, all_sheets: bool = False) -> DataFrame:
+    """Cells of workbooks given as (FILE_NAME, CONTENT)."""
+
+    def cells(name: str, content: bytes) -> pd.DataFrame:
+        found = [(name, *cell) for cell in decode_workbook(content, all_sheets)]
+        return pd.DataFrame(found, columns=["FILE_NAME", "SHEET_NAME", "ROW_NO", "COL_NO", "CELL_TEXT"])
+
+    spread = files.select("FILE_NAME", "CONTENT").dropna().repartition("FILE_NAME")
+    return spread.mapInPandas(_per_file(cells), CELL_SCHEMA)
+
+
+def workbook_file_rows(files: DataFrame) -> DataFrame:
+    """(FILE_NAME, ROW_NO, VALS) of the first sheet's rows below its header row:
+    VALS maps each header, spaces as underscores, to the row's text. Of equal
+    headers the first column counts; rows without any value are left out."""
+
+    def rows(name: str, content: bytes) -> pd.DataFrame:
+        headers: dict[int, str] = {}
+        values: dict[int, dict[str, str]] = {}
+        for _, row_no, col_no, text in decode_workbook(content):
+            if row_no == 1:
+                header = text.replace(" ", "_")
+                if header not in headers.values():
+                    headers[col_no] = header
+            else:
+                row = values.setdefault(row_no, {})
+                if col_no in headers:
+                    row[headers[col_no]] = text
+        found = [(name, row_no, row) for row_no, row in values.items()]
+        return pd.DataFrame(found, columns=["FILE_NAME", "ROW_NO", "VALS"])
+
+    spread = files.select("FILE_NAME", "CONTENT").dropna().repartition("FILE_NAME")
+    return spread.mapInPandas(_per_file(rows), "FILE_NAME string, ROW_NO bigint, VALS map<string,string>")
+
+
+def read_workbook_files(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
+    """The workbooks below ``path`` as (FILE_NAME, CONTENT)."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
+    return files.select(F.regexp_extract("path", "[^/]*$", 0).alias("FILE_NAME"), F.col("content").alias("CONTENT"))
 
 
 def read_workbook_cells(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
     """Cells of the first sheet of every workbook below ``path``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
-    # One file per partition keeps decoding parallel across files.
-    files = files.select("path", "content").repartition(F.col("path"))
-    return files.mapInPandas(_decode_batches, CELL_SCHEMA)
+    return workbook_file_cells(read_workbook_files(spark, path, pattern))

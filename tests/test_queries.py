@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from quayside.plans import events, quality, staging, star, transact, visits, yard
+from quayside.plans import events, quality, reports, staging, star, transact, visits, yard
 from tests.helpers import assert_same_bag, duck
 
 CASES = [
@@ -41,6 +41,8 @@ CASES = [
     (visits.visit_route_matrix, visits.ROUTE_MATRIX_SQL),
     (visits.visit_time_anomalies, visits.VISIT_TIME_ANOMALIES_SQL),
     (visits.legacy_key_report, visits.LEGACY_KEYS_SQL),
+    (reports.throughput_report_subtotals, reports.SUBTOTALS_SQL),
+    (reports.area_peak_occupancy, reports.PEAK_OCCUPANCY_SQL),
     (quality.column_width_audit, quality.COLUMN_WIDTHS_SQL),
     (quality.orphan_key_audit, quality.ORPHAN_KEYS_SQL),
 ]

@@ -1,11 +1,15 @@
 """Workbook decoding and dictionary-driven conformance."""
 
+import datetime as dt
+import io
 import os
 import zipfile
 
 from pyspark.sql import functions as F
 
 from quayside.plans import dictionary as D
+from quayside.plans.workbooks import ingest_workbook_files
+from quayside.sources.warehouse import Warehouse
 from quayside.sources.workbook import read_workbook_cells
 
 _CT = """<?xml version="1.0" encoding="UTF-8"?><Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types"/>"""
@@ -76,3 +80,56 @@ def test_conform_accepts_or_rejects_every_row(spark, sf01):
         assert accepted.join(rejected, "ROW_NO").count() == 0
         # Every reject names a value that really fails: re-parse it alone.
         assert conformed.rejects.filter(F.col("CELL_TEXT").isNull()).count() == 0
+
+
+_STYLES = """<styleSheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">
+<numFmts><numFmt numFmtId="164" formatCode="[$-409]dd\\-mmm\\-yy\\ hh:mm"/>
+<numFmt numFmtId="165" formatCode="#,##0.00\\ &quot;kgs&quot;;[Red]0"/></numFmts>
+<cellXfs><xf numFmtId="0"/><xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>"""
+
+
+def workbook(rows: str, name: str = "Data", date1904: int = 0) -> bytearray:
+    """A workbook made up for the test, with one sheet of the given row XML."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        book = _BOOK.replace("<sheets>", f'<workbookPr date1904="{date1904}"/><sheets>').replace("Data", name)
+        z.writestr("xl/workbook.xml", book)
+        z.writestr("xl/_rels/workbook.xml.rels", _RELS)
+        z.writestr("xl/styles.xml", _STYLES)
+        z.writestr("xl/worksheets/sheet1.xml", f"""<worksheet
+          xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>{rows}</sheetData></worksheet>""")
+    return bytearray(out.getvalue())
+
+
+def texts(row_no: int, *values: str) -> str:
+    cells = "".join(f'<c t="inlineStr"><is><t>{v}</t></is></c>' for v in values)
+    return f'<row r="{row_no}">{cells}</row>'
+
+
+def test_ingest_workbook_files(spark, tmp_path):
+    dictionary = texts(1, "Layout") + texts(2, "Column Name", "Data Type") + texts(3, "KEY", "NUMBER(9)") + texts(
+        4, "AT TS", "DATE") + texts(5, "KGS", "NUMBER(10,2)") + texts(6, "NOTE", "VARCHAR2(2 BYTE)")
+    first = texts(1, "AT TS", "KEY", "KGS", "NOTE", "OTHER") + (
+        '<row r="2"><c s="1"><v>44200.5</v></c><c><v>7</v></c><c s="3"><f>1+1</f><v>2.6749999999999998</v></c>'
+        '<c t="inlineStr"><is><r><t>lo</t></r><r><t>ng</t></r><rPh sb="0" eb="1"><t>read</t></rPh></is></c></row>'
+        '<row r="3"><c s="1"/></row>') + texts(5, "TBA", "8")
+    second = texts(1, "KEY", "AT_TS") + '<row r="2"><c><v>9.0</v></c><c s="2"><v>42738.499994</v></c></row>'
+    files = spark.createDataFrame(
+        [("TEMP_DBDesc.xlsx", workbook(dictionary, "VISIT")), ("1_VISIT.xlsx", workbook(first)),
+         ("22_VISIT.xlsx", workbook(second, date1904=1)), ("1_OTHER_VISIT.xlsx", workbook(second)),
+         ("DWH_DBDesc.xlsx", workbook(dictionary, "FACT"))],
+        "FILE_NAME string, CONTENT binary",
+    )
+    root = str(tmp_path / "warehouse")
+    assert ingest_workbook_files(Warehouse(spark, root), files) == ["VISIT"]
+    later_job = Warehouse(spark, root)
+    got = [tuple(r) for r in later_job.read("VISIT").orderBy("FILE_NAME").collect()]
+    assert [(f, n, k, at, kgs and float(kgs), note) for f, n, k, at, kgs, note in got] == [
+        ("1_VISIT.xlsx", 2, 7, dt.datetime(2021, 1, 4, 12), 2.68, "long"),
+        ("22_VISIT.xlsx", 2, 9, dt.datetime(2021, 1, 4, 11, 59, 59), None, None),
+    ]
+    assert later_job.read("VISIT").schema["NOTE"].metadata == {"char_width": 4}
+    assert [(r.FILE_NAME, r.ROW_NO, r.COLUMN_NAME, r.CELL_TEXT) for r in later_job.read("VISIT_rejects").collect()] == [
+        ("1_VISIT.xlsx", 5, "AT_TS", "TBA")
+    ]
+    assert later_job.read("FACT").columns == ["KEY", "AT_TS", "KGS", "NOTE"] and later_job.read("FACT").isEmpty()
