@@ -14,7 +14,8 @@ table; all row data stays distributed.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -208,9 +209,27 @@ def _convert(raw: Column, spark_type_name: str | None) -> Column:
 
 @dataclass(frozen=True)
 class Conformed:
-    accepted: DataFrame
-    rejects: DataFrame
+    """The typed rows of a table. `by_file` tables name each row's file."""
+
+    typed: DataFrame
     columns: list[KeptColumn]
+    by_file: bool = False
+
+    @property
+    def accepted(self) -> DataFrame:
+        rows = self.typed.filter(F.col("_fail").isNull()).drop("_fail")
+        return rows if self.by_file else rows.drop("FILE_NAME")
+
+    @property
+    def rejects(self) -> DataFrame:
+        return self.typed.filter(F.col("_fail").isNotNull()).select(
+            "FILE_NAME", "ROW_NO", F.col("_fail.c").alias("COLUMN_NAME"), F.col("_fail.t").alias("CELL_TEXT")
+        )
+
+    def written(self, warehouse: Warehouse, table: str) -> Conformed:
+        """The same rows, written once for a job that reads them several times."""
+        version = warehouse.write_version(f"{table}_typed", self.typed)
+        return replace(self, typed=warehouse.read_version(version))
 
 
 def conform(cells: DataFrame, file_name: str, columns: list[KeptColumn]) -> Conformed:
@@ -225,8 +244,7 @@ def conform(cells: DataFrame, file_name: str, columns: list[KeptColumn]) -> Conf
     raw = data.groupBy("ROW_NO").agg(
         *[F.max(F.when(F.col("COL_NO") == c.col_no, F.col("CELL_TEXT"))).alias(f"_raw{i}") for i, c in enumerate(columns)]
     )
-    typed = typed_rows(raw.withColumn("FILE_NAME", F.lit(file_name)), columns)
-    return Conformed(accepted_rows(typed).drop("FILE_NAME"), rejected_rows(typed), columns)
+    return Conformed(typed_rows(raw.withColumn("FILE_NAME", F.lit(file_name)), columns), columns)
 
 
 def typed_rows(raw: DataFrame, columns: list[KeptColumn]) -> DataFrame:
@@ -243,14 +261,7 @@ def typed_rows(raw: DataFrame, columns: list[KeptColumn]) -> DataFrame:
     return raw.select("FILE_NAME", "ROW_NO", *values, F.coalesce(*failures).alias("_fail"))
 
 
-def accepted_rows(typed: DataFrame) -> DataFrame:
-    return typed.filter(F.col("_fail").isNull()).drop("_fail")
-
-
-def rejected_rows(typed: DataFrame) -> DataFrame:
-    return typed.filter(F.col("_fail").isNotNull()).select(
-        "FILE_NAME", "ROW_NO", F.col("_fail.c").alias("COLUMN_NAME"), F.col("_fail.t").alias("CELL_TEXT")
-    )
+WIDTHS = "TABLE_NAME string, COLUMN_NAME string, DECLARED_WIDTH int, MAX_LENGTH int, FINAL_WIDTH int"
 
 
 def widths(table: str, conformed: Conformed) -> DataFrame:
@@ -258,9 +269,7 @@ def widths(table: str, conformed: Conformed) -> DataFrame:
     larger of the catalog width and the longest accepted value."""
     text_cols = [c for c in conformed.columns if (c.spark_type or "") == "string"]
     if not text_cols:
-        return conformed.accepted.sparkSession.createDataFrame(
-            [], "TABLE_NAME string, COLUMN_NAME string, DECLARED_WIDTH int, MAX_LENGTH int, FINAL_WIDTH int"
-        )
+        return conformed.typed.sparkSession.createDataFrame([], WIDTHS)
     longest = conformed.accepted.agg(
         *[F.coalesce(F.max(F.char_length(c.name)), F.lit(0)).cast("int").alias(f"_m{i}") for i, c in enumerate(text_cols)]
     )
@@ -333,14 +342,16 @@ def workbook_column_reconciliation(spark: SparkSession, source: str) -> DataFram
     return reconciliation(catalog(dictionary), pairing(dictionary, cells), cells)
 
 
-def _conform_table(spark: SparkSession, source: str, table: str) -> tuple[Conformed, str]:
+def _conform_file(dictionary: DataFrame, cells: DataFrame, table: str, file_name: str) -> Conformed:
+    return conform(cells, file_name, kept_columns(catalog(dictionary), table, file_name, cells))
+
+
+def _conform_table(spark: SparkSession, source: str, table: str) -> Conformed:
     dictionary, cells = _inputs(spark, source)
     pairs = pairing(dictionary, cells).filter(F.col("TABLE_NAME") == table).collect()
     if not pairs or pairs[0].FILE_NAME is None:
         raise ValueError(f"table {table} has no single data file")
-    file_name = pairs[0].FILE_NAME
-    cols = kept_columns(catalog(dictionary), table, file_name, cells)
-    return conform(cells, file_name, cols), file_name
+    return _conform_file(dictionary, cells, table, pairs[0].FILE_NAME)
 
 
 def publish_conformed(warehouse: Warehouse, table: str, conformed: Conformed) -> DataFrame:
@@ -355,8 +366,7 @@ def publish_conformed(warehouse: Warehouse, table: str, conformed: Conformed) ->
 
 def conform_workbook_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     warehouse = open_run(spark, f"conform_{table}")
-    conformed, _ = _conform_table(spark, source, table)
-    return publish_conformed(warehouse, table, conformed)
+    return publish_conformed(warehouse, table, _conform_table(spark, source, table).written(warehouse, table))
 
 
 def conform_workbook_item(spark: SparkSession, source: str) -> DataFrame:
@@ -371,11 +381,7 @@ def conform_workbook_location(spark: SparkSession, source: str) -> DataFrame:
 
 def workbook_rejects(spark: SparkSession, source: str, tables=("ITEM", "ITEM_LOCATION")) -> DataFrame:
     """Rejected data rows of the item and yard-move workbooks."""
-    parts = [_conform_table(spark, source, t)[0].rejects for t in tables]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, [_conform_table(spark, source, t).rejects for t in tables])
 
 
 def workbook_text_widths(spark: SparkSession, source: str) -> DataFrame:
@@ -384,15 +390,12 @@ def workbook_text_widths(spark: SparkSession, source: str) -> DataFrame:
     warehouse = open_run(spark, "workbook_text_widths")
     dictionary, cells = _inputs(spark, source)
     paired = pairing(dictionary, cells).filter(F.col("FILE_NAME").isNotNull()).collect()
-    parts = []
+    parts = [spark.createDataFrame([], WIDTHS)]
     for p in paired:
-        conformed = _conform_table(spark, source, p.TABLE_NAME)[0]
+        conformed = _conform_file(dictionary, cells, p.TABLE_NAME, p.FILE_NAME).written(warehouse, p.TABLE_NAME)
         publish_conformed(warehouse, p.TABLE_NAME, conformed)
         parts.append(widths(p.TABLE_NAME, conformed))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def workbook_row_maps(spark: SparkSession, source: str) -> DataFrame:
@@ -419,7 +422,7 @@ def ingest_dictionary_workbooks(spark: SparkSession, source: str, root: str | No
             status.append((p.TABLE_NAME, None, len(declared), 0, 0))
             continue
         cols = kept_columns(cat, p.TABLE_NAME, p.FILE_NAME, cells)
-        conformed = conform(cells, p.FILE_NAME, cols)
+        conformed = conform(cells, p.FILE_NAME, cols).written(warehouse, p.TABLE_NAME)
         table = publish_conformed(warehouse, p.TABLE_NAME, conformed)
         rejected = warehouse.read(f"{p.TABLE_NAME}_rejects").count()
         status.append((p.TABLE_NAME, p.FILE_NAME, len(cols), table.count(), rejected))

@@ -3,6 +3,8 @@ wide for the staging tables, and child keys without a container visit."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -23,46 +25,31 @@ def padded(c) -> F.Column:
     return F.col(c).rlike(f"^{_WS_CLASS}|{_WS_CLASS}$")
 
 
+def profile_column(name: str, df: DataFrame, column: str) -> DataFrame:
+    """ROWS, NULLS, DISTINCT_VALUES (exact, non-NULL) and PADDED (text with
+    leading or trailing white space) of one column. Its values are counted
+    first, so only distinct ones are shuffled and the scan reads nothing else."""
+    values = df.groupBy(F.col(column).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+    stray = padded("_value") if isinstance(df.schema[column].dataType, StringType) else F.lit(False)
+
+    def rows_where(condition: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0)).cast("bigint")
+
+    return values.agg(
+        rows_where(F.lit(True)).alias("ROWS"), rows_where(F.col("_value").isNull()).alias("NULLS"),
+        F.count("_value").alias("DISTINCT_VALUES"), rows_where(stray).alias("PADDED"),
+    ).select(F.lit(name).alias("TABLE_NAME"), F.lit(column).alias("COLUMN_NAME"), "*")
+
+
 def profile_table(name: str, df: DataFrame) -> DataFrame:
-    """One row per column of ``df``: ROWS, NULLS, DISTINCT_VALUES (exact,
-    non-NULL), PADDED (text with leading or trailing white space) and the
-    table's DUPLICATE_ROWS, from one aggregation plus one distinct count."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(df.schema.fields):
-        c = f.name
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
-        aggs.append(F.countDistinct(F.col(c)).alias(f"_d{i}"))
-        if isinstance(f.dataType, StringType):
-            aggs.append(F.count_if(padded(c)).alias(f"_p{i}"))
-        else:
-            aggs.append(F.lit(0).cast("bigint").alias(f"_p{i}"))
-    distinct_rows = df.distinct().count()
-    joined = df.agg(*aggs).withColumn("_distinct", F.lit(distinct_rows).cast("bigint"))
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(f.name).alias("COLUMN_NAME"),
-                F.col(f"_n{i}").cast("bigint").alias("NULLS"),
-                F.col(f"_d{i}").cast("bigint").alias("DISTINCT_VALUES"),
-                F.col(f"_p{i}").cast("bigint").alias("PADDED"),
-            )
-            for i, f in enumerate(df.schema.fields)
-        ]
-    )
-    return joined.select(
-        F.lit(name).alias("TABLE_NAME"), F.explode(rows).alias("r"), "_rows", "_distinct"
-    ).select(
-        "TABLE_NAME", "r.COLUMN_NAME", F.col("_rows").cast("bigint").alias("ROWS"), "r.NULLS",
-        "r.DISTINCT_VALUES", "r.PADDED", (F.col("_rows") - F.col("_distinct")).cast("bigint").alias("DUPLICATE_ROWS"),
-    )
+    """One row per column of ``df``, with the table's DUPLICATE_ROWS."""
+    repeats = df.groupBy(*df.columns).count().agg(F.sum(F.col("count") - 1)).first()[0] or 0
+    columns = reduce(DataFrame.unionByName, [profile_column(name, df, c) for c in df.columns])
+    return columns.withColumn("DUPLICATE_ROWS", F.lit(repeats).cast("bigint"))
 
 
 def profile(t: Terminal) -> DataFrame:
-    parts = [profile_table(name, df) for name, df in t.frames().items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, [profile_table(name, df) for name, df in t.frames().items()])
 
 
 def width_violations(t: Terminal) -> DataFrame:

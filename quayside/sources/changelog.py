@@ -22,17 +22,25 @@ ATTEMPT = "ATTEMPT"
 
 
 class ChangeLog:
-    def __init__(self, spark: SparkSession, path: str):
+    """The log in ``path``. A partitioned log needs its ``columns`` (names and
+    types), since batches without rows leave no file that would tell them."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.schema = columns and f"{columns}, {BATCH} bigint, {ATTEMPT} bigint"
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def write_batch(self, batch: DataFrame, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+        """Add a batch. All batches of a log have the same partition columns."""
         attempt = f"{time.time_ns():020d}"
-        batch.write.mode("errorifexists").parquet(f"{self.path}/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
+        batch.write.mode("errorifexists").partitionBy(*partition_by).parquet(
+            f"{self.path}/{BATCH}={batch_id}/{ATTEMPT}={attempt}"
+        )
 
     def log(self) -> DataFrame:
         """All changes, from the latest attempt of each batch."""
-        raw = self.spark.read.parquet(self.path)
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        raw = reader.parquet(self.path)
         latest = raw.groupBy(BATCH).agg(F.max(ATTEMPT).alias("_latest"))
         kept = raw.join(latest, BATCH).filter(F.col(ATTEMPT) == F.col("_latest"))
         return kept.drop("_latest", ATTEMPT)

@@ -5,15 +5,15 @@ file a slice of moves in recording order. Every job checkpoints below its
 output folder, so a stopped job that is started again with the same folders
 resumes where it stopped and ends with the same result.
 
-* Hourly stack activity: an event-time window per stack and hour with a
-  watermark of four days, the longest delay with which moves are recorded.
-* Deduplication: streaming ``dropDuplicates`` on the move's identity; the
-  event time is part of the key, so state older than the watermark expires.
+* Hourly stack activity: each batch appends its counts per stack and hour,
+  which are added up on reading, so no move comes too late.
+* Deduplication: each batch is compared with the moves of the same months
+  that earlier batches wrote, so copies are found whatever lies between them.
 * Current stack: each batch keeps, per container, its latest move, and the
   table merges batches by the same rule, so a late move never replaces a
   newer one.
-* Gate events: a stream-static join of the moves with the gate-event base
-  built from the container, gate and class tables.
+* Gate events: a stream-static join of the moves with the gate-event base,
+  which is built from the container, gate and class tables and written once.
 """
 
 from __future__ import annotations
@@ -24,10 +24,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.plans.events import EVENT_COLUMNS, gate_event_base
 from quayside.schemas import ITEM_LOCATION
-from quayside.session import pin_utc
+from quayside.session import new_run_folder, pin_utc
 from quayside.sources.changelog import BATCH, ChangeLog
 from quayside.sources.terminal import Terminal
 
+MONTH = "MOVE_MONTH"
+DISTINCT_MOVES = f"ITEM_KEY bigint, STACK string, EXEC_TS timestamp_ntz, {MONTH} int"
 
 
 def read_moves(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -65,24 +67,27 @@ def read_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
 
 def start_distinct_moves(moves: DataFrame, out: str) -> StreamingQuery:
     """Append each distinct (ITEM_KEY, STACK, EXEC_TS) once; NULLs equal NULLs.
-    A batch is compared with all that earlier batches wrote, so copies are
-    found whatever lies between them."""
-    log = ChangeLog(moves.sparkSession, f"{out}/table")
+    The log is partitioned by the month of the move (0 without a time), and a
+    batch reads only the months that it has moves of."""
+    log = ChangeLog(moves.sparkSession, f"{out}/table", DISTINCT_MOVES)
     columns = ["ITEM_KEY", "STACK", "EXEC_TS"]
+    month = F.coalesce(F.year("EXEC_TS") * 100 + F.month("EXEC_TS"), F.lit(0))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        new = batch.select(*columns).distinct()
+        new = batch.select(*columns, month.alias(MONTH)).distinct()
         if batch_id:
-            old = log.log().filter(F.col(BATCH) < batch_id).select(*[F.col(c).alias(f"_{c}") for c in columns])
+            months = [r[0] for r in new.select(MONTH).distinct().collect()]
+            old = log.log().filter((F.col(BATCH) < batch_id) & F.col(MONTH).isin(months))
+            old = old.select(*[F.col(c).alias(f"_{c}") for c in columns])
             same = [new[c].eqNullSafe(old[f"_{c}"]) for c in columns]
             new = new.join(old, same, "left_anti")
-        log.write_batch(new, batch_id)
+        log.write_batch(new, batch_id, (MONTH,))
 
     return moves.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/checkpoint").start()
 
 
 def read_distinct_moves(spark: SparkSession, out: str) -> DataFrame:
-    return ChangeLog(spark, f"{out}/table").log().drop(BATCH)
+    return ChangeLog(spark, f"{out}/table", DISTINCT_MOVES).log().drop(BATCH, MONTH)
 
 
 def latest_move(moves: DataFrame) -> DataFrame:
@@ -120,8 +125,12 @@ def read_current_stack(spark: SparkSession, out: str) -> DataFrame:
 
 def stream_gate_events(moves: DataFrame, t: Terminal) -> DataFrame:
     """Gate events of each streamed move: the move joined with the static
-    gate-event base (followed items x class records x gate moves)."""
-    base = gate_event_base(t)
+    gate-event base (followed items x class records x gate moves). The base is
+    written first, so that batches read it instead of joining it anew."""
+    spark, base = moves.sparkSession, gate_event_base(t)
+    path = f"{new_run_folder(spark, 'gate_event_base')}/table"
+    base.write.parquet(path)
+    base = spark.read.schema(base.schema).parquet(path)
     return moves.select("ITEM_KEY", "STACK").join(base, "ITEM_KEY").select(*EVENT_COLUMNS)
 
 
