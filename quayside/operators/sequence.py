@@ -83,3 +83,28 @@ def running_sum(
     carried = totals.select(*by, _B, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_carry"))
     out = staged.join(carried, by + [_B], "left")
     return out.withColumn(name, F.col("_carry") + F.col("_local")).drop(_B, "_local", "_carry")
+
+
+def with_greatest_before(
+    df: DataFrame,
+    by: list[str],
+    order: list[str],
+    bucket: Column,
+    value: Column,
+    name: str,
+) -> DataFrame:
+    """Add ``name``: the greatest ``value`` among the earlier rows of the same
+    ``by`` group, or NULL for the first row. ``order`` must be unique within a
+    group and ``bucket`` a monotone coarsening of it."""
+    staged = df.withColumns({_B: bucket, "_value": value})
+    in_bucket = (
+        Window.partitionBy(*by, _B)
+        .orderBy(*[F.col(c).asc_nulls_first() for c in order])
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    staged = staged.withColumn("_local", F.max("_value").over(in_bucket))
+    greatest = staged.groupBy(*by, _B).agg(F.max("_value").alias("_greatest"))
+    before = Window.partitionBy(*by).orderBy(F.col(_B)).rowsBetween(Window.unboundedPreceding, -1)
+    carried = greatest.select(*by, _B, F.max("_greatest").over(before).alias("_carry"))
+    out = staged.join(carried, by + [_B], "left")
+    return out.withColumn(name, F.greatest("_local", "_carry")).drop(_B, "_value", "_local", "_carry")

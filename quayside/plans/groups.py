@@ -1,10 +1,10 @@
 """Groups of container-visit records that cannot all be true: the same box
 in the yard twice at once, linked transitively (and through shared keys).
 
-Per box, overlapping stays form islands, found with a sweep over start and
-end events (running sums bucketed by day, so a frequent box is not one
-task). Keys and islands then form a bipartite graph whose connected
-components make the groups.
+Per box, each stay is linked with the earlier stay that ends last, if that
+one still lasts when it begins. This connects all stays that overlap directly
+or through others, with one link a stay. The links' connected components make
+the groups. Arrivals are bucketed by day, so a frequent box is not one task.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import strip_ws
 from quayside.operators.components import connected_components
-from quayside.operators.sequence import running_sum
+from quayside.operators.sequence import with_greatest_before
 from quayside.plans.common import read_terminal
 from quayside.session import new_run_folder
 
@@ -29,48 +29,29 @@ def stays(item: DataFrame) -> DataFrame:
     return rows.select("ITEM_KEY", strip_ws("ITEM_NO").alias("BOX"), "ARR_TS", end.alias("END_TS")).distinct()
 
 
-def islands(stay: DataFrame) -> DataFrame:
-    """(ITEM_KEY, ISLAND): each stay's island of transitively overlapping
-    stays of the same box (shared instants count; stays are inclusive)."""
-    starts = stay.select("BOX", "ITEM_KEY", F.col("ARR_TS").alias("TS"), F.lit(0).alias("KIND"), F.lit(1).alias("DELTA"))
-    ends = stay.filter(F.col("END_TS").isNotNull()).select(
-        "BOX", "ITEM_KEY", F.col("END_TS").alias("TS"), F.lit(1).alias("KIND"), F.lit(-1).alias("DELTA")
-    )
-    events = starts.unionByName(ends)
-    # Starts sort before ends at the same instant, so touching stays link.
-    order = ["TS", "KIND", "ITEM_KEY"]
-    covered = running_sum(events, ["BOX"], order, F.to_date("TS"), "DELTA", "COVER")
-    opening = covered.withColumn(
-        "OPENS", ((F.col("KIND") == 0) & (F.col("COVER") - F.col("DELTA") == 0)).cast("int")
-    )
-    numbered = running_sum(opening, ["BOX"], order, F.to_date("TS"), "OPENS", "ISLAND_NO")
-    return (
-        numbered.filter(F.col("KIND") == 0)
-        .select("ITEM_KEY", F.concat_ws("#", F.col("BOX"), F.col("ISLAND_NO").cast("string")).alias("ISLAND"))
-        .distinct()
-    )
-
-
-def connected_keys(edges: DataFrame) -> DataFrame:
-    """(ITEM_KEY, GROUP_KEY): the smallest key of each key's connected
-    component in the key-island graph. Every key of an island is linked with
-    the island's smallest one, which connects the same keys."""
-    least = edges.groupBy("ISLAND").agg(F.min("ITEM_KEY").alias("FIRST_KEY"))
-    links = edges.join(least, "ISLAND").filter("ITEM_KEY <> FIRST_KEY").select("ITEM_KEY", "FIRST_KEY")
-    groups = connected_components(links, "ITEM_KEY", "FIRST_KEY")
-    keys = edges.select("ITEM_KEY").distinct()
-    return keys.join(groups, keys.ITEM_KEY == groups.node, "left").select(
-        "ITEM_KEY", F.coalesce("component", "ITEM_KEY").alias("GROUP_KEY")
-    )
+def overlaps(stay: DataFrame) -> DataFrame:
+    """(ITEM_KEY, LINKED_KEY) of each stay: the key of the longest earlier stay
+    of the same box, or NULL where none lasts until the arrival. Stays are
+    inclusive, so a shared instant counts."""
+    # An open stay ends after all others.
+    end = F.struct(F.col("END_TS").isNull().alias("OPEN"), "END_TS", "ITEM_KEY")
+    last = with_greatest_before(stay, ["BOX"], ["ARR_TS", "ITEM_KEY", "END_TS"], F.to_date("ARR_TS"), end, "LAST")
+    lasts = F.col("LAST.OPEN") | (F.col("LAST.END_TS") >= F.col("ARR_TS"))
+    return last.select("ITEM_KEY", F.when(lasts, F.col("LAST.ITEM_KEY")).alias("LINKED_KEY"))
 
 
 def overlapping_groups(item: DataFrame) -> DataFrame:
+    """ITEM_KEY, GROUP_KEY (the smallest key of its group) and GROUP_SIZE."""
     spark = item.sparkSession
-    path = f"{new_run_folder(spark, 'visit_groups')}/edges"
-    edges = islands(stays(item))
-    edges.write.parquet(path)  # read several times below
-    edges = spark.read.schema(edges.schema).parquet(path)
-    groups = connected_keys(edges)
+    path = f"{new_run_folder(spark, 'visit_groups')}/links"
+    links = overlaps(stays(item))
+    links.write.parquet(path)  # read several times below
+    links = spark.read.schema(links.schema).parquet(path)
+    components = connected_components(links.dropna(), "ITEM_KEY", "LINKED_KEY")
+    keys = links.select("ITEM_KEY").distinct()
+    groups = keys.join(components, keys.ITEM_KEY == components.node, "left").select(
+        "ITEM_KEY", F.coalesce("component", "ITEM_KEY").alias("GROUP_KEY")
+    )
     sizes = groups.groupBy("GROUP_KEY").agg(F.count(F.lit(1)).alias("GROUP_SIZE"))
     return groups.join(sizes, "GROUP_KEY").select("ITEM_KEY", "GROUP_KEY", "GROUP_SIZE")
 

@@ -51,6 +51,29 @@ def test_overlapping_groups_equal_union_find(spark):
     }
 
 
+def test_random_and_long_groups_equal_plain_search(spark):
+    # Made-up visits: a chain of 60 keys over 60 boxes, and random stays of few boxes.
+    day, start = pd.Timedelta(days=1), pd.Timestamp("2021-01-01")
+    stays = [(1000 + k, f"C{min(k, k + step)}", start, start + day) for k in range(60) for step in (0, -1)]
+    rng = np.random.default_rng(7)
+    for k in range(300):
+        arrival = start + day * int(rng.integers(0, 400)) / 4
+        length = int(rng.choice([-1, 0, 1, 2, 9]))
+        stays.append((int(rng.integers(0, 280)), f"R{rng.integers(0, 12)}", arrival, None if k % 97 == 0 else arrival + day * length / 4))
+    rows = [(k, box, "CTL", "T", a.to_pydatetime(), "F", None if d is None else d.to_pydatetime(), "T", 20,
+             "CTL", "KHA", "GP", "Y") for k, box, a, d in stays]
+
+    group = {k: k for k, *_ in stays}
+    ends = [pd.Timestamp.max if d is None else max(a, d) for _, _, a, d in stays]
+    for i, (key, box, arrival, _) in enumerate(stays):
+        for j, (other, other_box, other_arrival, _) in enumerate(stays[:i]):
+            if key == other or box == other_box and arrival <= ends[j] and other_arrival <= ends[i]:
+                low, high = sorted((group[key], group[other]))
+                group = {k: low if g == high else g for k, g in group.items()}
+    got = {r.ITEM_KEY: r.GROUP_KEY for r in groups.overlapping_groups(spark.createDataFrame(rows, ITEM)).collect()}
+    assert got == group and sum(g == 1000 for g in got.values()) == 60
+
+
 def test_current_version_is_idempotent(spark, sf01):
     item = Terminal.read(spark, sf01).item
     current = visits.current_versions(item)
