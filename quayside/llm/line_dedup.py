@@ -1,9 +1,9 @@
 """Removal of lines that a document shares with an earlier one.
 
-Documents overlap where they share rare lines. Each shared line links a
-document with the first one that holds it, which gives far fewer pairs than
-all holders with each other and leaves no line out. A pair counts as an
-overlap if its lines are rare enough together. Pairs are aligned by patience
+Documents overlap where they share a line, or two lines in a row if most texts
+hold the line. Each shared line and each shared two in a row link a document
+with the first one that holds them, which gives far fewer pairs than all
+holders with each other and leaves none out. Pairs are aligned by patience
 diff, and aligned lines are deleted from the later document.
 """
 
@@ -20,6 +20,14 @@ from pyspark.sql import functions as F
 from quayside.llm.tables import id_and_text, read_table, saved
 
 
+def _turns(lines: list[int]) -> Iterator[tuple[int, int]]:
+    """Each line with the number of times that it came before."""
+    seen: Counter[int] = Counter()
+    for line in lines:
+        yield line, seen[line]
+        seen[line] += 1
+
+
 def patience(a: list[int], b: list[int]) -> list[int]:
     """Positions of `b` whose lines are aligned with lines of `a`."""
     aligned, todo = [], [(0, len(a), 0, len(b))]
@@ -34,7 +42,10 @@ def patience(a: list[int], b: list[int]) -> list[int]:
         in_a, in_b = Counter(a[a0:a1]), Counter(b[b0:b1])
         place = {line: i for i, line in enumerate(a[a0:a1], a0) if in_a[line] == 1}
         shared = [(place[line], j) for j, line in enumerate(b[b0:b1], b0) if line in place and in_b[line] == 1]
-        # The longest run of lines unique to both sides that keeps their order.
+        if not shared:  # only repeated lines are left: the first of a line meets the first, the second the second
+            nth = {turn: i for i, turn in enumerate(_turns(a[a0:a1]), a0)}
+            shared = [(nth[turn], j) for j, turn in enumerate(_turns(b[b0:b1]), b0) if turn in nth]
+        # The longest run of these lines that keeps their order.
         tops: list[int] = []
         piles: list[int] = []
         before: list[int] = []
@@ -52,10 +63,16 @@ def patience(a: list[int], b: list[int]) -> list[int]:
     return sorted(aligned)
 
 
+def _aligned(earlier: list[int | None], later: list[int | None]) -> list[int]:
+    """Positions of `later` whose lines are aligned; blank lines (None) don't take part."""
+    at = [j for j, line in enumerate(later) if line is not None]
+    return [at[k] for k in patience([line for line in earlier if line is not None], [later[j] for j in at])]
+
+
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         columns = (batch.column(c).to_pylist() for c in ("earlier_lines", "lines"))
-        places = [[j for j in patience(a, b) if b[j] is not None] for a, b in zip(*columns, strict=True)]
+        places = [_aligned(a, b) for a, b in zip(*columns, strict=True)]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(places, pa.list_(pa.int32()))], ["doc_id", "places"])
 
 
@@ -68,14 +85,14 @@ def _written(lines: Column) -> Column:
     return F.size(F.filter(lines, lambda x: _bare(x) != "")).cast("long")
 
 
-def remove_shared_lines(docs: DataFrame, rarity: float = 0.5) -> DataFrame:
+def remove_shared_lines(docs: DataFrame, common: float = 0.5) -> DataFrame:
     """Delete lines that are aligned with those of an earlier document (one
     with a smaller doc_id).
 
-    Two documents overlap if their shared lines' rarities add up to `rarity`
-    or more. A line of n among N distinct texts has rarity log(N/n) / log(N):
-    1 if it is all but unique, 0 if all texts have it. Returns one row per
-    input row: doc_id, text, n_lines and n_removed. Blank lines are neither
+    Two documents overlap if they share a line that at most the share `common`
+    of all distinct texts hold, or any two lines in a row, blank ones aside: a
+    line that most texts hold goes only with its surroundings. Returns one row
+    per input row: doc_id, text, n_lines and n_removed. Blank lines are neither
     counted nor removed, and blanks around a line don't matter. Null texts stay
     null; rows without a doc_id are passed through; rows that repeat a doc_id
     are one document.
@@ -86,14 +103,16 @@ def remove_shared_lines(docs: DataFrame, rarity: float = 0.5) -> DataFrame:
     rows = saved(docs.where("doc_id IS NOT NULL").select("doc_id", hashed.alias("lines")), "lines")
     # Equal documents are aligned as one; all but the first lose every line.
     texts = saved(rows.groupBy("lines").agg(F.min("doc_id").alias("doc_id")), "line_texts")
-    total = max(2, texts.count())
-    held = texts.select("doc_id", F.explode(F.array_distinct(F.array_compact("lines"))).alias("line"))
-    shared = held.groupBy("line").agg(F.min("doc_id").alias("earlier"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    weight = F.log(F.lit(float(total)) / F.col("n")) / F.log(F.lit(float(total)))
-    pairs = (
-        held.join(shared, "line").where("earlier < doc_id").groupBy("doc_id", "earlier").agg(F.sum(weight).alias("weight"))
-        .where(F.col("weight") >= rarity).drop("weight")
+    total = texts.count()
+    written = F.array_compact("lines")
+    in_a_row = F.zip_with(written, F.slice(written, 2, F.greatest(F.size(written), F.lit(1))), lambda x, y: F.when(y.isNotNull(), F.xxhash64(x, y)))
+    held = texts.select("doc_id", F.explode(F.array_distinct(written)).alias("part"), F.lit(1).alias("length")).union(
+        texts.select("doc_id", F.explode(F.array_distinct(F.array_compact(in_a_row))), F.lit(2))
+    )
+    shared = held.groupBy("part", "length").agg(F.min("doc_id").alias("earlier"), F.count(F.lit(1)).alias("n")).where(
+        (F.col("n") > 1) & ((F.col("length") == 2) | (F.col("n") <= common * total))
     )
+    pairs = held.join(shared, ["part", "length"]).where("earlier < doc_id").select("doc_id", "earlier").distinct()
     both = pairs.join(texts, "doc_id").join(texts.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("earlier_lines")), "earlier")
     aligned = both.select("doc_id", "lines", "earlier_lines").mapInArrow(_align, "doc_id long, places array<int>")
     aligned = aligned.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))

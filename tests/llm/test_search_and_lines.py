@@ -54,3 +54,25 @@ def test_shared_lines_leave_the_later_document(spark):
     assert got[4].text is None and got[None].n_removed == 0
     assert all(got[i].n_removed == 0 for i in range(100, 160))  # one common line is no overlap
     assert line_dedup.remove_shared_lines(docs.where("false")).count() == 0
+
+
+def test_common_lines_leave_tables_of_any_size(spark):
+    for size in (40, 1600):  # a twentieth to a quarter of the texts hold each shared line
+        rows = [(0, "first\nnotice a"), (1, "second\nnotice b"), (2, "third\nsign\nsign\nfourth")]
+        rows += [(i, f"own {i}\n" + {0: "notice a\nmore\nnotice b", 1: "sign\nmore\nsign"}.get(i % 4, "") + f"\nend {i}") for i in range(3, size)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        left = {r.doc_id: r.text.split("\n") for r in line_dedup.remove_shared_lines(docs).collect()}
+        assert not [i for i in range(3, size) if {"notice a", "notice b", "sign"} & set(left[i])]
+        assert all(f"own {i}" in left[i] and f"end {i}" in left[i] for i in range(3, size))
+
+
+def test_lines_of_most_texts_go_with_their_surroundings(spark):
+    rows = [(i, f"own {i}\nheader\nmenu\ntext {i}\nfooter") for i in range(50)]
+    got = line_dedup.remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    # Aligned documents lose all lines they share, the footer too.
+    assert {r.text for r in got if r.doc_id} == {f"own {i}\ntext {i}" for i in range(1, 50)}
+
+
+def test_blank_and_repeated_lines_hide_no_shared_line():
+    assert line_dedup._aligned([None, 5], [5, None]) == [0]
+    assert line_dedup.patience([1, 7, 2, 7, 3], [4, 7, 5, 7, 6]) == [1, 3]
