@@ -1,11 +1,12 @@
 """Licence notices in documents, by family.
 
-A logistic regression over hashed word n-grams reads every paragraph. It is
-trained on parts of the notices below and on ordinary paragraphs of the corpus
-for the class `unknown`; how sure it must be is calibrated on ordinary
-paragraphs that it was not trained on. A prediction counts only if the
-paragraph also holds most word pairs of one of the family's notices.
-Everything runs as DataFrame operations.
+Paragraphs end at blank lines, so that wrapped notices stay whole. Their licence
+wording, runs of words that follow each other in known notices too, is read by
+a logistic regression over hashed word n-grams. It is trained on parts of the
+notices below and on ordinary paragraphs of the corpus for the class `unknown`;
+how sure it must be is calibrated on ordinary paragraphs that it was not trained
+on. A prediction counts if the wording names the family or holds its best known
+phrase. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -20,43 +21,82 @@ from quayside.llm.tables import id_and_text, read_table, saved
 
 UNKNOWN = "unknown"
 
+#: Names of licences, as they follow "licensed under the" or stand as a heading.
+NAMES = {
+    "Apache": ["Apache License", "Apache Software License", "Apache 2.0 License", "Apache-2.0 License"]
+    + [f"Apache {name}{v}" for v in ("1.0", "1.1", "2.0") for name in ("", "License ", "License, Version ", "Software License, Version ")],
+    "MIT": ["MIT License", "MIT/X11 License", "MIT-0 License"],
+    "GPL": [
+        f"{name}{version}"
+        for name in ("GNU General Public License", "GNU Lesser General Public License", "GNU Library General Public License",
+                     "GNU Affero General Public License", "GNU GPL", "GNU LGPL", "GNU AGPL", "GPL", "LGPL", "AGPL")
+        for version in ("", " License", *(f"{v}{n}" for n in ("1", "2", "2.0", "2.1", "3", "3.0") for v in (" ", " v", ", version ", "v", "-")))
+    ],
+    "BSD": [f"{kind}BSD License" for kind in ("", "New ", "Modified ", "Revised ", "Simplified ", "2-Clause ", "3-Clause ", "4-Clause ")]
+    + [f"BSD{join}{n}-Clause{end}" for n in "01234" for join in (" ", "-") for end in ("", " License")],
+    "Creative Commons": ["Creative Commons License", "Creative Commons Zero", "CC0", "CC0 1.0", "CC0 1.0 Universal", "CC0-1.0"] + [
+        f"{name} {version}{end}"
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
+        for name, end in (
+            *((f"CC{join}{kind}", "") for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for join in (" ", "-")),
+            *((f"Creative Commons Attribution{kind}", end)
+              for kind in ("", "-ShareAlike", "-NonCommercial", "-NoDerivatives", "-NoDerivs", "-NonCommercial-ShareAlike",
+                           "-NonCommercial-NoDerivatives", "-NonCommercial-NoDerivs")
+              for end in (" International License", " Unported License", " Generic License")),
+        )
+    ],
+}
+#: Identifiers that follow "SPDX-License-Identifier:".
+IDENTIFIERS = {
+    "Apache": ["Apache-1.0", "Apache-1.1", "Apache-2.0"],
+    "MIT": ["MIT", "MIT-0"],
+    "GPL": [
+        f"{name}{end}" for name in ("GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-1.0", "AGPL-3.0")
+        for end in ("", "-only", "-or-later")
+    ],
+    "BSD": ["0BSD", "BSD-1-Clause", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause"],
+    "Creative Commons": ["CC0-1.0"] + [
+        f"CC-{kind}-{version}" for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
+    ],
+}
 #: Public licence notices as authors write them into their works.
 NOTICES = {
     "Apache": [
-        "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
-        "SPDX-License-Identifier: Apache-2.0",
     ],
     "MIT": [
-        "Released under the MIT License.",
         "This project is licensed under the terms of the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-        "SPDX-License-Identifier: MIT",
     ],
     "GPL": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
-    ],
-    "BSD": [
-        "Distributed under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
-        "SPDX-License-Identifier: BSD-3-Clause",
-    ],
-    "Creative Commons": [
-        "Licensed under CC BY-NC 4.0.",
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
     ],
+    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
+    "Creative Commons": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "All rights reserved": ["All rights reserved.", "Copyright (c) by the author. All rights reserved."],
 }
+#: What wording must hold to count for a family: its name or best known phrase.
+SIGNS = {
+    "Apache": r"\bapache\b",
+    "MIT": r"\bmit(-0| x11)? license\b|\bidentifier mit\b|\bunder mit\b|\bpermission is hereby granted\b",
+    "GPL": r"\bgeneral public license\b|\b[al]?gpl",
+    "BSD": r"\b0?bsd\b|\bredistribution and use in source and binary forms\b",
+    "Creative Commons": r"\bcreative commons\b|\bcc[ -]by\b|\bcc0\b",
+    "All rights reserved": r"\ball rights reserved\b",
+}
+#: Each sign holds one of these words; paragraphs without them are not read further.
+SIGN_WORDS = r"(?i)apache|licen[sc]e|permission|gpl|bsd|redistribution|creative|\bcc|reserved"
 FAMILIES = [UNKNOWN, *NOTICES]
 FEATURES = 1 << 14
 
 
 def words(text: Column) -> Column:
-    """Lower-case words and numbers; versions such as 2.0 stay whole."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), 0)
+    """Lower-case words and numbers; versions such as 2.0 stay whole, and
+    "licence" is read as "license"."""
+    return F.regexp_extract_all(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), 0)
 
 
 def pairs(tokens: Column) -> Column:
@@ -68,23 +108,42 @@ def pairs(tokens: Column) -> Column:
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """The lines of all texts: doc_id and line."""
-    return docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
+    """What blank lines part in all texts: doc_id and paragraph. Lines of mere
+    comment signs are blank."""
+    return docs.select("doc_id", F.explode(F.split("text", r"\n[\s*#/;%-]*\n")).alias("paragraph"))
+
+
+def wording(paragraph: Column, known: Column) -> Column:
+    """The runs of words whose pairs are all `known`, each as one string."""
+    tokens = words(paragraph)
+    return F.split(F.array_join(F.zip_with(
+        tokens, F.slice(tokens, 2, F.greatest(F.size(tokens), F.lit(1))),
+        lambda a, b: F.concat(a, F.when(F.array_contains(known, F.concat(a, F.lit(" "), b)), " ").otherwise("\n")),
+    ), ""), "\n")
 
 
 def draw_ordinary(docs: DataFrame, sample: int) -> DataFrame:
-    """At most `sample` distinct paragraphs, drawn by a hash of their text.
-    Only hashes are compared; the drawn paragraphs alone are fetched."""
-    lines = paragraphs(docs).withColumn("draw", F.xxhash64("line"))
+    """At most `sample` distinct lines, drawn by a hash of their text.
+    Only hashes are compared; the drawn lines alone are fetched."""
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("line")).withColumn("draw", F.xxhash64("line"))
     drawn = F.broadcast(lines.select("draw").distinct().orderBy("draw").limit(sample))  # `sample` numbers
     return lines.join(drawn, "draw").groupBy("draw").agg(words(F.first("line")).alias("tokens")).where(F.size("tokens") > 0)
 
 
 def notices(spark: SparkSession) -> DataFrame:
     rows = [(FAMILIES.index(family), text) for family, texts in NOTICES.items() for text in texts]
+    for family, names in NAMES.items():
+        rows += [(FAMILIES.index(family), f"{before}{name}") for name in names for before in ("Released under the ", "Licensed under ")]
+    for family, names in IDENTIFIERS.items():
+        rows += [(FAMILIES.index(family), f"SPDX-License-Identifier: {name}") for name in names]
     return spark.createDataFrame(rows, "label int, notice string").select("label", words(F.col("notice")).alias("tokens"))
 
 
+def known_pairs(known: DataFrame) -> DataFrame:
+    """All word pairs of the notices, in one row."""
+    return F.broadcast(known.select(F.explode(pairs(F.col("tokens"))).alias("pair")).agg(F.collect_set("pair").alias("known")))
+
+
 def with_features(rows: DataFrame) -> DataFrame:
     grams = NGram(n=2, inputCol="tokens", outputCol="pairs").transform(rows).withColumn("grams", F.concat("tokens", "pairs"))
     features = HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features").transform(grams)
@@ -101,9 +160,8 @@ def train(docs: DataFrame, sample: int = 6000) -> tuple[LogisticRegressionModel,
     parts = known.select(
         "label", "tokens", F.explode(F.sequence(F.lit(1), F.greatest(length - 3, F.lit(1)))).alias("start")
     ).select("label", F.explode(F.array(F.expr("slice(tokens, start, 6)"), F.expr("slice(tokens, start, 12)"), F.col("tokens"))).alias("tokens"))
-    pair_set = F.broadcast(known.select(F.explode(pairs(F.col("tokens"))).alias("pair")).agg(F.collect_set("pair").alias("known")))  # one row
     ordinary = saved(
-        draw_ordinary(docs, sample).join(pair_set).where(F.size(F.array_intersect(pairs(F.col("tokens")), "known")) == 0).select("tokens", "draw"),
+        draw_ordinary(docs, sample).join(known_pairs(known)).where(F.size(F.array_intersect(pairs(F.col("tokens")), "known")) == 0).select("tokens", "draw"),
         "ordinary",
     )
     rows = parts.distinct().union(ordinary.where("draw % 2 = 0").select(F.lit(0), "tokens"))
@@ -115,24 +173,21 @@ def train(docs: DataFrame, sample: int = 6000) -> tuple[LogisticRegressionModel,
     return model, max(0.5, surest or 0.0)
 
 
-def find_licenses(docs: DataFrame, model: LogisticRegressionModel, least: float, held: float = 0.6) -> DataFrame:
+def find_licenses(docs: DataFrame, model: LogisticRegressionModel, least: float) -> DataFrame:
     """Licence families of each document. Returns one row per input row:
     doc_id, families (sorted, without repeats; empty if there are none) and
-    n_notices, the paragraphs that are licence notices. `held` is the share of
-    a notice's word pairs that a paragraph must hold. Null and empty texts have
-    no notices; rows that repeat a doc_id are one document."""
+    n_notices, the runs of licence wording that name one. Null and empty texts
+    have no notices; rows that repeat a doc_id are one document."""
     docs = id_and_text(docs)
-    read = paragraphs(docs).select("doc_id", words(F.col("line")).alias("tokens"))
-    scored = model.transform(with_features(read)).select(
-        "doc_id", "tokens", F.col("prediction").cast("int").alias("label"), vector_to_array("probability").alias("p")
+    read = paragraphs(docs).where(F.col("paragraph").rlike(SIGN_WORDS)).join(known_pairs(notices(docs.sparkSession)))
+    runs = read.select("doc_id", F.explode(wording(F.col("paragraph"), F.col("known"))).alias("run")).where(F.col("run").rlike("|".join(SIGNS.values())))
+    scored = model.transform(with_features(runs.withColumn("tokens", F.split("run", " ")))).select(
+        "doc_id", "run", F.col("prediction").cast("int").alias("label"), vector_to_array("probability").alias("p")
     ).where((F.col("label") > 0) & (1 - F.col("p")[0] >= least))
-    templates = F.broadcast(  # one row for each family
-        notices(docs.sparkSession).groupBy("label").agg(F.collect_list(pairs(F.col("tokens"))).alias("templates"))
-    )
-    own = F.col("own")
-    confirmed = scored.withColumn("own", pairs(F.col("tokens"))).join(templates, "label").where(
-        F.exists("templates", lambda t: F.size(F.array_intersect(t, own)) >= held * F.size(F.array_distinct(t)))
-    )
+    signed = F.lit(False)
+    for family, sign in SIGNS.items():
+        signed |= (F.col("label") == FAMILIES.index(family)) & F.col("run").rlike(sign)
+    confirmed = scored.where(signed)
     names = F.array(*map(F.lit, FAMILIES))
     found = confirmed.groupBy("doc_id").agg(
         F.sort_array(F.collect_set(names[F.col("label")])).alias("families"), F.count(F.lit(1)).alias("n_notices")

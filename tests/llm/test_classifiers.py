@@ -69,3 +69,26 @@ def test_licences(spark):
     assert {doc: found for doc, found in got.items() if found[1]} == want
     empty = docs.where("false")
     assert licenses.find_licenses(empty, *licenses.train(empty)).count() == 0
+
+
+def test_licences_in_wrapped_and_short_forms(spark):
+    header = """
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version."""
+    forms = [
+        (header, "GPL"), ("Licensed under CC BY 4.0.", "Creative Commons"), ("SPDX-License-Identifier: GPL-2.0-only", "GPL"),
+        ("SPDX-License-Identifier: BSD-2-Clause", "BSD"), ("MIT License", "MIT"), ("Released under\nthe MIT\nLicence", "MIT"), ("SPDX-License-Identifier: MIT", "MIT"),
+        ("available under the GPLv3", "GPL"), ("Copyright 2020 Somebody. All rights\nreserved.", "All rights reserved"),
+        ("Redistribution and use in source and binary forms, with or\nwithout modification, are permitted provided that", "BSD"),
+        ("Licensed under the Apache License, Version 2.0 (the\n\"License\"); you may not use", "Apache"), ("Apache License\nVersion 2.0, January 2004", "Apache"),
+        ("the driver needs a license for this program", None), ("der Zug fährt mit der Bahn, license", None), ("this program is free of charge, permission granted", None),
+    ]
+    rng = random.Random(1)
+    plain = [" ".join(rng.choices(PLAIN, k=12)) for _ in range(400)]
+    rows = [(i, f"{plain[i]}\n{form}\n{plain[-i - 1]}") for i, (form, _) in enumerate(forms)] + [(100 + i, text) for i, text in enumerate(plain)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.families, r.n_notices) for r in licenses.find_licenses(docs, *licenses.train(docs)).collect()}
+    assert {forms[i][0]: got[i] for i in range(len(forms))} == {form: ([family], 1) if family else ([], 0) for form, family in forms}
+    assert not any(got[100 + i][1] for i in range(400))
