@@ -1,9 +1,8 @@
 """Near copies: texts whose five-word shingles have a high Jaccard similarity.
 
-A MinHash LSH forest finds candidates: each text gets a signature in each of
-several prefix trees, and texts meet where their signatures share a prefix.
-Prefixes are shortened until the trees together find a pair at the threshold
-with the wanted recall. Candidates that hang together are then compared by
+MinHash banding finds candidates: each text gets several short signatures, and
+texts meet where one of them is equal. All signatures have the greatest length
+at which a pair at the threshold meets with the wanted recall. Candidates that hang together are then compared by
 their exact shingle sets, in blocks, so that a group of any size is split over
 tasks. Identical texts are compared once and weighted by their number.
 """
@@ -28,8 +27,8 @@ BLOCK = 1_000_000
 
 
 def prefix_depth(threshold: float, recall: float) -> int:
-    """Start from whole signatures and shorten them until a pair at the
-    threshold shares a prefix in some tree with the wanted probability."""
+    """The greatest length of signatures at which a pair at the threshold has
+    an equal one with the wanted probability."""
     for depth in range(DEPTH, 0, -1):
         if 1 - (1 - threshold**depth) ** TREES >= recall:
             return depth
