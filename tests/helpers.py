@@ -10,19 +10,13 @@ from collections import Counter
 
 import duckdb
 
-TABLES = (
-    "item", "pregate_transact", "item_location", "item_reefer", "item_oog",
-    "item_dangerous", "yard_area", "data_dictionary", "workbook_cells",
-)
-
-
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for file in os.listdir(folder):
+        name, kind = os.path.splitext(file)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, file)}')")
     return con
 
 
