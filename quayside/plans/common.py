@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 from quayside.session import new_run_folder, pin_utc
@@ -9,12 +11,14 @@ from quayside.sources.terminal import Terminal
 from quayside.sources.warehouse import Warehouse
 
 
-def open_run(spark: SparkSession, job: str, root: str | None = None) -> Warehouse:
-    """The warehouse at ``root``, where tables keep their names from run to run
-    and a rerun replaces them; without it, a fresh one for this run below the
-    session's shared folder."""
+def open_run(spark: SparkSession, job: str, schema: str | None = None) -> Warehouse:
+    """The warehouse in the catalog's ``schema``, where tables keep their names
+    from run to run and a rerun replaces them; without it, a fresh one for this
+    run, stored below the session's shared folder."""
     pin_utc(spark)
-    return Warehouse(spark, root or new_run_folder(spark, job))
+    if schema:
+        return Warehouse(spark, schema)
+    return Warehouse(spark, f"{job}_{uuid.uuid4().hex}", new_run_folder(spark, job))
 
 
 def read_terminal(spark: SparkSession, source: str) -> Terminal:

@@ -405,11 +405,11 @@ def workbook_row_maps(spark: SparkSession, source: str) -> DataFrame:
 INGEST_STATUS = "TABLE_NAME string, FILE_NAME string, COLUMNS int, ROWS_ACCEPTED bigint, ROWS_REJECTED bigint"
 
 
-def ingest_dictionary_workbooks(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+def ingest_dictionary_workbooks(spark: SparkSession, source: str, schema: str | None = None) -> DataFrame:
     """Ingest every declared table: conform and publish the paired ones with
     their rejects and final widths, create the others empty. One status row
     per declared table."""
-    warehouse = open_run(spark, "ingest_dictionary_workbooks", root)
+    warehouse = open_run(spark, "ingest_dictionary_workbooks", schema)
     dictionary, cells = _inputs(spark, source)
     cat = warehouse.publish("catalog", catalog(dictionary))
     pairs = pairing(dictionary, cells).collect()

@@ -128,24 +128,24 @@ def gate_event_rows_asof(t: Terminal, codes: EventCodes = EventCodes()) -> DataF
 
 # -- jobs --------------------------------------------------------------------
 
-def build_stg_events(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+def build_stg_events(spark: SparkSession, source: str, schema: str | None = None) -> DataFrame:
     """Publish stg_events and, beside it, the rejected item records."""
-    warehouse = open_run(spark, "stg_events", root)
+    warehouse = open_run(spark, "stg_events", schema)
     t = read_terminal(spark, source)
     events = warehouse.publish("stg_events", gate_event_rows(t))
     warehouse.publish("stg_events_rejects", rejected_items(t.item))
     return events
 
 
-def build_stg_events_rejects(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+def build_stg_events_rejects(spark: SparkSession, source: str, schema: str | None = None) -> DataFrame:
     """Publish and return the quarantine of the event job."""
-    warehouse = open_run(spark, "stg_events_rejects", root)
+    warehouse = open_run(spark, "stg_events_rejects", schema)
     return warehouse.publish("stg_events_rejects", rejected_items(read_terminal(spark, source).item))
 
 
-def build_stg_events_asof(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+def build_stg_events_asof(spark: SparkSession, source: str, schema: str | None = None) -> DataFrame:
     """Publish stg_events with the first stack after each gate time."""
-    warehouse = open_run(spark, "stg_events_asof", root)
+    warehouse = open_run(spark, "stg_events_asof", schema)
     return warehouse.publish("stg_events", gate_event_rows_asof(read_terminal(spark, source)))
 
 

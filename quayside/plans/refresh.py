@@ -5,17 +5,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.audits import duplicate_keys
-from quayside.plans.common import open_run
 from quayside.plans.events import gate_event_rows, rejected_items
 from quayside.plans.staging import clean_extract
 from quayside.plans.star import write_star_schema
 from quayside.plans.transact import dim_location_rows, fact_transact_rows, gate_reach, stg_transact_rows
 from quayside.schemas import STAGING_NAMES
 from quayside.sources.terminal import Terminal
+from quayside.sources.warehouse import Warehouse
 
 WAREHOUSE_TABLES = (
     *STAGING_NAMES.values(), "stg_transact", "transact_key_audit", "dim_location", "fact_transact",
@@ -23,13 +23,12 @@ WAREHOUSE_TABLES = (
 )
 
 
-def refresh_warehouse(spark: SparkSession, root: str, t: Terminal) -> None:
-    """Rebuild every table of the warehouse at ``root`` from the extracts.
+def refresh_warehouse(warehouse: Warehouse, t: Terminal) -> None:
+    """Rebuild every table of ``warehouse`` from the extracts.
 
-    All tables are written first and become visible in one step, replacing the
-    previous run's. A refresh that stops before it leaves those as they were;
-    running it again on the same extracts changes nothing."""
-    warehouse = open_run(spark, "warehouse", root)
+    All tables are written and audited before the first name shows its new one,
+    so a refresh that stops earlier leaves the previous run's tables. Running it
+    again on the same extracts changes nothing."""
     written = []
 
     def write(table: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -49,9 +48,8 @@ def refresh_warehouse(spark: SparkSession, root: str, t: Terminal) -> None:
     warehouse.commit(written + write_star_schema(warehouse, t))
 
 
-def table_sizes(spark: SparkSession, root: str, tables: tuple[str, ...] = WAREHOUSE_TABLES) -> DataFrame:
-    """TABLE_NAME and ROWS of the named tables in the warehouse at ``root``."""
-    warehouse = open_run(spark, "warehouse", root)
+def table_sizes(warehouse: Warehouse, tables: tuple[str, ...] = WAREHOUSE_TABLES) -> DataFrame:
+    """TABLE_NAME and ROWS of the named tables of ``warehouse``."""
     counts = [warehouse.read(t).agg(F.count(F.lit(1)).alias("ROWS")).select(F.lit(t).alias("TABLE_NAME"), "ROWS")
               for t in tables]
     return reduce(DataFrame.unionByName, counts)

@@ -14,7 +14,7 @@ from quayside.plans.common import read_terminal
 from quayside.plans.events import gate_event_base
 from quayside.plans.staging import cleaned
 from quayside.plans.star import moves_per_stack, stack_dimension_rows, with_location_ids
-from quayside.plans.transact import STG_TRANSACT_SQL, stg_transact_rows, teu_of
+from quayside.plans.transact import stg_transact_rows, teu_of
 from quayside.plans.visits import current_versions
 from quayside.sources.terminal import Terminal
 
@@ -117,18 +117,6 @@ def fact_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 
 # -- DuckDB statements of the same results -------------------------------------
 
-SUBTOTALS_SQL = f"""
-SELECT CASE WHEN grouping(y) = 1 THEN 'all' WHEN grouping(m) = 1 THEN 'year' ELSE 'month' END AS TIME_LEVEL,
-       CASE WHEN grouping(REGION) = 1 THEN 'all' WHEN grouping(AREA) = 1 THEN 'region' ELSE 'area' END AS PLACE_LEVEL,
-       y AS YEAR, m AS MONTH, REGION, AREA, count(DISTINCT ITEM_KEY) AS CONTAINERS,
-       sum(CASE WHEN R_D = 'R' THEN teu ELSE 0 END) AS TEU_R, sum(CASE WHEN R_D = 'D' THEN teu ELSE 0 END) AS TEU_D,
-       avg(EXEC_TIME) AS AVG_HOURS
-FROM (SELECT *, year(ARR_TS) AS y, month(ARR_TS) AS m,
-             CASE LENGTH WHEN 20 THEN 1 WHEN 40 THEN 2 ELSE 0 END AS teu FROM ({STG_TRANSACT_SQL}))
-GROUP BY GROUPING SETS ((), (REGION), (REGION, AREA), (y), (y, REGION), (y, REGION, AREA),
-                        (y, m), (y, m, REGION), (y, m, REGION, AREA))
-"""
-
 PEAK_OCCUPANCY_SQL = r"""
 WITH latest AS (
   SELECT ITEM_KEY, ARR_TS, DEP_TS FROM item

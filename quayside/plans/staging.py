@@ -100,11 +100,10 @@ def load_staging(
     load again after a stop finishes it without loading any table twice;
     an interrupted table is reloaded from scratch into a new version.
     """
-    done = warehouse.published_in_load(load_id)
     status = []
     for name, df in extracts.items():
         table = STAGING_NAMES[name]
-        if table in done:
+        if warehouse.loaded_by(table, load_id):
             status.append((table, None, warehouse.read(table).count(), "skipped", None))
             continue
         try:
@@ -117,7 +116,7 @@ def load_staging(
             status.append((table, rows_read, rows_loaded, "loaded", None))
     report = spark.createDataFrame(status, STATUS_SCHEMA).withColumn("LOAD_ID", F.lit(load_id))
     # Every run appends its status rows to the load log.
-    report.coalesce(1).write.mode("append").parquet(f"{warehouse.root}/_load_status")
+    report.coalesce(1).write.mode("append").saveAsTable(warehouse.name_of("load_status"))
     return report.drop("LOAD_ID")
 
 
@@ -136,10 +135,10 @@ def read_extract_files(spark: SparkSession, paths: dict[str, str]) -> dict[str,
     return {name: csv_io.read_csv(spark, path, TERMINAL_SCHEMAS[name], multiline=True) for name, path in paths.items()}
 
 
-def stage_terminal_extracts(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+def stage_terminal_extracts(spark: SparkSession, source: str, schema: str | None = None) -> DataFrame:
     """Load the seven extracts from CSV files into staging tables and report
     TABLE_NAME, ROWS_READ, ROWS_LOADED per table."""
-    warehouse = open_run(spark, "stage_terminal_extracts", root)
+    warehouse = open_run(spark, "stage_terminal_extracts", schema)
     paths = write_extract_files(read_terminal(spark, source), new_run_folder(spark, "landing"))
     status = load_staging(spark, warehouse, read_extract_files(spark, paths), uuid.uuid4().hex)
     return status.select("TABLE_NAME", "ROWS_READ", "ROWS_LOADED")
@@ -208,8 +207,7 @@ SELECT ITEM_KEY, STACK FROM (
 def item_csv_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Write the container visits as a headed CSV file and read them back
     with the declared schema; the result equals the input as a bag."""
-    warehouse = open_run(spark, "csv_round_trip")
-    path = f"{warehouse.root}/item_csv"
+    path = f"{new_run_folder(spark, 'csv_round_trip')}/item"
     csv_io.write_csv(read_terminal(spark, source).item, path)
     return csv_io.read_csv(spark, path, TERMINAL_SCHEMAS["item"])
 

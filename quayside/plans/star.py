@@ -140,9 +140,9 @@ def publish_star_schema(warehouse: Warehouse, t: Terminal, grain: str = "month")
 
 # -- jobs --------------------------------------------------------------------
 
-def build_star_schema(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+def build_star_schema(spark: SparkSession, source: str, schema: str | None = None) -> DataFrame:
     """Publish the star schema once and return f_transact."""
-    warehouse = open_run(spark, "star_schema", root)
+    warehouse = open_run(spark, "star_schema", schema)
     return publish_star_schema(warehouse, read_terminal(spark, source)).select(*F_TRANSACT_COLUMNS)
 
 
@@ -163,15 +163,15 @@ def build_event_fact_instant(spark: SparkSession, source: str) -> DataFrame:
     return fact.select("EXEC_TS", *F_TRANSACT_COLUMNS)
 
 
-def build_stack_dimension(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+def build_stack_dimension(spark: SparkSession, source: str, schema: str | None = None) -> DataFrame:
     """Publish d_location from the yard layout."""
-    warehouse = open_run(spark, "d_location", root)
+    warehouse = open_run(spark, "d_location", schema)
     return warehouse.publish("d_location", stack_dimension_rows(read_terminal(spark, source).yard_area))
 
 
-def build_calendar_dimension(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+def build_calendar_dimension(spark: SparkSession, source: str, schema: str | None = None) -> DataFrame:
     """Publish d_date from the gate events' times."""
-    warehouse = open_run(spark, "d_date", root)
+    warehouse = open_run(spark, "d_date", schema)
     t = read_terminal(spark, source)
     return warehouse.publish("d_date", calendar_rows(gate_event_base(t), t.item_location))
 

@@ -224,9 +224,9 @@ def open_visits_snapshot(spark: SparkSession, source: str) -> DataFrame:
     return open_visits(read_terminal(spark, source).item)
 
 
-def item_current_version(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+def item_current_version(spark: SparkSession, source: str, schema: str | None = None) -> DataFrame:
     """Upsert each key's current visit record into item_current."""
-    warehouse = open_run(spark, "item_current", root)
+    warehouse = open_run(spark, "item_current", schema)
     return merge_current(warehouse, read_terminal(spark, source).item)
 
 

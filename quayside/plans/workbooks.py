@@ -67,10 +67,10 @@ def ingest_workbook_files(warehouse: Warehouse, files: DataFrame) -> list[str]:
     return list(declared)
 
 
-def workbook_ingest_from_files(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+def workbook_ingest_from_files(spark: SparkSession, source: str, schema: str | None = None) -> DataFrame:
     """Ingest the workbooks of the table workbook_files and list the accepted
     visits, yard moves and layout rows; columns of other tables are NULL."""
-    warehouse = open_run(spark, "workbook_files", root)
+    warehouse = open_run(spark, "workbook_files", schema)
     ingest_workbook_files(warehouse, spark.read.parquet(f"{source.rstrip('/')}/workbook_files.parquet"))
     parts = [warehouse.read(table).withColumn("TABLE_NAME", F.lit(table)) for table in LISTED_TABLES]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(*LISTED_COLUMNS)

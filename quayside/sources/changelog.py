@@ -6,15 +6,14 @@ A batch replayed after a restart writes a second attempt, and readers use
 only the latest complete attempt of each batch, so the replay replaces its
 earlier attempt instead of adding to it (a failed attempt leaves only
 Spark's hidden temporary files, which readers skip). Readers then merge the
-log by key: each key's row from the latest batch, or for tables whose rows
-only ever improve, the best row.
+batches by a rule of their own, such as the best row of each key.
 """
 
 from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "BATCH_ID"
@@ -44,9 +43,3 @@ class ChangeLog:
         latest = raw.groupBy(BATCH).agg(F.max(ATTEMPT).alias("_latest"))
         kept = raw.join(latest, BATCH).filter(F.col(ATTEMPT) == F.col("_latest"))
         return kept.drop("_latest", ATTEMPT)
-
-    def latest_by_key(self, keys: list[str]) -> DataFrame:
-        """Each key's row from the latest batch that changed it."""
-        log = self.log()
-        w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-        return log.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn", BATCH)

@@ -1,173 +1,105 @@
-"""A folder of versioned Parquet tables with an append-only manifest.
-
-Publishing a table writes a complete new version into its own folder and
-only then appends one manifest entry naming it. Readers resolve a table
-through the manifest, so a version that was interrupted while being written
-is never visible, and a failed load leaves the previous version in place:
-each table is loaded wholly or not at all. Old versions stay on disk until an
-operator removes them.
+"""Tables of a warehouse in Spark's catalog.
+
+A warehouse is one schema of the catalog. Every load writes a new Parquet table
+and then points the table's name, a view, at it. A load that stops while it
+writes therefore leaves the name as it was, and jobs that read it meanwhile see
+either the old rows or the new ones. Later sessions find the tables by name if
+the catalog outlives the session, as with a metastore. Replaced tables stay
+until somebody drops them.
 """
 
 from __future__ import annotations
 
-import json
-import time
+import re
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-MANIFEST_SCHEMA = StructType(
-    [
-        StructField("TABLE_NAME", StringType(), False),
-        StructField("VERSION", StringType(), False),
-        StructField("SEQ", LongType(), False),
-        StructField("SCHEMA_JSON", StringType(), False),
-        StructField("PARTITION_BY", StringType(), False),
-        StructField("LOAD_ID", StringType(), True),
-    ]
-)
 
 
 @dataclass(frozen=True)
 class Version:
+    """One written load of ``table``, stored as ``name`` in the same schema."""
+
     table: str
-    version: str
-    schema: StructType
-    partition_by: tuple[str, ...]
-    load_id: str | None
+    name: str
+    partition_by: tuple[str, ...] = ()
 
 
 class Warehouse:
-    """Versioned tables below ``root`` (any Hadoop-compatible path)."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        # Versions committed through this object; the manifest on disk is
-        # read only for tables this object has not committed itself.
-        self._known: dict[str, Version] = {}
+    """The catalog's ``schema``, created if it is missing: in ``location``, or
+    else where the session keeps its tables."""
 
-    @property
-    def manifest_path(self) -> str:
-        return f"{self.root}/_manifest"
+    def __init__(self, spark: SparkSession, schema: str, location: str | None = None):
+        self.spark, self.schema = spark, schema
+        place = f" LOCATION '{location}'" if location else ""
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`{place}")
 
-    def path_of(self, table: str, version: str) -> str:
-        return f"{self.root}/{table}/{version}"
+    def name_of(self, table: str) -> str:
+        """The full name of ``table``; catalogs take letters, digits and
+        underscores, so other signs become underscores."""
+        return f"`{self.schema}`.`{re.sub(r'[^0-9A-Za-z_]', '_', table)}`"
 
     # -- writing -----------------------------------------------------------
 
     def write_version(self, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> Version:
-        """Write ``df`` as a new, not yet visible, version of ``table``."""
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
+        """Write ``df`` as a load of ``table`` that the name does not show yet."""
+        version = Version(table, f"{table}__{uuid.uuid4().hex}", tuple(partition_by))
+        writer = df.write.format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path_of(table, version))
-        return Version(table, version, df.schema, tuple(partition_by), None)
-
-    def commit(self, versions: list[Version], load_id: str | None = None) -> None:
-        """Make written versions visible, all in one manifest file."""
-        if not versions:
-            return
-        rows = [
-            (
-                v.table,
-                v.version,
-                time.time_ns(),
-                v.schema.json(),
-                json.dumps(list(v.partition_by)),
-                load_id,
-            )
-            for v in versions
-        ]
-        entry = self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
-        entry.write.mode("append").parquet(self.manifest_path)
+        writer.saveAsTable(self.name_of(version.name))
+        return version
+
+    def commit(self, versions: list[Version], load_id: str = "") -> None:
+        """Point each table's name at its written load, one after the other."""
         for v in versions:
-            self._known[v.table] = Version(v.table, v.version, v.schema, v.partition_by, load_id)
-
-    def publish(
-        self,
-        table: str,
-        df: DataFrame,
-        partition_by: tuple[str, ...] = (),
-        load_id: str | None = None,
-    ) -> DataFrame:
-        """Replace ``table`` by ``df`` atomically and return the published rows."""
-        version = self.write_version(table, df, partition_by)
-        self.commit([version], load_id)
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {self.name_of(v.table)} "
+                f"TBLPROPERTIES ('version' = '{v.name}', 'partition_by' = '{','.join(v.partition_by)}', 'load_id' = '{load_id}') "
+                f"AS SELECT * FROM {self.name_of(v.name)}"
+            )
+
+    def publish(self, table: str, df: DataFrame, partition_by: tuple[str, ...] = (), load_id: str = "") -> DataFrame:
+        """Replace ``table`` by ``df`` and return the published rows."""
+        self.commit([self.write_version(table, df, partition_by)], load_id)
         return self.read(table)
 
-    def overwrite_partitions(self, table: str, df: DataFrame) -> DataFrame:
-        """Rewrite, in the current version of a partitioned ``table``, exactly
-        the partitions that ``df`` has rows for; other partitions keep their
-        files untouched."""
-        current = self.current(table)
-        if current is None or not current.partition_by:
+    def replace_partitions(self, table: str, df: DataFrame) -> DataFrame:
+        """Replace exactly the partitions of ``table`` that ``df`` has rows for.
+        The others are read from the files they have. Each call adds a level to
+        the table's view, which the next whole load removes."""
+        properties = self._properties(table)
+        keys = tuple(filter(None, properties.get("partition_by", "").split(",")))
+        if not keys:
             raise ValueError(f"{table} is not a published partitioned table")
-        columns = [f.name for f in current.schema.fields]
-        (
-            df.select(*columns)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*current.partition_by)
-            .parquet(self.path_of(table, current.version))
+        new, joint = self.write_version(table, df, keys), Version(table, f"{table}__{uuid.uuid4().hex}", keys)
+        old, columns = self.name_of(properties["version"]), ", ".join(f"`{c}`" for c in self.read(table).columns)
+        same = " AND ".join(f"new.`{k}` <=> old.`{k}`" for k in keys)
+        self.spark.sql(
+            f"CREATE VIEW {self.name_of(joint.name)} AS SELECT {columns} FROM {self.name_of(new.name)} UNION ALL "
+            f"SELECT {columns} FROM {old} old WHERE NOT EXISTS (SELECT 1 FROM {self.name_of(new.name)} new WHERE {same})"
         )
+        self.commit([joint])
         return self.read(table)
 
     # -- reading -----------------------------------------------------------
 
-    def _manifest(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except Exception as error:  # no manifest written yet
-            if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-                return None
-            raise
-
-    def current(self, table: str) -> Version | None:
-        if table in self._known:
-            return self._known[table]
-        manifest = self._manifest()
-        if manifest is None:
-            return None
-        rows = (
-            manifest.filter(F.col("TABLE_NAME") == table)
-            .orderBy(F.col("SEQ").desc(), F.col("VERSION").desc())
-            .limit(1)
-            .collect()
-        )
-        if not rows:
-            return None
-        row = rows[0]
-        return Version(
-            row.TABLE_NAME,
-            row.VERSION,
-            StructType.fromJson(json.loads(row.SCHEMA_JSON)),
-            tuple(json.loads(row.PARTITION_BY)),
-            row.LOAD_ID,
-        )
+    def _properties(self, table: str) -> dict[str, str]:
+        if not self.exists(table):
+            return {}
+        return {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name_of(table)}").collect()}
 
-    def published_in_load(self, load_id: str) -> set[str]:
-        """Tables that a load with this id has already published."""
-        manifest = self._manifest()
-        if manifest is None:
-            return set()
-        rows = manifest.filter(F.col("LOAD_ID") == load_id).select("TABLE_NAME").distinct().collect()
-        return {r.TABLE_NAME for r in rows}
+    def loaded_by(self, table: str, load_id: str) -> bool:
+        """Whether the load with this id published ``table`` last."""
+        return self._properties(table).get("load_id") == load_id
 
     def exists(self, table: str) -> bool:
-        return self.current(table) is not None
+        return self.spark.catalog.tableExists(self.name_of(table))
 
     def read(self, table: str) -> DataFrame:
-        current = self.current(table)
-        if current is None:
-            raise KeyError(f"table {table} is not published in {self.root}")
-        return self.read_version(current)
+        return self.spark.table(self.name_of(table))
 
     def read_version(self, version: Version) -> DataFrame:
-        """The rows of one written version, committed or not."""
-        df = self.spark.read.schema(version.schema).parquet(self.path_of(version.table, version.version))
-        return df.select(*version.schema.names)
+        """The rows of a written load, published or not."""
+        return self.spark.table(self.name_of(version.name))

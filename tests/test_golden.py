@@ -3,13 +3,17 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from quayside.operators.audits import duplicate_keys
 from quayside.plans.events import gate_event_base, gate_event_rows, gate_event_rows_asof
+from quayside.plans.reports import subtotals
 from quayside.plans.staging import cleaned
 from quayside.plans.star import F_TRANSACT_COLUMNS, calendar_rows, event_fact_rows, event_totals, stack_dimension_rows
 from quayside.plans.transact import dim_location_rows, fact_transact_rows, stg_transact_rows
 from quayside.schemas import ITEM, ITEM_LOCATION, KEY_LIST, PREGATE_TRANSACT, YARD_AREA
 from quayside.sources.terminal import Terminal
+from tests.helpers import spark_bag
 
 
 def ts(s):
@@ -60,6 +64,39 @@ def test_stg_transact(terminal):
     ]
 
 
+def test_legacy_keys_and_key_audit(terminal):
+    # A second gate record of 10000003 in another area gives its key a second row.
+    again = terminal.pregate_transact.filter("ITEM_KEY = 10000003").withColumn("AREA", F.lit("B02"))
+    moved = terminal.item_location.filter("ITEM_KEY = 10000003").withColumn("STACK", F.lit("S1"))
+    t = cleaned(terminal.replace(pregate_transact=terminal.pregate_transact.union(again), item_location=terminal.item_location.union(moved)))
+    assert [tuple(r) for r in duplicate_keys(stg_transact_rows(t), ["ITEM_KEY"]).collect()] == [(10000003, 2)]
+    kept = stg_transact_rows(cleaned(terminal, min_key=10_000_000)).select("ITEM_KEY").collect()
+    assert sorted(r.ITEM_KEY for r in kept) == [10000001, 10000002, 10000003, 10000004]
+
+
+def test_codes_ignore_trailing_blanks_only(terminal):
+    padded = terminal.replace(
+        item=terminal.item.withColumns({"SITE_ID": F.rpad("SITE_ID", 6, " "), "PLACE_OF_RECEIPT": F.rpad("PLACE_OF_RECEIPT", 8, " ")}),
+        yard_area=terminal.yard_area.withColumn("AREA", F.rpad("AREA", 5, " ")),
+    )
+    assert spark_bag(stg_transact_rows(cleaned(padded))) == spark_bag(stg_transact_rows(cleaned(terminal)))
+    for column, value in (("SITE_ID", " CTL"), ("FEL", "f"), ("ARR_BY", "t")):
+        changed = stg_transact_rows(cleaned(terminal.replace(item=terminal.item.withColumn(column, F.lit(value)))))
+        assert changed.filter("R_D = 'R'").isEmpty(), column
+
+
+def test_subtotals(terminal):
+    north, south, both = (4, 4, 2, 7.5), (1, 0, 0, 5.0), (5, 4, 2, 7.0)
+    want = {}
+    for level, year, month, all_places in (("all", None, None, both), ("year", 2021, None, both), ("month", 2021, 1, north), ("month", 2021, 2, south)):
+        want[level, "all", year, month, None, None] = all_places
+        for region, area, figures in (("N", "A01", north), ("S", "B02", south)):
+            if all_places in (both, figures):
+                want[level, "region", year, month, region, None] = want[level, "area", year, month, region, area] = figures
+    got = subtotals(stg_transact_rows(cleaned(terminal))).collect()
+    assert {tuple(r)[:6]: tuple(r)[6:] for r in got} == want
+
+
 def test_dim_location(terminal):
     got = {tuple(r) for r in dim_location_rows(cleaned(terminal)).collect()}
     assert got == {("NA01", "A01", "N"), ("SB02", "B02", "S"), ("C03", "C03", None)}

@@ -7,7 +7,7 @@ import pandas as pd
 from quayside.plans import groups, model, visits
 from quayside.schemas import ITEM
 from quayside.sources.terminal import Terminal
-from quayside.sources.warehouse import Warehouse
+from quayside.plans.common import open_run
 
 
 def test_dwell_model_beats_median(spark, sf01):
@@ -83,7 +83,7 @@ def test_current_version_is_idempotent(spark, sf01):
     assert current.exceptAll(item).count() == 0
 
 
-def test_current_version_merges_by_rank(spark, tmp_path):
+def test_current_version_merges_by_rank(spark):
     # Made-up versions of one visit: departed without a flag, then open.
     T = pd.Timestamp
     row = lambda arr, dep, flag: (1, "B1", "CTL", "T", arr and T(arr).to_pydatetime(), "F",
@@ -92,10 +92,10 @@ def test_current_version_merges_by_rank(spark, tmp_path):
     closed = row("2021-01-01", "2021-01-02", "Y")
     frame = lambda *rows: spark.createDataFrame(list(rows), ITEM)
     assert [tuple(r) for r in visits.current_versions(frame(departed, still_open)).collect()] == [departed]
-    root = str(tmp_path / "warehouse")
-    visits.merge_current(Warehouse(spark, root), frame(closed))
-    visits.merge_current(Warehouse(spark, root), frame(departed, still_open))  # an older batch comes late
-    assert [tuple(r) for r in Warehouse(spark, root).read("item_current").collect()] == [closed]
+    warehouse = open_run(spark, "versions")
+    visits.merge_current(warehouse, frame(closed))
+    visits.merge_current(warehouse, frame(departed, still_open))  # an older batch comes late
+    assert [tuple(r) for r in warehouse.read("item_current").collect()] == [closed]
 
 
 def test_approximate_boxes_near_exact(spark, sf01):

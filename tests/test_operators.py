@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quayside.operators.dimensions import merge_numbered, number_rows
 from quayside.operators.sequence import running_sum, with_next
 from quayside.operators.skew import frequent_keys, salt, salted_join
+from quayside.plans.common import open_run
 from quayside.sources.warehouse import Warehouse
 
 
@@ -79,15 +80,24 @@ def test_numbering_and_merge(spark):
     assert rows(merged.select("ID", "A", "B")) == [(1, "a", None), (2, "a", "y"), (3, "b", None), (4, "0", None), (5, "c", "z")]
 
 
-def test_warehouse_failed_write_keeps_old_version(spark, tmp_path):
-    wh = Warehouse(spark, str(tmp_path / "wh"))
+def test_warehouse_failed_write_keeps_old_version(spark):
+    wh = open_run(spark, "failed_write")
     wh.publish("t", spark.createDataFrame([(1,), (2,)], "x long"))
     broken = spark.createDataFrame([(1,), (2,), (3,)], "x long").select(
         F.when(F.col("x") == 3, F.raise_error(F.lit("stop"))).otherwise(F.col("x")).alias("x")
     )
     with pytest.raises(Exception):
         wh.publish("t", broken)
-    fresh = Warehouse(spark, str(tmp_path / "wh"))
+    fresh = Warehouse(spark.newSession(), wh.schema)
     assert rows(fresh.read("t")) == [(1,), (2,)]
     fresh.publish("t", spark.createDataFrame([(5,)], "x long"))
-    assert rows(Warehouse(spark, str(tmp_path / "wh")).read("t")) == [(5,)]
+    assert rows(wh.read("t")) == [(5,)]
+
+
+def test_warehouse_replaces_partitions(spark):
+    wh, schema = open_run(spark, "partitions"), "x long, y int"
+    wh.publish("my table", spark.createDataFrame([(1, 1), (2, 2), (3, None)], schema), ("y",))
+    before = wh.read("my table")
+    assert rows(wh.replace_partitions("my table", spark.createDataFrame([(4, 2), (5, None), (6, 3)], schema))) == [(1, 1), (4, 2), (5, None), (6, 3)]
+    assert rows(wh.replace_partitions("my table", spark.createDataFrame([(7, 3)], schema))) == [(1, 1), (4, 2), (5, None), (7, 3)]
+    assert rows(before) == [(1, 1), (2, 2), (3, None)]  # a reader keeps what it began with

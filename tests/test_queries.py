@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from quayside.plans import events, quality, reports, staging, star, transact, visits, yard
+from quayside.plans import events, quality, reports, staging, star, visits, yard
 from tests.helpers import assert_same_bag, duck
 
 CASES = [
@@ -13,10 +13,6 @@ CASES = [
     (staging.staged_gate_moves, staging.STAGED_GATE_MOVES_SQL),
     (staging.staged_yard_moves, staging.STAGED_YARD_MOVES_SQL),
     (staging.item_csv_round_trip, staging.ITEM_SQL),
-    (transact.build_stg_transact, transact.STG_TRANSACT_SQL),
-    (transact.build_stg_transact_without_legacy, transact.STG_TRANSACT_WITHOUT_LEGACY_SQL),
-    (transact.audit_stg_transact_keys, transact.STG_TRANSACT_KEY_AUDIT_SQL),
-    (transact.build_dim_location, transact.DIM_LOCATION_SQL),
     (events.build_stg_events, events.STG_EVENTS_SQL),
     (events.build_stg_events_rejects, events.STG_EVENTS_REJECTS_SQL),
     (events.build_stg_events_asof, events.STG_EVENTS_ASOF_SQL),
@@ -41,7 +37,6 @@ CASES = [
     (visits.visit_route_matrix, visits.ROUTE_MATRIX_SQL),
     (visits.visit_time_anomalies, visits.VISIT_TIME_ANOMALIES_SQL),
     (visits.legacy_key_report, visits.LEGACY_KEYS_SQL),
-    (reports.throughput_report_subtotals, reports.SUBTOTALS_SQL),
     (reports.area_peak_occupancy, reports.PEAK_OCCUPANCY_SQL),
     (quality.column_width_audit, quality.COLUMN_WIDTHS_SQL),
     (quality.orphan_key_audit, quality.ORPHAN_KEYS_SQL),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.plans import dictionary as D
 from quayside.plans.workbooks import ingest_workbook_files
-from quayside.sources.warehouse import Warehouse
+from quayside.plans.common import open_run
 from quayside.sources.workbook import read_workbook_cells
 
 _CT = """<?xml version="1.0" encoding="UTF-8"?><Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types"/>"""
@@ -106,7 +106,7 @@ def texts(row_no: int, *values: str) -> str:
     return f'<row r="{row_no}">{cells}</row>'
 
 
-def test_ingest_workbook_files(spark, tmp_path):
+def test_ingest_workbook_files(spark):
     dictionary = texts(1, "Layout") + texts(2, "Column Name", "Data Type") + texts(3, "KEY", "NUMBER(9)") + texts(
         4, "AT TS", "DATE") + texts(5, "KGS", "NUMBER(10,2)") + texts(6, "NOTE", "VARCHAR2(2 BYTE)")
     first = texts(1, "AT TS", "KEY", "KGS", "NOTE", "OTHER") + (
@@ -120,9 +120,9 @@ def test_ingest_workbook_files(spark, tmp_path):
          ("DWH_DBDesc.xlsx", workbook(dictionary, "FACT"))],
         "FILE_NAME string, CONTENT binary",
     )
-    root = str(tmp_path / "warehouse")
-    assert ingest_workbook_files(Warehouse(spark, root), files) == ["VISIT"]
-    later_job = Warehouse(spark, root)
+    warehouse = open_run(spark, "workbooks")
+    assert ingest_workbook_files(warehouse, files) == ["VISIT"]
+    later_job = open_run(spark.newSession(), "workbooks", warehouse.schema)
     got = [tuple(r) for r in later_job.read("VISIT").orderBy("FILE_NAME").collect()]
     assert [(f, n, k, at, kgs and float(kgs), note) for f, n, k, at, kgs, note in got] == [
         ("1_VISIT.xlsx", 2, 7, dt.datetime(2021, 1, 4, 12), 2.68, "long"),
