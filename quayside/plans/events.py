@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import strip_ws
 from quayside.functions.time import elapsed_seconds
+from quayside.operators.asof import next_after
 from quayside.operators.skew import salted_join
 from quayside.plans.common import open_run, read_terminal
 from quayside.sources.terminal import Terminal
@@ -88,6 +89,23 @@ def gate_event_base(t: Terminal, codes: EventCodes = EventCodes()) -> DataFrame:
     ).drop("ARR_TS", "DEP_TS")
 
 
+def gate_event_counts(t: Terminal, codes: EventCodes = EventCodes()) -> DataFrame:
+    """How many rows :func:`gate_event_base` has (RECORDS) for each ITEM_KEY,
+    LENGTH, ITEM_TYPE, DURATION, R_D, stripped AREA and EXEC_TS. Item, class and
+    gate rows are counted before they are joined, so a key that holds many of
+    each never multiplies them."""
+    both_times = F.col("ARR_TS").isNotNull() & F.col("DEP_TS").isNotNull()
+    items = followed_items(t.item, codes).filter(both_times).groupBy("ITEM_KEY", "LENGTH", "ARR_TS", "DEP_TS").agg(F.count(F.lit(1)).alias("_items"))
+    classes = class_records(t).groupBy("ITEM_KEY", "ITEM_TYPE").agg(F.count(F.lit(1)).alias("_classes"))
+    gate = t.pregate_transact.groupBy("ITEM_KEY", strip_ws("AREA").alias("AREA"), strip_ws("R_D").alias("R_D")).agg(F.count(F.lit(1)).alias("_gates"))
+    joined = items.join(classes, "ITEM_KEY", "left").join(gate.filter(F.col("R_D").isin("R", "D")), "ITEM_KEY")
+    return joined.select(
+        "ITEM_KEY", "LENGTH", F.coalesce("ITEM_TYPE", F.lit(GENERAL_CLASS)).alias("ITEM_TYPE"), elapsed_seconds("ARR_TS", "DEP_TS").alias("DURATION"),
+        "R_D", "AREA", F.when(F.col("R_D") == "R", F.col("ARR_TS")).otherwise(F.col("DEP_TS")).alias("EXEC_TS"),
+        (F.col("_items") * F.coalesce("_classes", F.lit(1)) * F.col("_gates")).alias("RECORDS"),
+    )
+
+
 def gate_event_rows(t: Terminal, codes: EventCodes = EventCodes()) -> DataFrame:
     """stg_events: every event paired with every yard move of its container
     (moves as stored, NULL stacks included). The yard-move side can hold a
@@ -102,18 +120,7 @@ def first_stack_after(probes: DataFrame, item_location: DataFrame) -> DataFrame:
     """For each distinct (ITEM_KEY, EXEC_TS) probe, the STACK of the earliest
     yard move of the key strictly after EXEC_TS, among moves with a stack and
     a time; ties go to the smallest stack. Probes without such a move have no row."""
-    moves = (
-        item_location.select("ITEM_KEY", F.col("EXEC_TS").alias("MOVE_TS"), "STACK")
-        .dropna(subset=["MOVE_TS", "STACK"])
-        .distinct()
-    )
-    later = salted_join(
-        probes, moves, ["ITEM_KEY"],
-        extra_condition=lambda l, h: h["MOVE_TS"] > l["EXEC_TS"],
-    )
-    return later.groupBy("ITEM_KEY", "EXEC_TS").agg(
-        F.min(F.struct("MOVE_TS", "STACK")).alias("_first")
-    ).select("ITEM_KEY", "EXEC_TS", F.col("_first.STACK").alias("STACK"))
+    return next_after(probes, item_location, "ITEM_KEY", "EXEC_TS", "STACK", F.to_date("EXEC_TS"))
 
 
 def gate_event_rows_asof(t: Terminal, codes: EventCodes = EventCodes()) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quayside.operators.audits import duplicate_keys
 from quayside.plans.events import gate_event_rows, rejected_items
 from quayside.plans.staging import clean_extract
-from quayside.plans.star import write_star_schema
+from quayside.plans.star import event_shares, event_totals, write_star_schema
 from quayside.plans.transact import dim_location_rows, fact_transact_rows, gate_reach, stg_transact_rows
 from quayside.schemas import STAGING_NAMES
 from quayside.sources.terminal import Terminal
@@ -45,7 +45,7 @@ def refresh_warehouse(warehouse: Warehouse, t: Terminal) -> None:
     write("fact_transact", fact_transact_rows(stg).repartition("YEAR", "MONTH"), ("YEAR", "MONTH"))
     write("stg_events", gate_event_rows(t))
     write("gate_events_rejects", rejected_items(t.item))
-    warehouse.commit(written + write_star_schema(warehouse, t))
+    warehouse.commit(written + write_star_schema(warehouse, event_totals(event_shares(t)), t.yard_area))
 
 
 def table_sizes(warehouse: Warehouse, tables: tuple[str, ...] = WAREHOUSE_TABLES) -> DataFrame:

@@ -11,7 +11,7 @@ from quayside.functions.text import strip_ws
 from quayside.functions.time import month_id
 from quayside.operators.sequence import running_sum
 from quayside.plans.common import read_terminal
-from quayside.plans.events import gate_event_base
+from quayside.plans.events import gate_event_counts
 from quayside.plans.staging import cleaned
 from quayside.plans.star import moves_per_stack, stack_dimension_rows, with_location_ids
 from quayside.plans.transact import stg_transact_rows, teu_of
@@ -80,8 +80,8 @@ def reconciled_facts(t: Terminal) -> DataFrame:
     transact = stg_transact_rows(cleaned(t)).groupBy(*key).agg(
         F.count(F.lit(1)).alias("TRANSACT_ROWS"), F.min(month_id("ARR_TS")).alias("TRANSACT_MONTH")
     )
-    records = gate_event_base(t).groupBy(*key, strip_ws("AREA").alias("AREA")).agg(
-        F.count(F.lit(1)).alias("RECORDS"), F.min(month_id("EXEC_TS")).alias("EVENT_MONTH")
+    records = gate_event_counts(t).groupBy(*key, "AREA").agg(
+        F.sum("RECORDS").alias("RECORDS"), F.min(month_id("EXEC_TS")).alias("EVENT_MONTH")
     )
     located = with_location_ids(
         records.join(moves_per_stack(t.item_location), "ITEM_KEY"), stack_dimension_rows(t.yard_area)

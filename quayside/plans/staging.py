@@ -103,7 +103,7 @@ def load_staging(
     status = []
     for name, df in extracts.items():
         table = STAGING_NAMES[name]
-        if warehouse.loaded_by(table, load_id):
+        if warehouse.load_id(table) == load_id:
             status.append((table, None, warehouse.read(table).count(), "skipped", None))
             continue
         try:

@@ -18,7 +18,7 @@ from quayside.functions.time import month_id
 from quayside.operators.audits import duplicate_keys, missing_parents
 from quayside.operators.dimensions import merge_numbered, number_rows, twelve_months
 from quayside.plans.common import open_run, read_terminal
-from quayside.plans.events import gate_event_base
+from quayside.plans.events import gate_event_counts
 from quayside.sources.terminal import Terminal
 from quayside.sources.warehouse import Version, Warehouse
 
@@ -47,7 +47,7 @@ def merge_stack_dimension(current: DataFrame, yard_area: DataFrame) -> DataFrame
 
 def calendar_rows(base: DataFrame, item_location: DataFrame) -> DataFrame:
     """d_date: twelve months for each calendar year with an event, that is a
-    gate-event ``base`` row whose container has a yard move."""
+    gate event ``base`` row whose container has a yard move."""
     years = base.select("ITEM_KEY", F.year("EXEC_TS").alias("YEAR")).distinct()
     return twelve_months(years.join(item_location.select("ITEM_KEY").distinct(), "ITEM_KEY", "left_semi"))
 
@@ -58,27 +58,36 @@ def moves_per_stack(item_location: DataFrame) -> DataFrame:
     return item_location.groupBy("ITEM_KEY", strip_ws("STACK").alias("STACK")).agg(F.count(F.lit(1)).alias("MOVES"))
 
 
-def event_totals(base: DataFrame, item_location: DataFrame, grain: str = "month") -> DataFrame:
-    """QUANTITY and SUM_DURATION of the gate events per DATE_ID (``yyyyMM`` of
-    EXEC_TS), stripped AREA and STACK, R_D, LENGTH and ITEM_TYPE;
-    ``grain="instant"`` also groups by the exact EXEC_TS.
-
-    An event pairs a ``base`` row with a yard move of its container. Both
-    sides are counted per container first and the counts multiplied, so the
-    pairs are never built."""
+def total_columns(grain: str = "month") -> list[str]:
+    """What the gate events are totalled by: DATE_ID (``yyyyMM`` of EXEC_TS),
+    stripped AREA and STACK, R_D, LENGTH and ITEM_TYPE; at the grain "instant"
+    the exact EXEC_TS too."""
     if grain not in ("month", "instant"):
         raise ValueError(f"unknown grain {grain!r}")
-    keys = ["DATE_ID", "AREA", "R_D", "LENGTH", "ITEM_TYPE"] + (["EXEC_TS"] if grain == "instant" else [])
-    dated = base.withColumns({"DATE_ID": month_id("EXEC_TS"), "AREA": strip_ws("AREA")})
-    records = dated.groupBy("ITEM_KEY", *keys).agg(
-        F.count(F.lit(1)).alias("RECORDS"), F.sum("DURATION").alias("SECONDS")
+    return ["DATE_ID", "AREA", "STACK", "R_D", "LENGTH", "ITEM_TYPE"] + (["EXEC_TS"] if grain == "instant" else [])
+
+
+def event_shares(t: Terminal, grain: str = "month") -> DataFrame:
+    """QUANTITY and SUM_DURATION of each container's gate events.
+
+    An event pairs a gate record with a yard move of its container. Both sides
+    are counted per container first and the counts multiplied, so the pairs are
+    never built."""
+    dated = gate_event_counts(t).withColumn("DATE_ID", month_id("EXEC_TS"))
+    records = dated.groupBy("ITEM_KEY", *[c for c in total_columns(grain) if c != "STACK"]).agg(
+        F.sum("RECORDS").alias("RECORDS"), F.sum(F.col("RECORDS") * F.col("DURATION")).alias("SECONDS")
     )
-    return records.join(moves_per_stack(item_location), "ITEM_KEY").groupBy(*keys, "STACK").agg(
-        F.sum(F.col("RECORDS") * F.col("MOVES")).alias("QUANTITY"),
-        F.sum(F.col("SECONDS") * F.col("MOVES")).alias("SUM_DURATION"),
+    return records.join(moves_per_stack(t.item_location), "ITEM_KEY").select(
+        "ITEM_KEY", *total_columns(grain), (F.col("RECORDS") * F.col("MOVES")).alias("QUANTITY"),
+        (F.col("SECONDS") * F.col("MOVES")).alias("SUM_DURATION"),
     )
 
 
+def event_totals(shares: DataFrame, grain: str = "month") -> DataFrame:
+    """The containers' shares added up."""
+    return shares.groupBy(*total_columns(grain)).agg(F.sum("QUANTITY").alias("QUANTITY"), F.sum("SUM_DURATION").alias("SUM_DURATION"))
+
+
 def with_location_ids(rows: DataFrame, d_location: DataFrame) -> DataFrame:
     """``rows`` (stripped AREA and STACK) with the LOC_ID of every stack record
     whose stripped AREA and STACK equal theirs; unmatched rows drop out and
@@ -110,15 +119,16 @@ def _check(d_location: DataFrame, d_date: DataFrame, fact: DataFrame) -> list[st
     return problems
 
 
-def write_star_schema(warehouse: Warehouse, t: Terminal, grain: str = "month") -> list[Version]:
-    """Write and audit d_location, d_date and f_transact as versions that the
-    caller commits. Raises :class:`AuditFailed` when a key rule is broken."""
+def write_star_schema(warehouse: Warehouse, totals: DataFrame, yard_area: DataFrame) -> list[Version]:
+    """Write and audit the event totals, d_location, d_date and f_transact as
+    versions that the caller commits. Raises :class:`AuditFailed` when a key rule
+    is broken."""
     if warehouse.exists("d_location"):
-        d_location = merge_stack_dimension(warehouse.read("d_location"), t.yard_area)
+        d_location = merge_stack_dimension(warehouse.read("d_location"), yard_area)
     else:
-        d_location = stack_dimension_rows(t.yard_area)
+        d_location = stack_dimension_rows(yard_area)
     # The totals are written once; d_date and the fact both read them.
-    totals = warehouse.write_version("event_totals", event_totals(gate_event_base(t), t.item_location, grain))
+    totals = warehouse.write_version("event_totals", totals)
     location = warehouse.write_version("d_location", d_location)
     years = F.substring("DATE_ID", 1, 4).cast("int").alias("YEAR")
     date = warehouse.write_version("d_date", twelve_months(warehouse.read_version(totals).select(years)))
@@ -134,7 +144,7 @@ def write_star_schema(warehouse: Warehouse, t: Terminal, grain: str = "month") -
 def publish_star_schema(warehouse: Warehouse, t: Terminal, grain: str = "month") -> DataFrame:
     """Publish d_location, d_date and f_transact together, after their audit;
     return the published fact."""
-    warehouse.commit(write_star_schema(warehouse, t, grain))
+    warehouse.commit(write_star_schema(warehouse, event_totals(event_shares(t, grain), grain), t.yard_area))
     return warehouse.read("f_transact")
 
 
@@ -158,7 +168,7 @@ def rebuild_star_schema(spark: SparkSession, source: str) -> DataFrame:
 def build_event_fact_instant(spark: SparkSession, source: str) -> DataFrame:
     """f_transact at the finer grain of the exact event time."""
     t = read_terminal(spark, source)
-    totals = event_totals(gate_event_base(t), t.item_location, "instant")
+    totals = event_totals(event_shares(t, "instant"), "instant")
     fact = event_fact_rows(totals, stack_dimension_rows(t.yard_area))
     return fact.select("EXEC_TS", *F_TRANSACT_COLUMNS)
 
@@ -173,7 +183,7 @@ def build_calendar_dimension(spark: SparkSession, source: str, schema: str | Non
     """Publish d_date from the gate events' times."""
     warehouse = open_run(spark, "d_date", schema)
     t = read_terminal(spark, source)
-    return warehouse.publish("d_date", calendar_rows(gate_event_base(t), t.item_location))
+    return warehouse.publish("d_date", calendar_rows(gate_event_counts(t), t.item_location))
 
 
 def reload_stack_dimension(spark: SparkSession, source: str, first_areas: tuple[str, ...] = ("A", "B")) -> DataFrame:

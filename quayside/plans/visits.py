@@ -105,12 +105,13 @@ def gate_months_by_area(item: DataFrame, pregate: DataFrame) -> DataFrame:
     deliveries."""
     gate = pregate.select("ITEM_KEY", strip_ws("R_D").alias("R_D"), strip_ws("AREA").alias("AREA")).filter(
         F.col("R_D").isin("R", "D")
-    )
-    pairs = gate.join(item.select("ITEM_KEY", "ARR_TS", "DEP_TS"), "ITEM_KEY")
-    keyed = pairs.select(
-        F.when(F.col("R_D") == "R", month_id("ARR_TS")).otherwise(month_id("DEP_TS")).alias("MONTH_ID"),
-        "AREA", "R_D", "ITEM_KEY",
     ).distinct()
+    months = F.array(
+        F.struct(F.lit("R").alias("R_D"), month_id("ARR_TS").alias("MONTH_ID")),
+        F.struct(F.lit("D").alias("R_D"), month_id("DEP_TS").alias("MONTH_ID")),
+    )
+    # Both sides are distinct: a key meets each of its areas once a month.
+    keyed = gate.join(item.select("ITEM_KEY", F.inline(months)).distinct(), ["ITEM_KEY", "R_D"])
     return keyed.groupBy("MONTH_ID", "AREA").agg(
         F.count_if(F.col("R_D") == "R").alias("RECEIVES"), F.count_if(F.col("R_D") == "D").alias("DELIVERS")
     )

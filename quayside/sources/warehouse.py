@@ -65,22 +65,27 @@ class Warehouse:
         self.commit([self.write_version(table, df, partition_by)], load_id)
         return self.read(table)
 
+    def merge_versions(self, old: str, new: Version, keys: tuple[str, ...], touched: Version) -> Version:
+        """A load that shows the rows of ``new`` and, from the files they have,
+        those of ``old`` whose ``keys`` are not in ``touched``. It is a view, so
+        each merge adds a level that the next whole load removes."""
+        joint = Version(new.table, f"{new.table}__{uuid.uuid4().hex}", new.partition_by)
+        columns = ", ".join(f"`{c}`" for c in self.read_version(new).columns)
+        same = " AND ".join(f"t.`{k}` <=> old.`{k}`" for k in keys)
+        self.spark.sql(
+            f"CREATE VIEW {self.name_of(joint.name)} AS SELECT {columns} FROM {self.name_of(new.name)} UNION ALL "
+            f"SELECT {columns} FROM {self.name_of(old)} old WHERE NOT EXISTS (SELECT 1 FROM {self.name_of(touched.name)} t WHERE {same})"
+        )
+        return joint
+
     def replace_partitions(self, table: str, df: DataFrame) -> DataFrame:
-        """Replace exactly the partitions of ``table`` that ``df`` has rows for.
-        The others are read from the files they have. Each call adds a level to
-        the table's view, which the next whole load removes."""
+        """Replace exactly the partitions of ``table`` that ``df`` has rows for."""
         properties = self._properties(table)
         keys = tuple(filter(None, properties.get("partition_by", "").split(",")))
         if not keys:
             raise ValueError(f"{table} is not a published partitioned table")
-        new, joint = self.write_version(table, df, keys), Version(table, f"{table}__{uuid.uuid4().hex}", keys)
-        old, columns = self.name_of(properties["version"]), ", ".join(f"`{c}`" for c in self.read(table).columns)
-        same = " AND ".join(f"new.`{k}` <=> old.`{k}`" for k in keys)
-        self.spark.sql(
-            f"CREATE VIEW {self.name_of(joint.name)} AS SELECT {columns} FROM {self.name_of(new.name)} UNION ALL "
-            f"SELECT {columns} FROM {old} old WHERE NOT EXISTS (SELECT 1 FROM {self.name_of(new.name)} new WHERE {same})"
-        )
-        self.commit([joint])
+        new = self.write_version(table, df, keys)
+        self.commit([self.merge_versions(properties["version"], new, keys, touched=new)])
         return self.read(table)
 
     # -- reading -----------------------------------------------------------
@@ -90,9 +95,9 @@ class Warehouse:
             return {}
         return {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name_of(table)}").collect()}
 
-    def loaded_by(self, table: str, load_id: str) -> bool:
-        """Whether the load with this id published ``table`` last."""
-        return self._properties(table).get("load_id") == load_id
+    def load_id(self, table: str) -> str | None:
+        """What the load that published ``table`` last called itself."""
+        return self._properties(table).get("load_id")
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name_of(table))

@@ -9,7 +9,7 @@ from quayside.operators.audits import duplicate_keys
 from quayside.plans.events import gate_event_base, gate_event_rows, gate_event_rows_asof
 from quayside.plans.reports import subtotals
 from quayside.plans.staging import cleaned
-from quayside.plans.star import F_TRANSACT_COLUMNS, calendar_rows, event_fact_rows, event_totals, stack_dimension_rows
+from quayside.plans.star import F_TRANSACT_COLUMNS, calendar_rows, event_fact_rows, event_shares, event_totals, stack_dimension_rows
 from quayside.plans.transact import dim_location_rows, fact_transact_rows, stg_transact_rows
 from quayside.schemas import ITEM, ITEM_LOCATION, KEY_LIST, PREGATE_TRANSACT, YARD_AREA
 from quayside.sources.terminal import Terminal
@@ -125,7 +125,7 @@ def test_event_star_schema(terminal):
     ]
     base, moves = gate_event_base(terminal), terminal.item_location
     assert [r.DATE_ID for r in calendar_rows(base, moves).orderBy("DATE_ID").collect()] == [f"2021{m:02d}" for m in range(1, 13)]
-    fact = sorted(tuple(r) for r in event_fact_rows(event_totals(base, moves), d_loc)
+    fact = sorted(tuple(r) for r in event_fact_rows(event_totals(event_shares(terminal)), d_loc)
                   .select(*F_TRANSACT_COLUMNS).collect())
     assert fact == [
         ("202101", 1, "R", 20, "G", 2, 7320),
