@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.session import new_run_folder
+
 
 def number_rows(df: DataFrame, order: list[str], name: str, start: int = 1) -> DataFrame:
     """Number distinct rows ``start, start+1, ...`` in ascending ``order``
@@ -49,3 +51,19 @@ def twelve_months(years: DataFrame, year_col: str = "YEAR") -> DataFrame:
         F.col("YEAR").cast("int").alias("YEAR"),
         F.col("MONTH").cast("int").alias("MONTH"),
     )
+
+
+def number_many_rows(df: DataFrame, order: list[str], name: str, start: int = 1) -> DataFrame:
+    """Like :func:`number_rows`, for any number of distinct rows: they are
+    written in ranges of ``order``, counted by range, and each range is numbered
+    by a task of its own from where the ranges before it end."""
+    spark = df.sparkSession
+    ascending = [F.col(c).asc_nulls_first() for c in order]
+    path = f"{new_run_folder(spark, 'numbering')}/ranges"
+    df.repartitionByRange(*ascending).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    ranges = spark.read.parquet(path)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row for each range
+    offsets = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows")).select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*ascending))
+    numbered = ranges.join(F.broadcast(offsets), "_range").withColumn(name, (place + F.col("_before") + F.lit(start - 1)).cast("bigint"))
+    return numbered.select(*df.columns, name)
