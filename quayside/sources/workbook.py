@@ -2,7 +2,8 @@
 
 Spark has no workbook reader, and a workbook is a zip archive that cannot be
 split, so each file is one unit of work that an executor decodes, one file at
-a time. :func:`read_workbook_cells` gives one row per non-empty cell,
+a time. Sheets are read row by row and handed on in batches, so memory holds a
+file's bytes and its shared texts, but never a whole sheet. :func:`read_workbook_cells` gives one row per non-empty cell,
 :func:`workbook_file_rows` one row per data row with its values by header.
 """
 
@@ -14,6 +15,8 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Callable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -27,9 +30,24 @@ _NS = {
     "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
     "p": "http://schemas.openxmlformats.org/package/2006/relationships",
 }
+#: Rows or cells that a task hands to Spark at once.
+ROWS_AT_ONCE = 10_000
 _REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 
 
+def _elements(archive: zipfile.ZipFile, path: str, parent: str, tag: str) -> Iterator[ElementTree.Element]:
+    """Each ``tag`` inside ``parent``, forgotten once the next one is asked for."""
+    holder = None
+    with archive.open(path) as stream:
+        for event, element in ElementTree.iterparse(stream, events=("start", "end")):
+            if event == "start":
+                if element.tag == f"{{{_NS['m']}}}{parent}":
+                    holder = element
+            elif element.tag == f"{{{_NS['m']}}}{tag}":
+                yield element
+                holder.clear()
+
+
 def _column_number(letters: str) -> int:
     n = 0
     for ch in letters:
@@ -92,8 +110,7 @@ def decode_workbook(content: bytes, all_sheets: bool = False) -> Iterator[tuple[
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         shared = []
         if "xl/sharedStrings.xml" in archive.namelist():
-            root = ElementTree.fromstring(archive.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in root.findall("m:si", _NS)]
+            shared = [_text(si) for si in _elements(archive, "xl/sharedStrings.xml", "sst", "si")]
         dates = _date_styles(archive)
         book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
         properties = book.find("m:workbookPr", _NS)
@@ -122,7 +139,7 @@ def decode_workbook(content: bytes, all_sheets: bool = False) -> Iterator[tuple[
             target = targets[sheet.get(f"{{{_NS['r']}}}id")]
             path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
             row_no = 0
-            for row in ElementTree.fromstring(archive.read(path)).iterfind("m:sheetData/m:row", _NS):
+            for row in _elements(archive, path, "sheetData", "row"):
                 row_no, col_no = int(row.get("r", row_no + 1)), 0
                 for cell in row.iterfind("m:c", _NS):
                     place = _REF.match(cell.get("r", ""))
@@ -132,14 +149,16 @@ def decode_workbook(content: bytes, all_sheets: bool = False) -> Iterator[tuple[
                         yield sheet.get("name"), row_no, col_no, text
 
 
-def _per_file(decode: Callable[[str, bytes], pd.DataFrame]):
-    """A function for ``mapInPandas`` over (name, content) that decodes and
-    hands on one file at a time."""
+def _per_file(decode: Callable[[str, bytes], Iterator[tuple]], columns: list[str]):
+    """A function for ``mapInPandas`` over (name, content) that decodes one file
+    at a time and hands on ``ROWS_AT_ONCE`` of its rows at a time."""
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for name, content in frame.itertuples(index=False):
-                yield decode(name, bytes(content))
+                rows = decode(name, bytes(content))
+                while found := list(islice(rows, ROWS_AT_ONCE)):
+                    yield pd.DataFrame(found, columns=columns)
 
     return batches
 
@@ -147,12 +166,11 @@ def _per_file(decode: Callable[[str, bytes], pd.DataFrame]):
 def workbook_file_cells(files: DataFrame, all_sheets: bool = False) -> DataFrame:
     """Cells of workbooks given as (FILE_NAME, CONTENT)."""
 
-    def cells(name: str, content: bytes) -> pd.DataFrame:
-        found = [(name, *cell) for cell in decode_workbook(content, all_sheets)]
-        return pd.DataFrame(found, columns=["FILE_NAME", "SHEET_NAME", "ROW_NO", "COL_NO", "CELL_TEXT"])
+    def cells(name: str, content: bytes) -> Iterator[tuple]:
+        return ((name, *cell) for cell in decode_workbook(content, all_sheets))
 
     spread = files.select("FILE_NAME", "CONTENT").dropna().repartition("FILE_NAME")
-    return spread.mapInPandas(_per_file(cells), CELL_SCHEMA)
+    return spread.mapInPandas(_per_file(cells, [c.split()[0] for c in CELL_SCHEMA.split(", ")]), CELL_SCHEMA)
 
 
 def workbook_file_rows(files: DataFrame) -> DataFrame:
@@ -160,23 +178,19 @@ def workbook_file_rows(files: DataFrame) -> DataFrame:
     VALS maps each header, spaces as underscores, to the row's text. Of equal
     headers the first column counts; rows without any value are left out."""
 
-    def rows(name: str, content: bytes) -> pd.DataFrame:
+    def rows(name: str, content: bytes) -> Iterator[tuple]:
         headers: dict[int, str] = {}
-        values: dict[int, dict[str, str]] = {}
-        for _, row_no, col_no, text in decode_workbook(content):
+        for row_no, cells in groupby(decode_workbook(content), key=itemgetter(1)):
             if row_no == 1:
-                header = text.replace(" ", "_")
-                if header not in headers.values():
-                    headers[col_no] = header
+                for _, _, col_no, text in cells:
+                    header = text.replace(" ", "_")
+                    if header not in headers.values():
+                        headers[col_no] = header
             else:
-                row = values.setdefault(row_no, {})
-                if col_no in headers:
-                    row[headers[col_no]] = text
-        found = [(name, row_no, row) for row_no, row in values.items()]
-        return pd.DataFrame(found, columns=["FILE_NAME", "ROW_NO", "VALS"])
+                yield name, row_no, {headers[col_no]: text for _, _, col_no, text in cells if col_no in headers}
 
     spread = files.select("FILE_NAME", "CONTENT").dropna().repartition("FILE_NAME")
-    return spread.mapInPandas(_per_file(rows), "FILE_NAME string, ROW_NO bigint, VALS map<string,string>")
+    return spread.mapInPandas(_per_file(rows, ["FILE_NAME", "ROW_NO", "VALS"]), "FILE_NAME string, ROW_NO bigint, VALS map<string,string>")
 
 
 def read_workbook_files(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:

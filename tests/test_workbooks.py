@@ -3,14 +3,15 @@
 import datetime as dt
 import io
 import os
+import tracemalloc
 import zipfile
 
 from pyspark.sql import functions as F
 
 from quayside.plans import dictionary as D
-from quayside.plans.workbooks import ingest_workbook_files
 from quayside.plans.common import open_run
-from quayside.sources.workbook import read_workbook_cells
+from quayside.plans.workbooks import ingest_workbook_files
+from quayside.sources.workbook import decode_workbook, read_workbook_cells
 
 _CT = """<?xml version="1.0" encoding="UTF-8"?><Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types"/>"""
 _BOOK = """<?xml version="1.0" encoding="UTF-8"?>
@@ -133,3 +134,14 @@ def test_ingest_workbook_files(spark):
         ("1_VISIT.xlsx", 5, "AT_TS", "TBA")
     ]
     assert later_job.read("FACT").columns == ["KEY", "AT_TS", "KGS", "NOTE"] and later_job.read("FACT").isEmpty()
+
+
+def test_large_sheets_are_read_in_little_memory():
+    # One row of 200 letters, repeated: as elements the sheet would take some 400 MB.
+    content = bytes(workbook(texts(1, "NOTE") + f'<row><c t="inlineStr"><is><t>{"n" * 200}</t></is></c></row>' * 300_000))
+    tracemalloc.start()
+    try:
+        cells = sum(1 for _ in decode_workbook(content))
+        assert cells == 300_001 and tracemalloc.get_traced_memory()[1] < 20_000_000
+    finally:
+        tracemalloc.stop()
