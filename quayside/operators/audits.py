@@ -6,7 +6,8 @@ column widths are verified by these jobs before a table is published.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import digit_count
@@ -28,6 +29,32 @@ def missing_parents(child: DataFrame, parent: DataFrame, keys: list[str]) -> Dat
     return child.dropna(subset=keys).join(parent.select(*keys).distinct(), keys, "left_anti")
 
 
+def width_measures(text_widths: dict[str, int], number_digits: dict[str, int]) -> list[Column]:
+    """For each column one aggregate, named like it: the declared width ALLOWED,
+    ROWS_TOO_WIDE and MAX_WIDTH. They can be observed while the rows are written.
+
+    A text value's width is its length after trailing blanks are removed; a
+    number's is the digit count of its absolute value."""
+    widths = [(c, n, F.char_length(F.rtrim(F.col(c)))) for c, n in text_widths.items()]
+    widths += [(c, n, digit_count(F.col(c))) for c, n in number_digits.items()]
+    return [
+        F.struct(
+            F.lit(n).alias("ALLOWED"), F.count_if(width > F.lit(n)).cast("bigint").alias("ROWS_TOO_WIDE"),
+            F.max(width).cast("int").alias("MAX_WIDTH"),
+        ).alias(c)
+        for c, n, width in widths
+    ]
+
+
+def observed(observation: Observation) -> dict:
+    """What was measured while rows were written. Spark leaves the measuring out
+    of plans that it finds to have no rows; the result is then empty."""
+    try:
+        return dict(observation.get)
+    except Py4JJavaError:
+        return {}
+
+
 def too_wide(
     df: DataFrame,
     table: str,
@@ -35,30 +62,12 @@ def too_wide(
     number_digits: dict[str, int],
 ) -> DataFrame:
     """Columns holding values wider than declared, in one pass over ``df``.
-
-    A text value's width is its length after trailing blanks are removed; a
-    number's is the digit count of its absolute value. Output: TABLE_NAME,
-    COLUMN_NAME, ALLOWED, ROWS_TOO_WIDE, MAX_WIDTH for each column with at
-    least one value too wide.
-    """
-    specs = [(c, n, F.char_length(F.rtrim(F.col(c)))) for c, n in text_widths.items()]
-    specs += [(c, n, digit_count(F.col(c))) for c, n in number_digits.items()]
-    aggs = []
-    for i, (c, n, width) in enumerate(specs):
-        aggs.append(F.count_if(width > F.lit(n)).alias(f"_over{i}"))
-        aggs.append(F.max(width).cast("int").alias(f"_max{i}"))
-    summary = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("COLUMN_NAME"),
-                F.lit(n).alias("ALLOWED"),
-                F.col(f"_over{i}").cast("bigint").alias("ROWS_TOO_WIDE"),
-                F.col(f"_max{i}").alias("MAX_WIDTH"),
-            )
-            for i, (c, n, _) in enumerate(specs)
-        ]
-    )
+    Output: TABLE_NAME, COLUMN_NAME, ALLOWED, ROWS_TOO_WIDE, MAX_WIDTH for each
+    column with at least one value too wide."""
+    columns = [*text_widths, *number_digits]
+    summary = df.agg(*width_measures(text_widths, number_digits))
+    measures = ("ALLOWED", "ROWS_TOO_WIDE", "MAX_WIDTH")
+    rows = F.array(*[F.struct(F.lit(c).alias("COLUMN_NAME"), *[F.col(c)[m].alias(m) for m in measures]) for c in columns])
     return (
         summary.select(F.explode(rows).alias("r"))
         .select(F.lit(table).alias("TABLE_NAME"), "r.*")

@@ -5,14 +5,15 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from quayside.functions.time import cut_to_seconds
+from quayside.operators.audits import observed, width_measures
 from quayside.operators.cleaning import drop_legacy_keys, drop_missing, nullify_text_tokens
-from quayside.plans.common import open_run, read_terminal
-from quayside.schemas import STAGING_NAMES, TERMINAL_SCHEMAS
+from quayside.plans.common import open_run, read_terminal, side_by_side
+from quayside.schemas import NUMBER_DIGITS, STAGING_NAMES, TERMINAL_SCHEMAS, TEXT_WIDTHS
 from quayside.session import new_run_folder
 from quayside.sources import csv as csv_io
 from quayside.sources.terminal import Terminal
@@ -83,6 +84,7 @@ STATUS_SCHEMA = StructType(
         StructField("ROWS_LOADED", LongType(), True),
         StructField("STATUS", StringType(), False),
         StructField("ERROR", StringType(), True),
+        StructField("COLUMNS_TOO_WIDE", ArrayType(StringType()), True),
     ]
 )
 
@@ -95,27 +97,34 @@ def load_staging(
 ) -> DataFrame:
     """Publish one staging table per extract, each wholly or not at all.
 
-    A table that fails is reported and the load goes on with the next one.
-    Tables this ``load_id`` already published are skipped, so running the
-    load again after a stop finishes it without loading any table twice;
-    an interrupted table is reloaded from scratch into a new version.
+    Several tables load at a time. One that fails is reported and leaves the
+    others alone. Tables this ``load_id`` already published are skipped, so
+    running the load again after a stop finishes it without loading any table
+    twice; an interrupted table is reloaded from scratch into a new version.
+
+    Rows are counted, and their widths compared with the declared ones, while
+    they are written. The load log (load_status) has every run's status rows,
+    with the columns that hold values too wide.
     """
-    status = []
-    for name, df in extracts.items():
+
+    def load(extract: tuple[str, DataFrame]) -> tuple:
+        name, df = extract
         table = STAGING_NAMES[name]
         if warehouse.load_id(table) == load_id:
-            status.append((table, None, warehouse.read(table).count(), "skipped", None))
-            continue
+            return table, None, warehouse.read(table).count(), "skipped", None, None
+        read, loaded, count = Observation(), Observation(), F.count(F.lit(1)).alias("_rows")
+        digits = NUMBER_DIGITS.get(name, {})
         try:
-            version = warehouse.write_version(table, clean_extract(name, df))
-            rows_read, rows_loaded = df.count(), warehouse.read_version(version).count()
-            warehouse.commit([version], load_id)
-        except Exception as error:  # report and continue with the next table
-            status.append((table, None, None, "failed", str(error)))
-        else:
-            status.append((table, rows_read, rows_loaded, "loaded", None))
-    report = spark.createDataFrame(status, STATUS_SCHEMA).withColumn("LOAD_ID", F.lit(load_id))
-    # Every run appends its status rows to the load log.
+            rows = clean_extract(name, df.observe(read, count))
+            widths = {c: n for c, n in TEXT_WIDTHS.get(name, {}).items() if c in rows.columns}
+            warehouse.publish(table, rows.observe(loaded, count, *width_measures(widths, digits)), load_id=load_id)
+        except Exception as error:  # reported; the other tables go on
+            return table, None, None, "failed", str(error), None
+        found = observed(loaded)
+        rows_loaded = found.pop("_rows", 0)
+        return table, observed(read).get("_rows", 0), rows_loaded, "loaded", None, sorted(c for c, width in found.items() if width["ROWS_TOO_WIDE"])
+
+    report = spark.createDataFrame(side_by_side(load, extracts.items()), STATUS_SCHEMA).withColumn("LOAD_ID", F.lit(load_id))
     report.coalesce(1).write.mode("append").saveAsTable(warehouse.name_of("load_status"))
     return report.drop("LOAD_ID")
 

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.plans.common import open_run
+from quayside.plans.common import open_run, side_by_side
 from quayside.plans.dictionary import Conformed, KeptColumn, catalog, empty_table, publish_conformed, typed_rows
 from quayside.sources.warehouse import Warehouse
 from quayside.sources.workbook import workbook_file_cells, workbook_file_rows
@@ -56,12 +56,16 @@ def ingest_workbook_files(warehouse: Warehouse, files: DataFrame) -> list[str]:
     rows = warehouse.read_version(
         warehouse.write_version("workbook_rows", delivered_rows(files, list(declared)), ("TABLE_NAME",))
     )
-    for table, declared_columns in declared.items():
+
+    def load(table: str) -> None:
+        declared_columns = declared[table]
         columns = [KeptColumn(c.COLUMN_NAME, c.ORDINAL, c.SPARK_TYPE, c.WIDTH, 0) for c in declared_columns]
         texts = [F.col("VALS")[c.name].alias(f"_raw{i}") for i, c in enumerate(columns)]
         raw = rows.filter(F.col("TABLE_NAME") == table).select("FILE_NAME", "ROW_NO", *texts)
         conformed = Conformed(typed_rows(raw, columns), columns, by_file=True)
         publish_conformed(warehouse, table, conformed.written(warehouse, table))
+
+    side_by_side(load, declared)
     for table, declared_columns in declared_tables(files, WAREHOUSE_DICTIONARY).items():
         warehouse.publish(table, empty_table(warehouse.spark, declared_columns))
     return list(declared)
