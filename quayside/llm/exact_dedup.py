@@ -85,6 +85,8 @@ def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, index_path: str) -> DataFrame:
-    """`docs`, all columns, without the rows whose text another one keeps."""
-    dropped = deduplicate(docs, index_path).where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """`docs`, all columns, without the rows whose text another one keeps. A row
+    is known by its doc_id and text, so one that shares only the doc_id stays."""
+    dropped = deduplicate(docs, index_path).where("NOT kept AND doc_id IS NOT NULL").select("doc_id", "text_sha256").distinct()
+    same = (docs.doc_id == dropped.doc_id) & (F.lower(F.hex(text_digest(docs.text))) == dropped.text_sha256)
+    return docs.join(dropped, same, "left_anti")

@@ -73,7 +73,7 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         columns = (batch.column(c).to_pylist() for c in ("earlier_lines", "lines"))
         places = [_aligned(a, b) for a, b in zip(*columns, strict=True)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(places, pa.list_(pa.int32()))], ["doc_id", "places"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), pa.array(places, pa.list_(pa.int32()))], ["doc_id", "key", "places"])
 
 
 def _bare(line: Column) -> Column:
@@ -94,34 +94,37 @@ def remove_shared_lines(docs: DataFrame, common: float = 0.5) -> DataFrame:
     line that most texts hold goes only with its surroundings. Returns one row
     per input row: doc_id, text, n_lines and n_removed. Blank lines are neither
     counted nor removed, and blanks around a line don't matter. Null texts stay
-    null; rows without a doc_id are passed through; rows that repeat a doc_id
-    are one document.
+    null; rows without a doc_id are passed through; of rows that share a doc_id
+    none is earlier, and each text loses its own lines.
     """
     docs = id_and_text(docs)
     lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
     hashed = F.transform(lines, lambda x: F.when(_bare(x) != "", F.xxhash64(_bare(x))))
-    rows = saved(docs.where("doc_id IS NOT NULL").select("doc_id", hashed.alias("lines")), "lines")
+    # A text is known by a hash of its lines: a doc_id may stand on several texts.
+    docs = docs.withColumn("key", F.xxhash64(hashed, F.size(hashed)))
+    rows = saved(docs.where("doc_id IS NOT NULL").select("doc_id", "key", hashed.alias("lines")), "lines")
     # Equal documents are aligned as one; all but the first lose every line.
-    texts = saved(rows.groupBy("lines").agg(F.min("doc_id").alias("doc_id")), "line_texts")
+    texts = saved(rows.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("lines").alias("lines")), "line_texts")
     total = texts.count()
     written = F.array_compact("lines")
     in_a_row = F.zip_with(written, F.slice(written, 2, F.greatest(F.size(written), F.lit(1))), lambda x, y: F.when(y.isNotNull(), F.xxhash64(x, y)))
-    held = texts.select("doc_id", F.explode(F.array_distinct(written)).alias("part"), F.lit(1).alias("length")).union(
-        texts.select("doc_id", F.explode(F.array_distinct(F.array_compact(in_a_row))), F.lit(2))
+    place = F.struct("doc_id", "key").alias("place")
+    held = texts.select(place, F.explode(F.array_distinct(written)).alias("part"), F.lit(1).alias("length")).union(
+        texts.select(place, F.explode(F.array_distinct(F.array_compact(in_a_row))), F.lit(2))
     )
-    shared = held.groupBy("part", "length").agg(F.min("doc_id").alias("earlier"), F.count(F.lit(1)).alias("n")).where(
+    shared = held.groupBy("part", "length").agg(F.min("place").alias("earlier"), F.count(F.lit(1)).alias("n")).where(
         (F.col("n") > 1) & ((F.col("length") == 2) | (F.col("n") <= common * total))
     )
-    pairs = held.join(shared, ["part", "length"]).where("earlier < doc_id").select("doc_id", "earlier").distinct()
-    both = pairs.join(texts, "doc_id").join(texts.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("earlier_lines")), "earlier")
-    aligned = both.select("doc_id", "lines", "earlier_lines").mapInArrow(_align, "doc_id long, places array<int>")
-    aligned = aligned.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
+    pairs = held.join(shared, ["part", "length"]).where("earlier.doc_id < place.doc_id").select("place.key", F.col("earlier.key").alias("earlier")).distinct()
+    both = pairs.join(texts, "key").join(texts.select(F.col("key").alias("earlier"), F.col("lines").alias("earlier_lines")), "earlier")
+    aligned = both.select("doc_id", "key", "lines", "earlier_lines").mapInArrow(_align, "doc_id long, key long, places array<int>")
+    aligned = aligned.groupBy("doc_id", "key").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
 
-    copies = rows.join(texts.withColumnRenamed("doc_id", "first"), "lines").where("doc_id <> first").select(
-        "doc_id", F.sequence(F.lit(0), F.size("lines") - 1).alias("places")
+    copies = rows.join(texts.select("key", F.col("doc_id").alias("first")), "key").where("doc_id <> first").select(
+        "doc_id", "key", F.sequence(F.lit(0), F.size("lines") - 1).alias("places")
     )
-    gone = aligned.union(copies).groupBy("doc_id").agg(F.first("places").alias("places")).withColumnRenamed("doc_id", "gone_id")
-    found = docs.join(gone, docs.doc_id == gone.gone_id, "left")
+    gone = aligned.union(copies).groupBy("doc_id", "key").agg(F.first("places").alias("places")).withColumnsRenamed({"doc_id": "gone_id", "key": "gone_key"})
+    found = docs.join(gone, (docs.doc_id == gone.gone_id) & (docs.key == gone.gone_key), "left")
     kept = F.filter(lines, lambda x, i: ~F.coalesce(F.array_contains("places", i), F.lit(False)) | (_bare(x) == ""))
     return found.select(
         "doc_id", F.when(F.col("places").isNull() | F.col("text").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),

@@ -72,10 +72,10 @@ def _sign(depth: int):
                     prefixes[some, tree] = node
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id"), pa.array(content.view(np.int64)), pa.array(size),
+                    batch.column("doc_id"), batch.column("text_hash"), pa.array(content.view(np.int64)), pa.array(size),
                     pa.FixedSizeListArray.from_arrays(prefixes.view(np.int64).ravel(), TREES).cast(pa.list_(pa.int64())),
                 ],
-                ["doc_id", "content", "size", "prefixes"],
+                ["doc_id", "text_hash", "content", "size", "prefixes"],
             )
 
     return sign
@@ -126,31 +126,35 @@ def _compare(threshold: float):
 
 
 def near_copies(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9995) -> DataFrame:
-    """Find near copies. Returns one row per input row: doc_id; class_id, the
+    """Find near copies. Returns one row per input row: doc_id; text_hash, which
+    tells the texts of a repeated doc_id apart (xxhash64); class_id, the
     smallest doc_id among the texts linked with this one directly or through
     others; and n_links, the number of other rows whose similarity is at least
     `threshold`, equal texts included. Case of A-Z and white space don't count.
     Texts without words, null ones included, are linked with each other only.
     Rows without a doc_id take the class of an equal text that has one.
     """
-    docs = id_and_text(docs)
+    docs = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
     signed = saved(
-        docs.mapInArrow(_sign(prefix_depth(threshold, recall)), "doc_id long, content long, size long, prefixes array<long>"),
+        docs.mapInArrow(_sign(prefix_depth(threshold, recall)), "doc_id long, text_hash long, content long, size long, prefixes array<long>"),
         "signatures",
     )
+    # A text is known by the hash of its shingles (rep), and read from the first row that has it.
+    first = F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash")))
     texts = saved(
-        signed.groupBy("content", "size").agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies"),
-                                              F.first("prefixes").alias("prefixes")),
+        signed.groupBy("content", "size").agg(first.alias("row"), F.count(F.lit(1)).alias("copies"), F.first("prefixes").alias("prefixes"))
+        .withColumn("rep", F.col("content")),
         "texts",
     )
-    nodes = texts.where("rep IS NOT NULL AND size > 0").select("rep", F.explode("prefixes").alias("prefix"))
+    nodes = texts.where("row IS NOT NULL AND size > 0").select("rep", F.explode("prefixes").alias("prefix"))
     meeting = nodes.groupBy("prefix").agg(F.min("rep").alias("first"), F.max("rep").alias("last")).where("first < last")
     groups = connected_components(nodes.join(meeting, "prefix").select("rep", "first").where("rep <> first"), "rep", "first")
 
-    members = texts.select("rep", "copies", "size").join(groups, F.col("rep") == F.col("node")).drop("node")
+    members = texts.select("rep", "row", "copies", "size").join(groups, F.col("rep") == F.col("node")).drop("node")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks"))
     members = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("rep"), "blocks").cast("int"))
-    sets = docs.join(members.drop("size"), docs.doc_id == members.rep).drop("doc_id").mapInArrow(
+    same = (docs.doc_id == members.row.doc_id) & (docs.text_hash == members.row.text_hash)
+    sets = docs.join(members, same).select("text", "component", "rep", "copies", "blocks", "block").mapInArrow(
         _shingle_sets, "component long, rep long, copies long, blocks int, block int, shingles binary"
     )
     # Every pair of blocks is compared once, and every block with itself.
@@ -165,18 +169,20 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9995)
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     texts = (
         texts.drop("prefixes").join(links, "rep", "left").join(classes, F.col("rep") == F.col("node"), "left")
-        .select("content", "size", F.coalesce("component", "rep").alias("class_id"),
+        .select("content", "size", "row.doc_id", F.coalesce("component", "rep").alias("component"),
                 (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
-    return signed.drop("prefixes").join(texts, ["content", "size"]).select("doc_id", "class_id", "n_links")
+    named = texts.join(texts.groupBy("component").agg(F.min("doc_id").alias("class_id")), "component").drop("doc_id", "component")
+    return signed.drop("prefixes").join(named, ["content", "size"]).select("doc_id", "text_hash", "class_id", "n_links")
 
 
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of near copies in all `documents`."""
-    return near_copies(read_table(spark, folder, "documents"))
+    return near_copies(read_table(spark, folder, "documents")).drop("text_hash")
 
 
 def drop_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """`docs`, all columns, with one document of each class: the first."""
-    dropped = near_copies(docs, threshold).where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """`docs`, all columns, with one document of each class: the first. Only the
+    texts that are near copies go from a doc_id that stands on several."""
+    dropped = near_copies(docs, threshold).where("doc_id <> class_id").select("doc_id", "text_hash").distinct()
+    return docs.join(dropped, (docs.doc_id == dropped.doc_id) & (F.xxhash64(docs.text) == dropped.text_hash), "left_anti")

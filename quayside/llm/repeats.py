@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from quayside.llm.hashing import hash_words, slices
-from quayside.llm.tables import id_and_text, read_table
+from quayside.llm.tables import read_table
 
 PACKED = "bucket int, keys binary, gaps binary, ids binary, starts binary"
 PLACES = "target int, ids binary, counts binary, places binary"
+#: A document is known by its doc_id and a hash of its text: a doc_id may stand on several texts.
+DOCUMENT = np.dtype([("doc_id", "<i8"), ("text_hash", "<i8")])
 
 
 def _squeeze(values: np.ndarray) -> bytes:
@@ -37,6 +39,13 @@ def _unsqueeze(data: bytes) -> np.ndarray:
     return np.frombuffer(pa.decompress(data[4:], 8 * n, "zstd", asbytes=True), "<i8")
 
 
+def _documents(batch: pa.RecordBatch) -> np.ndarray:
+    ids = np.empty(batch.num_rows, DOCUMENT)
+    for field in DOCUMENT.names:
+        ids[field] = batch.column(field).to_numpy()
+    return ids
+
+
 def _runs(sorted_values: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
     if not len(sorted_values):
@@ -80,20 +89,20 @@ def _answer(buckets: int, kind: str, judge: Callable[[np.ndarray, np.ndarray, np
 
     def answer(table: pa.Table) -> pa.Table:
         none = np.empty(0, np.int64)
-        asked, found = [(np.empty(0, kind), none, none, none)], []
+        asked, found = [(np.empty(0, kind), np.empty(0, DOCUMENT), none, none)], []
         for keys, gaps, ids, starts in zip(*(table.column(c).to_pylist() for c in ("keys", "gaps", "ids", "starts")), strict=True):
             gaps, starts = _unsqueeze(gaps), _unsqueeze(starts)
             word = np.cumsum(gaps >> 1)
             owner = np.searchsorted(starts, word, side="right") - 1
-            doc, place = np.frombuffer(ids, np.int64)[owner], word - starts[owner]
+            doc, place = np.frombuffer(ids, DOCUMENT)[owner], word - starts[owner]
             if keys is None:
                 found.append((doc, place))
             else:
                 asked.append((np.frombuffer(keys, kind), doc, place, gaps & 1))
         key, doc, place, flag = (np.concatenate(c) for c in zip(*asked, strict=True))
-        chosen = judge(key, doc, flag)
+        chosen = judge(key, doc["doc_id"], flag)
         doc, place = (np.concatenate(c) for c in zip((doc[chosen], place[chosen]), *found, strict=True))
-        return _by_document(doc, place, doc % buckets)
+        return _by_document(doc, place, doc["doc_id"] % buckets)
 
     return answer
 
@@ -101,7 +110,7 @@ def _answer(buckets: int, kind: str, judge: Callable[[np.ndarray, np.ndarray, np
 def _by_document(doc: np.ndarray, place: np.ndarray, target: np.ndarray) -> pa.Table:
     """One row for each target: its documents, their numbers of places, and
     all places."""
-    order = np.lexsort((doc, target))
+    order = np.lexsort((doc["text_hash"], doc["doc_id"], target))
     doc, place, target = doc[order], place[order].astype("<u4"), target[order]
     rows: dict[str, list] = {"target": [], "ids": [], "counts": [], "places": []}
     for a, b in pairwise([*_runs(target), len(doc)]):
@@ -118,17 +127,18 @@ def _unpack_documents(table: pa.Table) -> pa.Table:
     """One row for each document of a target, from all buckets' answers."""
     ids, counts, places = (
         np.concatenate([np.frombuffer(x, kind) for x in table.column(c).to_pylist()])
-        for c, kind in (("ids", np.int64), ("counts", "<u4"), ("places", "<u4"))
+        for c, kind in (("ids", DOCUMENT), ("counts", "<u4"), ("places", "<u4"))
     )
     doc = np.repeat(ids, counts)
-    order = np.argsort(doc, kind="stable")
+    order = np.lexsort((doc["text_hash"], doc["doc_id"]))
     doc, places = doc[order], places[order]
     start = _runs(doc)
     offsets = (np.append(start, len(doc)) * 4).astype(np.int64)
     packed = pa.Array.from_buffers(
         pa.large_binary(), len(start), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(places.tobytes())]
     )
-    return pa.table({"found_id": pa.array(doc[start], pa.int64()), "places": packed.cast(pa.binary())})
+    found = {f"found_{field}": pa.array(np.ascontiguousarray(doc[field][start])) for field in DOCUMENT.names}
+    return pa.table(found | {"places": packed.cast(pa.binary())})
 
 
 def _other_blocks(keys: np.ndarray, flag: np.ndarray) -> np.ndarray:
@@ -172,7 +182,7 @@ def _probe(length: int, buckets: int):
             blocks = np.flatnonzero(settled & (flag == 1))
             sent = ~settled
             sent[blocks[np.unique(value[blocks], return_index=True)[1]]] = True
-            out = _Slice(words.first, batch.column("doc_id").to_numpy(), buckets)
+            out = _Slice(words.first, _documents(batch), buckets)
             # Bucket and key together are 32 bits and the bucket's: enough to
             # find candidates, which the next step compares in full.
             out.add(_bucket_of(value, buckets)[sent], value.astype(np.uint32)[sent], at[sent], flag[sent])
@@ -209,9 +219,9 @@ def _extend(length: int, buckets: int):
                 near = _covered(np.maximum(hit - (length - length // 2), words.first[text]), hit + 1, len(words.hashes))
                 value, at = words.windows(length)
                 value, at = value[near[at]], at[near[at]]
-                ids = batch.column("doc_id").to_numpy()
+                ids = _documents(batch)
                 text = np.searchsorted(words.first, at, side="right") - 1
-                settled = _not_first(value, ids[text])
+                settled = _not_first(value, ids["doc_id"][text])
                 out = _Slice(words.first, ids, buckets)
                 flag = np.zeros(len(at), np.int64)
                 out.add(_bucket_of(value, buckets)[~settled], value[~settled], at[~settled], flag[~settled])
@@ -241,7 +251,7 @@ def _remove(length: int):
                     at = np.append(begin, len(data))[edges].tolist()
                     texts[i] = b"".join(data[x:y] for x, y in zip(at[::2], at[1::2], strict=True)).decode("utf-8")
                 texts = pa.array(texts, pa.string())
-            own = {c: batch.column(c) for c in batch.schema.names if c != "places"}
+            own = {c: batch.column(c) for c in ("doc_id", "text", "rest")}
             yield pa.RecordBatch.from_pydict(
                 own | {"text": texts, "n_words": pa.array(words.counts), "n_removed": pa.array(removed)}
             )
@@ -255,23 +265,24 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     Returns one row per input row: doc_id, text (untouched where nothing was
     removed), `rest` (a struct of all other input columns), n_words and
-    n_removed. All passages are judged on the input. Rows that repeat a doc_id
-    are the same document, so none is earlier; a null text stays null; rows
-    without a doc_id are passed through.
+    n_removed. All passages are judged on the input. Of rows that share a doc_id
+    none is earlier, whether their texts are equal or not; a null text stays
+    null; rows without a doc_id are passed through.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
         (F.struct(*others) if others else F.lit(0)).alias("rest"),
-    )
+    ).withColumn("text_hash", F.xxhash64("text"))
 
     def with_places(found: DataFrame) -> DataFrame:
         # Both joins read the same shuffled documents.
-        own = found.groupBy("target").applyInArrow(_unpack_documents, "found_id long, places binary")
-        return rows.join(own, rows.doc_id == own.found_id, "left").drop("found_id")
+        own = found.groupBy("target").applyInArrow(_unpack_documents, "found_doc_id long, found_text_hash long, places binary")
+        same = (rows.doc_id == own.found_doc_id) & (rows.text_hash == own.found_text_hash)
+        return rows.join(own, same, "left").drop("found_doc_id", "found_text_hash")
 
-    hits = id_and_text(docs).where("doc_id IS NOT NULL").mapInArrow(_probe(length, buckets), PACKED).groupBy("bucket").applyInArrow(
+    hits = rows.drop("rest").where("doc_id IS NOT NULL").mapInArrow(_probe(length, buckets), PACKED).groupBy("bucket").applyInArrow(
         _answer(buckets, "<u4", lambda keys, doc, flag: _other_blocks(keys, flag)), PLACES
     )
     repeats = with_places(hits).mapInArrow(_extend(length, buckets), PACKED).groupBy("bucket").applyInArrow(
@@ -279,7 +290,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     )
     found = with_places(repeats)
     schema = StructType([
-        *(f for f in found.schema.fields if f.name != "places"), StructField("n_words", LongType()), StructField("n_removed", LongType()),
+        *(found.schema[c] for c in ("doc_id", "text", "rest")), StructField("n_words", LongType()), StructField("n_removed", LongType()),
     ])
     return found.mapInArrow(_remove(length), schema)
 

@@ -50,3 +50,10 @@ def test_classes_and_links_equal_all_pairs(spark, monkeypatch):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_copies.near_copies(docs).count() == 0
+
+
+def test_texts_under_one_id_are_judged_apart(spark):
+    words = [f"w{i}" for i in range(120)]
+    rows = [(1, " ".join(words[:60])), (5, " ".join(words[:59])), (5, " ".join(words[60:])), (6, " ".join(words[61:])), (7, "alone here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, near_copies.drop_near_copies(docs).collect())) == sorted([rows[0], rows[2], rows[4]])

@@ -70,3 +70,10 @@ def test_empty_table_and_rows_without_id(spark):
     assert repeats.remove_repeats(docs).count() == 0
     rows = spark.createDataFrame([(None, "a " * 60), (None, "a " * 60), (1, "a " * 60)], "doc_id long, text string")
     assert [r.n_removed for r in repeats.remove_repeats(rows).collect()] == [0, 0, 0]
+
+
+def test_texts_under_one_id_lose_their_own_repeats(spark):
+    shared, other = " ".join(f"s{i}" for i in range(60)), " ".join(f"o{i}" for i in range(70))
+    rows = [(1, shared), (2, f"a b {shared}"), (2, f"{other} c"), (3, f"d {other}"), (3, f"{shared} e"), (3, "short")]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.doc_id, r.text.strip()) for r in got) == sorted([(1, shared), (2, "a b"), (2, f"{other} c"), (3, "d"), (3, "e"), (3, "short")])

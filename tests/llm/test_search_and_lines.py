@@ -76,3 +76,10 @@ def test_lines_of_most_texts_go_with_their_surroundings(spark):
 def test_blank_and_repeated_lines_hide_no_shared_line():
     assert line_dedup._aligned([None, 5], [5, None]) == [0]
     assert line_dedup.patience([1, 7, 2, 7, 3], [4, 7, 5, 7, 6]) == [1, 3]
+
+
+def test_texts_under_one_id_lose_their_own_lines(spark):
+    rows = [(i, f"own {i}") for i in range(10, 20)]
+    rows += [(1, "a\nb\nc"), (2, "x\na\nb\nc"), (2, "p\nq"), (3, "p\nq\nr"), (3, "y\nz\na\nb")]
+    got = line_dedup.remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in got if r.doc_id < 10) == [(1, "a\nb\nc"), (2, "p\nq"), (2, "x"), (3, "r"), (3, "y\nz")]
