@@ -31,6 +31,12 @@ def rstrip_blanks(c: Column | str) -> Column:
     return F.rtrim(_col(c))
 
 
+def compared_by(c: Column | str, collation: str | None) -> Column:
+    """The text as a Spark collation compares it, such as ``UTF8_LCASE_RTRIM``,
+    for which case and trailing blanks don't count. None compares bytes."""
+    return _col(c) if collation is None else F.collate(_col(c), collation)
+
+
 def nullify_tokens(c: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     """Map the exact missing-value tokens to NULL; other text is kept as is."""
     c = _col(c)

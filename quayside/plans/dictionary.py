@@ -14,6 +14,7 @@ table; all row data stays distributed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -32,6 +33,18 @@ NAME_HEADER = "column"
 TYPE_HEADER = "data type"
 HEADER_ROW = 2
 
+# A pattern for a translated type, and the Spark type that it stands for; $1 is
+# the text of the pattern's first group.
+TypeRules = Sequence[tuple[str, str]]
+SPARK_TYPES: TypeRules = (
+    (r"numeric\(([0-9]+),([0-9]+)\)", "decimal($1,$2)"),
+    (r"int", "int"),
+    (r"number\(([0-9]+)\)", "decimal($1,0)"),
+    (r"number", "decimal(38,10)"),
+    (r"datetime", "timestamp_ntz"),
+    (r"n?(?:var)?char\(\s*[0-9]+\s*\)", "string"),
+)
+
 CATALOG_COLUMNS = ["TABLE_NAME", "ORDINAL", "COLUMN_NAME", "DECLARED_TYPE", "SQL_TYPE", "SPARK_TYPE", "WIDTH"]
 
 
@@ -53,19 +66,11 @@ def sql_type(declared: Column) -> Column:
     )
 
 
-def spark_type(sql: Column) -> Column:
-    """Spark type name of a translated type, or NULL when no rule maps it."""
-    p_s = r"^numeric\(([0-9]+),([0-9]+)\)$"
-    p_n = r"^number\(([0-9]+)\)$"
-    return (
-        F.when(sql.rlike(p_s), F.concat(F.lit("decimal("), F.regexp_extract(sql, p_s, 1), F.lit(","),
-                                         F.regexp_extract(sql, p_s, 2), F.lit(")")))
-        .when(sql == "int", F.lit("int"))
-        .when(sql.rlike(p_n), F.concat(F.lit("decimal("), F.regexp_extract(sql, p_n, 1), F.lit(",0)")))
-        .when(sql == "number", F.lit("decimal(38,10)"))
-        .when(sql == "datetime", F.lit("timestamp_ntz"))
-        .when(sql.rlike(r"^n?(var)?char\(\s*[0-9]+\s*\)$"), F.lit("string"))
-    )
+def spark_type(sql: Column, rules: TypeRules = SPARK_TYPES) -> Column:
+    """Spark type name of a translated type by the first rule that fits it
+    whole, or NULL when none does."""
+    whole = [(f"^(?:{pattern})$", name) for pattern, name in rules]
+    return F.coalesce(*[F.when(sql.rlike(pattern), F.regexp_replace(sql, pattern, name)) for pattern, name in whole])
 
 
 def text_width(sql: Column) -> Column:
@@ -73,10 +78,11 @@ def text_width(sql: Column) -> Column:
     return F.when(sql.rlike(pattern), F.regexp_extract(sql, pattern, 2).cast("int"))
 
 
-def catalog(dictionary: DataFrame) -> DataFrame:
+def catalog(dictionary: DataFrame, types: TypeRules = SPARK_TYPES) -> DataFrame:
     """One row per declared column: TABLE_NAME (sheet), ORDINAL (kept rows
     numbered by sheet row), COLUMN_NAME (spaces as underscores),
-    DECLARED_TYPE, SQL_TYPE, SPARK_TYPE and WIDTH."""
+    DECLARED_TYPE, SQL_TYPE, SPARK_TYPE and WIDTH. Rules of the caller's own go
+    into ``types``, before or after :data:`SPARK_TYPES`."""
     header = dictionary.filter(F.col("ROW_NO") == HEADER_ROW)
     lowered = F.lower(F.col("CELL_TEXT"))
     columns = header.groupBy("SHEET_NAME").agg(
@@ -97,7 +103,7 @@ def catalog(dictionary: DataFrame) -> DataFrame:
         underscored("_name").alias("COLUMN_NAME"),
         "DECLARED_TYPE",
         sql.alias("SQL_TYPE"),
-        spark_type(sql).alias("SPARK_TYPE"),
+        spark_type(sql, types).alias("SPARK_TYPE"),
         text_width(sql).alias("WIDTH"),
     )
 

@@ -6,11 +6,12 @@ that lack a time, and the variant that resolves one stack per event."""
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.text import strip_ws
+from quayside.functions.text import compared_by, strip_ws
 from quayside.functions.time import elapsed_seconds
 from quayside.operators.asof import next_after
 from quayside.operators.skew import salted_join
@@ -26,6 +27,7 @@ class EventCodes:
     truck: str = "T"    # arrived by truck
     closed: str = "Y"   # closed visit record
     full: str = "F"     # full container
+    collation: str | None = None  # how codes are compared; None tells case apart
 
 
 # Cargo-class lists and the class code each contributes; 'G' (general) is
@@ -37,13 +39,10 @@ EVENT_COLUMNS = ["ITEM_KEY", "ITEM_NO", "LENGTH", "AREA", "STACK", "R_D", "DURAT
 
 
 def followed_items(item: DataFrame, codes: EventCodes = EventCodes()) -> DataFrame:
-    """Item rows the job follows; comparisons strip white space, case kept."""
-    return item.filter(
-        (strip_ws("SITE_ID") == codes.site)
-        & (strip_ws("ARR_BY") == codes.truck)
-        & (strip_ws("HIST_FLG") == codes.closed)
-        & (strip_ws("FEL") == codes.full)
-    )
+    """Item rows the job follows; comparisons strip white space and tell case
+    apart unless the codes name a collation."""
+    wanted = {"SITE_ID": codes.site, "ARR_BY": codes.truck, "HIST_FLG": codes.closed, "FEL": codes.full}
+    return item.filter(reduce(Column.__and__, [compared_by(strip_ws(c), codes.collation) == code for c, code in wanted.items()]))
 
 
 def rejected_items(item: DataFrame, codes: EventCodes = EventCodes()) -> DataFrame:

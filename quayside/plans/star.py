@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.text import strip_ws
+from quayside.functions.text import compared_by, strip_ws
 from quayside.functions.time import month_id
 from quayside.operators.audits import duplicate_keys, missing_parents
 from quayside.operators.dimensions import merge_numbered, number_rows, twelve_months
@@ -88,12 +88,14 @@ def event_totals(shares: DataFrame, grain: str = "month") -> DataFrame:
     return shares.groupBy(*total_columns(grain)).agg(F.sum("QUANTITY").alias("QUANTITY"), F.sum("SUM_DURATION").alias("SUM_DURATION"))
 
 
-def with_location_ids(rows: DataFrame, d_location: DataFrame) -> DataFrame:
+def with_location_ids(rows: DataFrame, d_location: DataFrame, collation: str | None = None) -> DataFrame:
     """``rows`` (stripped AREA and STACK) with the LOC_ID of every stack record
-    whose stripped AREA and STACK equal theirs; unmatched rows drop out and
-    NULL never matches. d_location is the yard layout, so it is broadcast."""
-    ids = d_location.select("LOC_ID", strip_ws("AREA").alias("AREA"), strip_ws("STACK").alias("STACK"))
-    return rows.join(F.broadcast(ids), ["AREA", "STACK"])
+    whose stripped AREA and STACK equal theirs, by ``collation`` if one is named;
+    unmatched rows drop out and NULL never matches. d_location is the yard
+    layout, so it is broadcast."""
+    ids = d_location.select("LOC_ID", strip_ws("AREA").alias("_area"), strip_ws("STACK").alias("_stack"))
+    same = [compared_by(rows[c], collation) == compared_by(ids[own], collation) for c, own in (("AREA", "_area"), ("STACK", "_stack"))]
+    return rows.join(F.broadcast(ids), same).drop("_area", "_stack")
 
 
 def event_fact_rows(totals: DataFrame, d_location: DataFrame) -> DataFrame:

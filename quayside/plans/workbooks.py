@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.plans.common import open_run, side_by_side
-from quayside.plans.dictionary import Conformed, KeptColumn, catalog, empty_table, publish_conformed, typed_rows
+from quayside.plans.dictionary import SPARK_TYPES, Conformed, KeptColumn, TypeRules, catalog, empty_table, publish_conformed, typed_rows
 from quayside.sources.warehouse import Warehouse
 from quayside.sources.workbook import workbook_file_cells, workbook_file_rows
 
@@ -24,12 +24,12 @@ LISTED_COLUMNS = [
 ]
 
 
-def declared_tables(files: DataFrame, dictionary: str) -> dict[str, list]:
+def declared_tables(files: DataFrame, dictionary: str, types: TypeRules = SPARK_TYPES) -> dict[str, list]:
     """Catalog rows per table that the workbook ``dictionary`` declares, in
     order. Collected to the Spark driver: one row per declared column."""
     tables: dict[str, list] = {}
     cells = workbook_file_cells(files.filter(F.col("FILE_NAME") == dictionary), all_sheets=True)
-    for row in catalog(cells).orderBy("TABLE_NAME", "ORDINAL").collect():
+    for row in catalog(cells, types).orderBy("TABLE_NAME", "ORDINAL").collect():
         tables.setdefault(row.TABLE_NAME, []).append(row)
     return tables
 
@@ -45,13 +45,13 @@ def delivered_rows(files: DataFrame, tables: list[str]) -> DataFrame:
     return workbook_file_rows(ours).withColumn("TABLE_NAME", table)
 
 
-def ingest_workbook_files(warehouse: Warehouse, files: DataFrame) -> list[str]:
+def ingest_workbook_files(warehouse: Warehouse, files: DataFrame, types: TypeRules = SPARK_TYPES) -> list[str]:
     """Load workbooks given as (FILE_NAME, CONTENT) into one staging table per
     declared table, with the rejected rows and their reason beside it; a table
     without files is created empty, as are those of the warehouse dictionary.
-    Staging tables hold FILE_NAME, ROW_NO and all declared columns. Returns the
-    names of the staging tables."""
-    declared = declared_tables(files, STAGING_DICTIONARY)
+    Staging tables hold FILE_NAME, ROW_NO and all declared columns, in the Spark
+    types that the rules ``types`` give. Returns the names of the staging tables."""
+    declared = declared_tables(files, STAGING_DICTIONARY, types)
     # Each file is decoded once; every table then reads its own partition.
     rows = warehouse.read_version(
         warehouse.write_version("workbook_rows", delivered_rows(files, list(declared)), ("TABLE_NAME",))
@@ -66,7 +66,7 @@ def ingest_workbook_files(warehouse: Warehouse, files: DataFrame) -> list[str]:
         publish_conformed(warehouse, table, conformed.written(warehouse, table))
 
     side_by_side(load, declared)
-    for table, declared_columns in declared_tables(files, WAREHOUSE_DICTIONARY).items():
+    for table, declared_columns in declared_tables(files, WAREHOUSE_DICTIONARY, types).items():
         warehouse.publish(table, empty_table(warehouse.spark, declared_columns))
     return list(declared)
 

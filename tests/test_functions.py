@@ -13,7 +13,7 @@ from quayside.functions.time import (
     parse_timestamp,
     repair_out_of_range,
 )
-from quayside.plans.dictionary import spark_type, sql_type, text_width
+from quayside.plans.dictionary import SPARK_TYPES, spark_type, sql_type, text_width
 
 
 def one(spark, expr, value, schema="v string"):
@@ -83,3 +83,9 @@ def test_declared_type_translation(spark):
         "v", "s", spark_type(F.col("s")).alias("t"), text_width(F.col("s")).alias("w")
     ).collect()
     assert {r.v: (r.s, r.t, r.w) for r in rows} == cases
+
+
+def test_callers_add_type_rules(spark):
+    df = spark.createDataFrame([("clob",), ("raw(16)",), ("number(5)",), ("blob",)], "v string")
+    rules = [*SPARK_TYPES, ("clob", "string"), (r"raw\([0-9]+\)", "binary")]
+    assert [r[0] for r in df.select(spark_type(F.col("v"), rules)).collect()] == ["string", "binary", "decimal(5,0)", None]

@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators.audits import duplicate_keys
-from quayside.plans.events import gate_event_base, gate_event_rows, gate_event_rows_asof
+from quayside.plans.events import EventCodes, followed_items, gate_event_base, gate_event_rows, gate_event_rows_asof
 from quayside.plans.reports import subtotals
 from quayside.plans.staging import cleaned
-from quayside.plans.star import F_TRANSACT_COLUMNS, calendar_rows, event_fact_rows, event_shares, event_totals, stack_dimension_rows
+from quayside.plans.star import F_TRANSACT_COLUMNS, calendar_rows, event_fact_rows, event_shares, event_totals, stack_dimension_rows, with_location_ids
 from quayside.plans.transact import dim_location_rows, fact_transact_rows, stg_transact_rows
 from quayside.schemas import ITEM, ITEM_LOCATION, KEY_LIST, PREGATE_TRANSACT, YARD_AREA
 from quayside.sources.terminal import Terminal
@@ -142,3 +142,14 @@ def test_asof_stack(terminal):
     assert got[(10000002, "R")] == "S1" and got[(10000002, "D")] == "S1"
     assert got[(9999999, "G")] is None
     assert got[(10000004, "O")] is None
+
+
+def test_codes_compared_by_a_collation(terminal):
+    lower = terminal.item.withColumns({"SITE_ID": F.lower("SITE_ID"), "FEL": F.concat(F.lower("FEL"), F.lit("  "))})
+    assert followed_items(lower).isEmpty()
+    loose = EventCodes(collation="UTF8_LCASE_RTRIM")
+    assert followed_items(lower, loose).count() == followed_items(terminal.item).count() > 0
+    d_location = stack_dimension_rows(terminal.yard_area)
+    places = terminal.yard_area.select(F.lower("AREA").alias("AREA"), F.lower("STACK").alias("STACK"))
+    assert with_location_ids(places, d_location).isEmpty()
+    assert with_location_ids(places, d_location, "UTF8_LCASE_RTRIM").count() == 5
