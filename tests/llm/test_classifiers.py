@@ -71,7 +71,13 @@ def test_licences(spark):
     assert licenses.find_licenses(empty, *licenses.train(empty)).count() == 0
 
 
-def test_licences_in_wrapped_and_short_forms(spark):
+@pytest.fixture(scope="module")
+def license_model(spark):
+    rng = random.Random(1)
+    return licenses.train(spark.createDataFrame([(i, " ".join(rng.choices(PLAIN, k=12))) for i in range(400)], "doc_id long, text string"))
+
+
+def test_licences_in_wrapped_and_short_forms(spark, license_model):
     header = """
  * This program is free software: you can redistribute it and/or modify
  * it under the terms of the GNU General Public License as published by
@@ -80,7 +86,7 @@ def test_licences_in_wrapped_and_short_forms(spark):
     forms = [
         (header, "GPL"), ("Licensed under CC BY 4.0.", "Creative Commons"), ("SPDX-License-Identifier: GPL-2.0-only", "GPL"),
         ("SPDX-License-Identifier: BSD-2-Clause", "BSD"), ("MIT License", "MIT"), ("Released under\nthe MIT\nLicence", "MIT"), ("SPDX-License-Identifier: MIT", "MIT"),
-        ("available under the GPLv3", "GPL"), ("Copyright 2020 Somebody. All rights\nreserved.", "All rights reserved"),
+        ("available under the GPLv3", "GPL"), ("Released under MIT.", "MIT"), ("Copyright 2020 Somebody. All rights\nreserved.", "All rights reserved"),
         ("Redistribution and use in source and binary forms, with or\nwithout modification, are permitted provided that", "BSD"),
         ("Licensed under the Apache License, Version 2.0 (the\n\"License\"); you may not use", "Apache"), ("Apache License\nVersion 2.0, January 2004", "Apache"),
         ("the driver needs a license for this program", None), ("der Zug fährt mit der Bahn, license", None), ("this program is free of charge, permission granted", None),
@@ -89,6 +95,41 @@ def test_licences_in_wrapped_and_short_forms(spark):
     plain = [" ".join(rng.choices(PLAIN, k=12)) for _ in range(400)]
     rows = [(i, f"{plain[i]}\n{form}\n{plain[-i - 1]}") for i, (form, _) in enumerate(forms)] + [(100 + i, text) for i, text in enumerate(plain)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    got = {r.doc_id: (r.families, r.n_notices) for r in licenses.find_licenses(docs, *licenses.train(docs)).collect()}
+    got = {r.doc_id: (r.families, r.n_notices) for r in licenses.find_licenses(docs, *license_model).collect()}
     assert {forms[i][0]: got[i] for i in range(len(forms))} == {form: ([family], 1) if family else ([], 0) for form, family in forms}
     assert not any(got[100 + i][1] for i in range(400))
+
+
+def test_mentions_grant_nothing(spark, license_model):
+    """Precision and recall on made-up sentences that the model was not trained on."""
+    names = {
+        "MIT": "MIT License", "Apache": "Apache License 2.0", "GPL": "GNU General Public License, version 2", "BSD": "BSD 3-Clause License",
+        "Mozilla": "Mozilla Public License 2.0", "Creative Commons": "CC BY-SA 4.0",
+    }
+    grants = ["All our code is licensed under the {}.", "Feel free to copy: this font is released under the {}.", "The data set was published under the {} in spring."]
+    mentions = [
+        "We do not use the {} here.", "My brother hates the {}.", "The old {} debate bored everyone.", "This tool is not licensed under the {}.",
+        "Nobody in our office has read the {} to its end.",
+    ]
+    rows = [(family, text.format(name)) for family, name in names.items() for text in grants]
+    rows += [(None, text.format(name)) for name in names.values() for text in mentions]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = {r.doc_id: r.families for r in licenses.find_licenses(docs, *license_model).collect()}
+    right = sum(got[i] == [family] for i, (family, _) in enumerate(rows) if family)
+    found = sum(len(families) for families in got.values())
+    wrong = [(text, got[i]) for i, (family, text) in enumerate(rows) if got[i] != ([family] if family else [])]
+    assert right / found >= 0.9 and right / (len(names) * len(grants)) >= 0.9, wrong
+
+
+def test_each_text_has_its_own_licences(spark, license_model):
+    rows = [(1, "Released under the MIT License."), (1, "GNU GPL"), (None, "SPDX-License-Identifier: Apache-2.0"), (None, "a train"), (2, "MIT License"), (2, "MIT License")]
+    got = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), *license_model).collect()
+    assert sorted((r.doc_id or 0, r.families, r.n_notices) for r in got) == [
+        (0, [], 0), (0, ["Apache"], 1), (1, ["GPL"], 1), (1, ["MIT"], 1), (2, ["MIT"], 1), (2, ["MIT"], 1)
+    ]
+
+
+def test_every_sign_passes_the_first_screen(spark):
+    tokens = licenses.notices(spark).select(licenses.F.array_join("tokens", " ").alias("text"))
+    signed = tokens.where(licenses.F.col("text").rlike("|".join(licenses.SIGNS.values())))
+    assert signed.count() > 1000 and signed.where(~licenses.F.col("text").rlike(licenses.SIGN_WORDS)).count() == 0
