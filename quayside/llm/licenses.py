@@ -114,8 +114,8 @@ SIGNS = {
 }
 #: Text without any of these holds no sign, so its words need not be read.
 SIGN_WORDS = (
-    r"(?i)apache|licen[sc]e|permission|gpl|bsd|redistribution|mpl|epl|bsl|creative|cc0|cc[^\p{L}\p{N}]+by|reserved"
-    r"|\b(identifier|under|the)[^\p{L}\p{N}]+mit\b"
+    r"(?i)(?<![a-z0-9])(?:licen[sc]e|apache|permission|[al]?gpl|0?bsd|redistribution|mpl(?![a-z0-9])|epl(?![a-z0-9])|bsl-|creative|cc0"
+    r"|cc[^\p{L}\p{N}]+by|reserved|(?:identifier|under|the)[^\p{L}\p{N}]+mit(?![a-z0-9]))"
 )
 FAMILIES = [UNKNOWN, *NOTICES]
 #: Words and word pairs that the model knows, at most, and in how many examples each must stand.
@@ -157,12 +157,13 @@ def plain(text: Column) -> Column:
     return F.replace(text, F.lit(LINE), F.lit(""))
 
 
-def wording(tokens: Column, known: Column) -> Column:
+def wording(tokens: Column, known: list[str]) -> Column:
     """The runs of words whose pairs are all `known`, each as one string.
-    Every other word is a run of its own."""
+    Every other word is a run of its own. Spark looks a pair up in a hash set
+    of the listed ones, so that their number doesn't matter."""
     return F.split(F.array_join(F.zip_with(
         tokens, F.slice(tokens, 2, F.greatest(F.size(tokens), F.lit(1))),
-        lambda a, b: F.concat(a, F.when(F.array_contains(known, plain(F.concat(a, F.lit(" "), b))), " ").otherwise("\n")),
+        lambda a, b: F.concat(a, F.when(plain(F.concat(a, F.lit(" "), b)).isin(known), " ").otherwise("\n")),
     ), ""), "\n")
 
 
@@ -285,9 +286,10 @@ def find_licenses(docs: DataFrame, model: PipelineModel, least: float) -> DataFr
     or stands on other texts too."""
     docs = id_and_text(docs).withColumn("key", F.xxhash64("text"))
     known = known_pairs(notices(docs.sparkSession))
+    listed = known.first().known  # of the notices in this module alone
     read = docs.where(F.col("text").rlike(SIGN_WORDS)).select("doc_id", "key", F.posexplode(paragraphs(F.col("text"))).alias("paragraph", "body"))
     read = read.where(F.col("body").rlike(SIGN_WORDS)).join(known).select(
-        "doc_id", "key", "paragraph", "own", wording(marked_words(F.col("body")), F.col("known")).alias("runs")
+        "doc_id", "key", "paragraph", "own", wording(marked_words(F.col("body")), listed).alias("runs")
     )
     signed = F.filter(F.sequence(F.lit(0), F.size("runs") - 1), lambda i: plain(F.get("runs", i)).rlike("|".join(SIGNS.values())))
     runs = read.select("doc_id", "key", "paragraph", "own", "runs", F.explode(signed).alias("i")).select(
