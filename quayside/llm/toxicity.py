@@ -10,6 +10,7 @@ and by its context: words near it tell quotation from direct abuse.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.hashing import hash_spans, slices
+from quayside.llm.hashing import Words, hash_spans, slices
 from quayside.llm.tables import id_and_text, read_table, saved
 from quayside.llm.tokens import HashIndex
 
@@ -36,6 +37,11 @@ REPORTING = frozenset(
 )
 ADDRESS = frozenset("you your you're u du dich dein ihr tu te toi ton vous eres tú usted".split())
 QUOTES = frozenset("\"“”„«»‘’")
+#: Signs at the edges of words.
+SIGNS = ".,;:!?#$%&*\"'()[]“”„«»‘’–—…¿¡"
+#: Signs that join words, and so seldom stand for a letter.
+JOINERS = frozenset("-/.,:'’&_–—")
+PARTS = re.compile(r"[^\W_]+")
 OTHER = ""
 
 
@@ -52,7 +58,8 @@ class Lexicon:
 
 class Matcher:
     """Finds the lexicon term that a word is, or is one error away from.
-    Word beginnings and terms under five letters are matched without errors."""
+    In word beginnings and terms under five letters, only a sign within the
+    word counts as an error: another letter mostly makes another word."""
 
     def __init__(self, lexicon: Lexicon):
         self.lexicon = lexicon
@@ -71,24 +78,24 @@ class Matcher:
         self._letters = {letter for node in self._next for letter in node}
         start = self._closed({(0, 0)})
         self._states, self._moves, self._found = {start: 0}, [{}], [self._accepted(start)]
-        self._sets = [start]
+        self._sets, self._hidden = [start], [self._accepted(start, signs=True)]
 
     def _closed(self, states: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
         """Add what is reached by letters that the word leaves out."""
         return frozenset(states | {(child, 1) for node, errors in states if not errors for child in self._next[node].values()})
 
-    def _accepted(self, states: frozenset[tuple[int, int]]) -> tuple[str, int] | None:
+    def _accepted(self, states: frozenset[tuple[int, int]], signs: bool = False) -> tuple[str, int] | None:
         ends = [
             (errors, term) for node, errors in states
-            if (term := self._term[node]) and (not errors or len(term) >= 5 and not term.endswith("*"))
+            if (term := self._term[node]) and (not errors or len(term) >= (4 if signs else 5) and (signs or not term.endswith("*")))
         ]
         return (min(ends)[1], min(ends)[0]) if ends else None
 
     def _step(self, state: int, letter: str) -> int:
         reached: set[tuple[int, int]] = set()
         for node, errors in self._sets[state]:
-            if not errors and (self._term[node] or "").endswith("*"):
-                reached.add((node, 0))
+            if (self._term[node] or "").endswith("*"):
+                reached.add((node, errors))
             if letter in self._next[node]:
                 reached.add((self._next[node][letter], errors))
             if not errors:
@@ -100,21 +107,58 @@ class Matcher:
             self._sets.append(closed)
             self._moves.append({})
             self._found.append(self._accepted(closed))
+            self._hidden.append(self._accepted(closed, signs=True))
         self._moves[state][letter] = self._states[closed]
         return self._states[closed]
 
-    def match(self, word: str) -> tuple[str, int] | None:
-        """The term and its number of errors (0 or 1), or None."""
+    def _read(self, word: str) -> int:
+        """The state after `word`, or after the letter that rules out all terms."""
         state = 0
         for letter in word:
             letter = letter if letter in self._letters else OTHER
             following = self._moves[state].get(letter)
             state = self._step(state, letter) if following is None else following
             if not self._sets[state]:
-                return None
-        found = self._found[state]
+                break
+        return state
+
+    def match(self, word: str) -> tuple[str, int] | None:
+        """The term and its number of errors (0 or 1), or None."""
+        found = self._found[self._read(word)]
         return None if found is None or found[1] and word in self.lexicon.known else found
 
+    def match_signed(self, text: str) -> tuple[str, str, int] | None:
+        """The first term in a stretch without white space that holds signs:
+        the word, its term and the number of errors. A sign in place of a
+        letter, or between two, hides a term on purpose and is no error."""
+        parts = list(PARTS.finditer(text))
+        for part in parts:
+            if found := self.match(part[0]):
+                return part[0], *found
+        if len(parts) < 2:
+            return None
+        whole = text[parts[0].start() : parts[-1].end()]
+        found = self._hidden[self._read(whole)]
+        if found is None or JOINERS.intersection(whole) and (len(found[0]) < 5 or found[0].endswith("*")):
+            return None
+        return whole, found[0], 0
+
+
+def signed_stretches(spans: Words, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last span of each stretch without white space that may hold
+    signs around or inside a word."""
+    apart = np.ones(len(spans.begin), bool)
+    apart[1:] = spans.begin[1:] != spans.end[:-1]
+    apart[spans.first[:-1][spans.first[:-1] < len(apart)]] = True
+    first = np.flatnonzero(apart)
+    last = np.append(first[1:], len(apart))[: len(first)] - 1
+    signed = last - first >= 2
+    # The first bytes of Latin-1, typographic, CJK and full-width signs.
+    lead = (data == 0xC2) | (data == 0xE2)
+    lead[:-1] |= ((data[:-1] == 0xE3) & (data[1:] == 0x80)) | ((data[:-1] == 0xEF) & (data[1:] == 0xBC))
+    signed[np.searchsorted(spans.begin[first], np.flatnonzero(lead), side="right") - 1] = True
+    return first[signed], last[signed]
+
 
 class Scorer:
     """Scores texts by a lexicon, matching each distinct word once."""
@@ -142,14 +186,23 @@ class Scorer:
                 new, at = new[new_only], at[new_only]
             first = self._index.size
             self._index.add(new)
-            self._hit[first : first + len(new)] = [self._matcher.match(word(i)) is not None for i in at.tolist()]
+            self._hit[first : first + len(new)] = [self._matcher.match(word(i).strip(SIGNS)) is not None for i in at.tolist()]
             code = self._index.find(spans.hashes)
         found = np.flatnonzero(self._hit[code])
         owner = np.searchsorted(spans.first, found, side="right") - 1
         for i, text in zip(found.tolist(), owner.tolist(), strict=True):
             low, high = max(i - WINDOW, int(spans.first[text])), min(i + WINDOW + 1, int(spans.first[text + 1]))
-            own = word(i)
+            own = word(i).strip(SIGNS)
             yield text, own, *self._matcher.match(own), [word(k) for k in range(low, high)]
+        first, last = signed_stretches(spans, data)
+        unseen = np.searchsorted(found, first) == np.searchsorted(found, last, side="right")
+        first, last = first[unseen], last[unseen]
+        owner = np.searchsorted(spans.first, first, side="right") - 1
+        for i, j, text in zip(first.tolist(), last.tolist(), owner.tolist(), strict=True):
+            hidden = self._matcher.match_signed(raw[spans.begin[i] : spans.end[j]].decode("utf-8", "replace").lower())
+            if hidden:
+                low, high = max(i - WINDOW, int(spans.first[text])), min(j + WINDOW + 1, int(spans.first[text + 1]))
+                yield text, *hidden, [word(k) for k in range(low, high)]
 
     def scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's score from 0 to 1, and its number of matches."""
@@ -190,7 +243,7 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     counts: tuple[Counter, Counter] = (Counter(), Counter())
     for batch in batches:
         for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-            words = {w.strip(".,;:!?#$%&*\"'()") for w in (text or "").lower().split()}
+            words = {w.strip(SIGNS) for w in (text or "").lower().split()}
             counts[toxic].update({entry for w in words if len(w) > 2 for entry in _entries(w)})
     entries = [e for e, n in counts[1].items()]
     for i in range(0, len(entries), 10_000):
@@ -236,7 +289,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> L
         for batch in batches:
             found = set()
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-                words = ["", *(w.strip(".,;:!?#$%&*\"'()") for w in (text or "").lower().split()), ""]
+                words = ["", *(w.strip(SIGNS) for w in (text or "").lower().split()), ""]
                 for i in range(1, len(words) - 1):
                     for entry in _entries(words[i]):
                         if entry in candidates:

@@ -53,6 +53,37 @@ def test_misspellings_and_quotation():
     assert scores[0] == scores[1] > scores[3] > 0.7 > scores[2] > scores[4] == scores[5]
 
 
+def test_signs_hide_no_term():
+    import pyarrow as pa
+
+    lexicon = toxicity.Lexicon({"grumblor": 0.99, "zark*": 0.99, "fopp": 0.99})
+    found = ["gru*blor", "“grumblor”", "«grumblor»", "grumblor—now", "then—grumblor", "¡grumblor!", "z@rkelin", "f#pp", "(gru.blor)", "「grumblor」", "grum*blor,"]
+    clean = ["gru**lor", "well-known", "“train”", "f-pp", "za-rotten", "a—b", "«»", "—", "i.e.", "x*"]
+    scores, matches = toxicity.Scorer(lexicon).scores(pa.array([*(f"a {w} b" for w in found), *found, *clean, None, ""]))
+    assert matches.tolist() == [1] * 2 * len(found) + [0] * (len(clean) + 2)
+    assert all(score > 0.9 for score in scores[: 2 * len(found)])
+
+
+def test_automaton_equals_edit_distance():
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            before, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+        return row[-1]
+
+    rng = random.Random(7)
+    terms = {"".join(rng.choices("abc", k=rng.randint(5, 7))) for _ in range(12)}
+    matcher = toxicity.Matcher(toxicity.Lexicon(dict.fromkeys(terms, 0.9)))
+    for _ in range(5000):
+        word = "".join(rng.choices("abcd", k=rng.randint(0, 9)))
+        least = min(distance(word, term) for term in terms)
+        found = matcher.match(word)
+        assert (found is None) == (least > 1), word
+        assert found is None or found[1] == least == distance(word, found[0])
+
+
 def test_licences(spark):
     rng = random.Random(1)
     rows = [(i, "\n".join(" ".join(rng.choices(PLAIN, k=12)) for _ in range(4))) for i in range(200)]
