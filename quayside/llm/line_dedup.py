@@ -1,10 +1,9 @@
 """Removal of lines that a document shares with an earlier one.
 
-Documents overlap where they share a line, or two lines in a row if most texts
-hold the line. Each shared line and each shared two in a row link a document
-with the first one that holds them, which gives far fewer pairs than all
-holders with each other and leaves none out. Pairs are aligned by patience
-diff, and aligned lines are deleted from the later document.
+Documents overlap where they share a line. Each shared line and each shared
+two in a row link a document with the first one that holds them, which gives far
+fewer pairs than all holders with each other and leaves no shared line out. Pairs
+are aligned by patience diff, and aligned lines are deleted from the later document.
 """
 
 from __future__ import annotations
@@ -85,13 +84,17 @@ def _written(lines: Column) -> Column:
     return F.size(F.filter(lines, lambda x: _bare(x) != "")).cast("long")
 
 
-def remove_shared_lines(docs: DataFrame, common: float = 0.5) -> DataFrame:
+#: Later documents that are compared with one copy of an earlier one's lines, about.
+PART = 5_000
+
+
+def remove_shared_lines(docs: DataFrame) -> DataFrame:
     """Delete lines that are aligned with those of an earlier document (one
     with a smaller doc_id).
 
-    Two documents overlap if they share a line that at most the share `common`
-    of all distinct texts hold, or any two lines in a row, blank ones aside: a
-    line that most texts hold goes only with its surroundings. Returns one row
+    A document is aligned with the first holder of each of its lines, and of each
+    two of its lines in a row, blank ones aside. What it loses depends on earlier
+    documents alone, not on how many others hold a line. Returns one row
     per input row: doc_id, text, n_lines and n_removed. Blank lines are neither
     counted nor removed, and blanks around a line don't matter. Null texts stay
     null; rows without a doc_id are passed through; of rows that share a doc_id
@@ -105,18 +108,22 @@ def remove_shared_lines(docs: DataFrame, common: float = 0.5) -> DataFrame:
     rows = saved(docs.where("doc_id IS NOT NULL").select("doc_id", "key", hashed.alias("lines")), "lines")
     # Equal documents are aligned as one; all but the first lose every line.
     texts = saved(rows.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("lines").alias("lines")), "line_texts")
-    total = texts.count()
     written = F.array_compact("lines")
     in_a_row = F.zip_with(written, F.slice(written, 2, F.greatest(F.size(written), F.lit(1))), lambda x, y: F.when(y.isNotNull(), F.xxhash64(x, y)))
     place = F.struct("doc_id", "key").alias("place")
     held = texts.select(place, F.explode(F.array_distinct(written)).alias("part"), F.lit(1).alias("length")).union(
         texts.select(place, F.explode(F.array_distinct(F.array_compact(in_a_row))), F.lit(2))
     )
-    shared = held.groupBy("part", "length").agg(F.min("place").alias("earlier"), F.count(F.lit(1)).alias("n")).where(
-        (F.col("n") > 1) & ((F.col("length") == 2) | (F.col("n") <= common * total))
+    shared = held.groupBy("part", "length").agg(F.min("place").alias("earlier"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    pairs = saved(
+        held.join(shared, ["part", "length"]).where("earlier.doc_id < place.doc_id")
+        .groupBy("place.key", F.col("earlier.key").alias("earlier")).agg(F.max("n").alias("n")), "line_pairs",
     )
-    pairs = held.join(shared, ["part", "length"]).where("earlier.doc_id < place.doc_id").select("place.key", F.col("earlier.key").alias("earlier")).distinct()
-    both = pairs.join(texts, "key").join(texts.select(F.col("key").alias("earlier"), F.col("lines").alias("earlier_lines")), "earlier")
+    # The first holder of a common line meets many later documents: they are dealt to several copies of its lines.
+    parts = F.ceil(F.col("n") / PART)
+    first = pairs.groupBy("earlier").agg(F.max("n").alias("n")).select("earlier", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("copy"))
+    first = first.join(texts.select(F.col("key").alias("earlier"), F.col("lines").alias("earlier_lines")), "earlier")
+    both = pairs.select("key", "earlier", F.pmod("key", parts).alias("copy")).join(texts, "key").join(first, ["earlier", "copy"])
     aligned = both.select("doc_id", "key", "lines", "earlier_lines").mapInArrow(_align, "doc_id long, key long, places array<int>")
     aligned = aligned.groupBy("doc_id", "key").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
 

@@ -1,5 +1,7 @@
 """Vector search against a full comparison; line removal on small documents."""
 
+import random
+
 import numpy as np
 
 from quayside.llm import line_dedup, vector_search
@@ -52,7 +54,7 @@ def test_shared_lines_leave_the_later_document(spark):
     assert got[2].text == "new start\n\nnew end" and (got[2].n_lines, got[2].n_removed) == (5, 3)
     assert got[3].text == "" and got[3].n_removed == 4
     assert got[4].text is None and got[None].n_removed == 0
-    assert all(got[i].n_removed == 0 for i in range(100, 160))  # one common line is no overlap
+    assert all(got[i].text == f"own line {i}\nanother {i}" for i in range(100, 160))  # document 1 holds the footer
     assert line_dedup.remove_shared_lines(docs.where("false")).count() == 0
 
 
@@ -66,6 +68,30 @@ def test_common_lines_leave_tables_of_any_size(spark):
         assert all(f"own {i}" in left[i] and f"end {i}" in left[i] for i in range(3, size))
 
 
+def test_other_documents_change_nothing(spark):
+    pair = [(1, "alpha\nshared"), (2, "shared\nbeta")]
+    for others in ([], [(i, f"own {i}") for i in range(3, 11)], [(i, f"own {i}\nshared") for i in range(3, 11)]):
+        got = {r.doc_id: r.text for r in line_dedup.remove_shared_lines(spark.createDataFrame(pair + others, "doc_id long, text string")).collect()}
+        assert (got[1], got[2]) == ("alpha\nshared", "beta")
+
+
+def test_lines_equal_comparison_with_every_first_holder(spark, monkeypatch):
+    """Against a plain loop over documents, with lines dealt to several copies."""
+    monkeypatch.setattr(line_dedup, "PART", 3)
+    rng = random.Random(11)
+    texts = {i: [rng.choice("abcdefghijklmnopqrstuvwxyz") * rng.randint(1, 2) for _ in range(rng.randint(1, 6))] for i in range(60)}
+    first, want = {}, {}
+    for doc, lines in texts.items():
+        parts = [*lines, *zip(lines, lines[1:])]
+        earlier = {first[part] for part in parts if part in first}
+        gone = {j for other in earlier for j in line_dedup.patience(texts[other], lines)}
+        want[doc] = "\n".join(line for j, line in enumerate(lines) if j not in gone)
+        for part in parts:
+            first.setdefault(part, doc)
+    docs = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in texts.items()], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.remove_shared_lines(docs).collect()} == want
+
+
 def test_lines_of_most_texts_go_with_their_surroundings(spark):
     rows = [(i, f"own {i}\nheader\nmenu\ntext {i}\nfooter") for i in range(50)]
     got = line_dedup.remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
