@@ -75,6 +75,13 @@ class Matcher:
                 node = self._next[node][letter]
             if self._term[node] is None or term.endswith("*"):
                 self._term[node] = term
+        # What follows a word beginning is read in a node of its own, so that no longer term is reached past left-out letters.
+        self._rest: dict[int, int] = {}
+        for node, term in enumerate(self._term[:]):
+            if term and term.endswith("*"):
+                self._rest[node] = self._rest[len(self._next)] = len(self._next)
+                self._next.append({})
+                self._term.append(term)
         self._letters = {letter for node in self._next for letter in node}
         start = self._closed({(0, 0)})
         self._states, self._moves, self._found = {start: 0}, [{}], [self._accepted(start)]
@@ -94,8 +101,8 @@ class Matcher:
     def _step(self, state: int, letter: str) -> int:
         reached: set[tuple[int, int]] = set()
         for node, errors in self._sets[state]:
-            if (self._term[node] or "").endswith("*"):
-                reached.add((node, errors))
+            if node in self._rest:
+                reached.add((self._rest[node], errors))
             if letter in self._next[node]:
                 reached.add((self._next[node][letter], errors))
             if not errors:

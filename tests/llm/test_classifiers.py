@@ -47,6 +47,8 @@ def test_misspellings_and_quotation():
     for word in ("grumbler", "grumb", "gramblar", "fep", "zrk", "", "é"):
         assert matcher.match(word) is None, word
     assert matcher.match("zarkelin") == ("zark*", 0)
+    longer = toxicity.Matcher(toxicity.Lexicon({"zark*": 0.9, "zarkelot": 0.9}))
+    assert longer.match("barkxxelot") is None and longer.match("barkelot") == ("zarkelot", 1) and longer.match("zarkxxelot") == ("zark*", 0)
     texts = ["you grumblor", "a grumblor", 'he said "grumblor" once', "a grumb1or", None, ""]
     scores, matches = toxicity.Scorer(lexicon).scores(pa.array(texts))
     assert matches.tolist() == [1, 1, 1, 1, 0, 0]
