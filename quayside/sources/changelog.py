@@ -41,5 +41,6 @@ class ChangeLog:
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         raw = reader.parquet(self.path)
         latest = raw.groupBy(BATCH).agg(F.max(ATTEMPT).alias("_latest"))
-        kept = raw.join(latest, BATCH).filter(F.col(ATTEMPT) == F.col("_latest"))
+        # One row per batch: the log itself stays where it is read.
+        kept = raw.join(F.broadcast(latest), BATCH).filter(F.col(ATTEMPT) == F.col("_latest"))
         return kept.drop("_latest", ATTEMPT)

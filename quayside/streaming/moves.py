@@ -74,14 +74,14 @@ def start_distinct_moves(moves: DataFrame, out: str) -> StreamingQuery:
     month = F.coalesce(F.year("EXEC_TS") * 100 + F.month("EXEC_TS"), F.lit(0))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        new = batch.select(*columns, month.alias(MONTH)).distinct()
+        moves = batch.select(*columns, month.alias(MONTH), F.lit(False).alias("_old"))
         if batch_id:
-            months = [r[0] for r in new.select(MONTH).distinct().collect()]
+            months = [r[0] for r in moves.select(MONTH).distinct().collect()]
             old = log.log().filter((F.col(BATCH) < batch_id) & F.col(MONTH).isin(months))
-            old = old.select(*[F.col(c).alias(f"_{c}") for c in columns])
-            same = [new[c].eqNullSafe(old[f"_{c}"]) for c in columns]
-            new = new.join(old, same, "left_anti")
-        log.write_batch(new, batch_id, (MONTH,))
+            moves = moves.unionByName(old.select(*columns, MONTH, F.lit(True).alias("_old")))
+        # Grouping finds copies within the batch and in the log with one shuffle.
+        seen = moves.groupBy(*columns, MONTH).agg(F.max("_old").alias("_old"))
+        log.write_batch(seen.filter(~F.col("_old")).drop("_old"), batch_id, (MONTH,))
 
     return moves.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/checkpoint").start()
 
