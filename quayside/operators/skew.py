@@ -23,6 +23,16 @@ _SALT = "_salt"
 _HOT = "_hot"
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys`` over all of the session's shuffle partitions.
+
+    Groupings and joins whose keys include ``keys`` then need no further shuffle.
+    Use it where groups have few rows each: there a count before the shuffle fills
+    memory and saves nothing, and adaptive execution would merge partitions by
+    their packed size, of which a hash table takes many times as much."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def frequent_keys(df: DataFrame, keys: list[str], n: int = SPLIT_KEYS) -> DataFrame:
     """The ``n`` most frequent non-NULL keys, as one flag column. The count is
     partially aggregated before its shuffle, so a hot key costs nothing extra."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quayside.functions.text import rstrip_blanks, strip_ws
 from quayside.functions.time import elapsed_seconds, month_id
 from quayside.operators.sequence import with_next
-from quayside.operators.skew import salted_join
+from quayside.operators.skew import salted_join, spread
 from quayside.plans.common import read_terminal
 
 PERIOD_START = dt.date(2019, 1, 1)
@@ -107,11 +107,12 @@ def daily_occupancy(item: DataFrame, start: dt.date = PERIOD_START, end: dt.date
 
 def monthly_stack_activity(item_location: DataFrame) -> DataFrame:
     """Per month and stripped stack: distinct (key, time) moves and distinct
-    containers, in two partial aggregations."""
+    containers. A container's moves in one stack and month meet in one task, so
+    both are counted there and only sums are shuffled again."""
     moves = item_location.filter(F.col("EXEC_TS").isNotNull() & F.col("STACK").isNotNull()).select(
         month_id("EXEC_TS").alias("MONTH_ID"), strip_ws("STACK").alias("STACK"), "ITEM_KEY", "EXEC_TS"
-    ).distinct()
-    per_key = moves.groupBy("MONTH_ID", "STACK", "ITEM_KEY").agg(F.count(F.lit(1)).alias("N"))
+    )
+    per_key = spread(moves, "MONTH_ID", "STACK", "ITEM_KEY").distinct().groupBy("MONTH_ID", "STACK", "ITEM_KEY").agg(F.count(F.lit(1)).alias("N"))
     return per_key.groupBy("MONTH_ID", "STACK").agg(
         F.sum("N").cast("bigint").alias("MOVES"), F.count(F.lit(1)).alias("CONTAINERS")
     )
