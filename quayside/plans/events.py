@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quayside.functions.text import compared_by, strip_ws
 from quayside.functions.time import elapsed_seconds
 from quayside.operators.asof import next_after
-from quayside.operators.skew import salted_join
+from quayside.operators.skew import salted_join, spread
 from quayside.plans.common import open_run, read_terminal
 from quayside.sources.terminal import Terminal
 
@@ -94,10 +94,11 @@ def gate_event_counts(t: Terminal, codes: EventCodes = EventCodes()) -> DataFram
     gate rows are counted before they are joined, so a key that holds many of
     each never multiplies them."""
     both_times = F.col("ARR_TS").isNotNull() & F.col("DEP_TS").isNotNull()
-    items = followed_items(t.item, codes).filter(both_times).groupBy("ITEM_KEY", "LENGTH", "ARR_TS", "DEP_TS").agg(F.count(F.lit(1)).alias("_items"))
+    items = spread(followed_items(t.item, codes).filter(both_times), "ITEM_KEY").groupBy("ITEM_KEY", "LENGTH", "ARR_TS", "DEP_TS").agg(F.count(F.lit(1)).alias("_items"))
     classes = class_records(t).groupBy("ITEM_KEY", "ITEM_TYPE").agg(F.count(F.lit(1)).alias("_classes"))
-    gate = t.pregate_transact.groupBy("ITEM_KEY", strip_ws("AREA").alias("AREA"), strip_ws("R_D").alias("R_D")).agg(F.count(F.lit(1)).alias("_gates"))
-    joined = items.join(classes, "ITEM_KEY", "left").join(gate.filter(F.col("R_D").isin("R", "D")), "ITEM_KEY")
+    gate = t.pregate_transact.select("ITEM_KEY", strip_ws("AREA").alias("AREA"), strip_ws("R_D").alias("R_D")).filter(F.col("R_D").isin("R", "D"))
+    gate = spread(gate, "ITEM_KEY").groupBy("ITEM_KEY", "AREA", "R_D").agg(F.count(F.lit(1)).alias("_gates"))
+    joined = items.join(classes, "ITEM_KEY", "left").join(gate, "ITEM_KEY")
     return joined.select(
         "ITEM_KEY", "LENGTH", F.coalesce("ITEM_TYPE", F.lit(GENERAL_CLASS)).alias("ITEM_TYPE"), elapsed_seconds("ARR_TS", "DEP_TS").alias("DURATION"),
         "R_D", "AREA", F.when(F.col("R_D") == "R", F.col("ARR_TS")).otherwise(F.col("DEP_TS")).alias("EXEC_TS"),

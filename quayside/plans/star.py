@@ -17,6 +17,7 @@ from quayside.functions.text import compared_by, strip_ws
 from quayside.functions.time import month_id
 from quayside.operators.audits import duplicate_keys, missing_parents
 from quayside.operators.dimensions import merge_numbered, number_rows, twelve_months
+from quayside.operators.skew import spread
 from quayside.plans.common import open_run, read_terminal
 from quayside.plans.events import gate_event_counts
 from quayside.sources.terminal import Terminal
@@ -55,7 +56,8 @@ def calendar_rows(base: DataFrame, item_location: DataFrame) -> DataFrame:
 def moves_per_stack(item_location: DataFrame) -> DataFrame:
     """Yard moves (MOVES) per ITEM_KEY and stripped STACK. A container with any
     number of moves has at most one row per stack of the yard."""
-    return item_location.groupBy("ITEM_KEY", strip_ws("STACK").alias("STACK")).agg(F.count(F.lit(1)).alias("MOVES"))
+    moves = item_location.select("ITEM_KEY", strip_ws("STACK").alias("STACK"))
+    return spread(moves, "ITEM_KEY", "STACK").groupBy("ITEM_KEY", "STACK").agg(F.count(F.lit(1)).alias("MOVES"))
 
 
 def total_columns(grain: str = "month") -> list[str]:
@@ -85,6 +87,8 @@ def event_shares(t: Terminal, grain: str = "month") -> DataFrame:
 
 def event_totals(shares: DataFrame, grain: str = "month") -> DataFrame:
     """The containers' shares added up."""
+    if grain == "instant":  # few events share an instant; f_transact groups by these columns too
+        shares = spread(shares, "EXEC_TS", "R_D", "LENGTH", "ITEM_TYPE")
     return shares.groupBy(*total_columns(grain)).agg(F.sum("QUANTITY").alias("QUANTITY"), F.sum("SUM_DURATION").alias("SUM_DURATION"))
 
 

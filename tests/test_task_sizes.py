@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 
 from quayside.operators.skew import spread
-from quayside.plans import yard
+from quayside.plans import star, yard
 from quayside.schemas import TERMINAL_SCHEMAS
 from tests.helpers import spark_bag
 
@@ -44,7 +44,7 @@ def test_spread_keeps_its_partitions(spark):
 
 
 @pytest.mark.parametrize("job", [
-    yard.stack_monthly_activity,
+    yard.stack_monthly_activity, star.build_event_fact_instant,
 ])
 def test_rows_are_dealt_out_before_they_are_grouped(spark, terminal, job):
     assert "REPARTITION_BY_NUM" in plan(job(spark, terminal))
