@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.audits import duplicate_keys
+from quayside.plans.common import side_by_side
 from quayside.plans.events import gate_event_rows, rejected_items
 from quayside.plans.staging import clean_extract
-from quayside.plans.star import event_shares, event_totals, write_star_schema
+from quayside.plans.star import totals_of_events, write_star_schema
 from quayside.plans.transact import dim_location_rows, fact_transact_rows, gate_reach, stg_transact_rows
 from quayside.schemas import STAGING_NAMES
 from quayside.sources.terminal import Terminal
@@ -32,20 +33,31 @@ def refresh_warehouse(warehouse: Warehouse, t: Terminal) -> None:
     written = []
 
     def write(table: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        written.append(warehouse.write_version(table, rows, partition_by))
-        return warehouse.read_version(written[-1])
-
-    staged = Terminal(
-        **{name: write(STAGING_NAMES[name], clean_extract(name, rows)) for name, rows in t.frames().items()}
-    )
-    reach = write("gate_reach", gate_reach(staged))
-    stg = write("stg_transact", stg_transact_rows(staged, reach=reach))
-    write("transact_key_audit", duplicate_keys(stg, ["ITEM_KEY"]))
-    write("dim_location", dim_location_rows(staged, reach))
-    write("fact_transact", fact_transact_rows(stg).repartition("YEAR", "MONTH"), ("YEAR", "MONTH"))
-    write("stg_events", gate_event_rows(t))
-    write("gate_events_rejects", rejected_items(t.item))
-    warehouse.commit(written + write_star_schema(warehouse, event_totals(event_shares(t)), t.yard_area))
+        version = warehouse.write_version(table, rows, partition_by)
+        written.append(version)
+        return warehouse.read_version(version)
+
+    def stage(extract: tuple[str, DataFrame]) -> DataFrame:
+        name, rows = extract
+        return write(STAGING_NAMES[name], clean_extract(name, rows))
+
+    def throughput() -> None:
+        frames = t.frames()
+        staged = Terminal(**dict(zip(frames, side_by_side(stage, frames.items()), strict=True)))
+        reach = write("gate_reach", gate_reach(staged))
+        stg = write("stg_transact", stg_transact_rows(staged, reach=reach))
+        write("transact_key_audit", duplicate_keys(stg, ["ITEM_KEY"]))
+        write("dim_location", dim_location_rows(staged, reach))
+        write("fact_transact", fact_transact_rows(stg).repartition("YEAR", "MONTH"), ("YEAR", "MONTH"))
+
+    def events() -> None:
+        # The totals are read off the written events, not joined a second time.
+        rows = write("stg_events", gate_event_rows(t))
+        written.extend(write_star_schema(warehouse, totals_of_events(rows), t.yard_area))
+        write("gate_events_rejects", rejected_items(t.item))
+
+    side_by_side(lambda tables: tables(), (throughput, events))
+    warehouse.commit(written)
 
 
 def table_sizes(warehouse: Warehouse, tables: tuple[str, ...] = WAREHOUSE_TABLES) -> DataFrame:

@@ -92,6 +92,15 @@ def event_totals(shares: DataFrame, grain: str = "month") -> DataFrame:
     return shares.groupBy(*total_columns(grain)).agg(F.sum("QUANTITY").alias("QUANTITY"), F.sum("SUM_DURATION").alias("SUM_DURATION"))
 
 
+def totals_of_events(events: DataFrame) -> DataFrame:
+    """The same monthly totals from stg_events rows, where these are at hand."""
+    rows = events.select(
+        month_id("EXEC_TS").alias("DATE_ID"), strip_ws("AREA").alias("AREA"), strip_ws("STACK").alias("STACK"),
+        "R_D", "LENGTH", "ITEM_TYPE", F.lit(1).cast("bigint").alias("QUANTITY"), F.col("DURATION").alias("SUM_DURATION"),
+    )
+    return event_totals(rows)
+
+
 def with_location_ids(rows: DataFrame, d_location: DataFrame, collation: str | None = None) -> DataFrame:
     """``rows`` (stripped AREA and STACK) with the LOC_ID of every stack record
     whose stripped AREA and STACK equal theirs, by ``collation`` if one is named;

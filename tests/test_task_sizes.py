@@ -7,7 +7,9 @@ import pytest
 
 from quayside.operators.skew import spread
 from quayside.plans import star, yard
+from quayside.plans.events import gate_event_rows
 from quayside.schemas import TERMINAL_SCHEMAS
+from quayside.sources.terminal import Terminal
 from tests.helpers import spark_bag
 
 T0 = dt.datetime(2023, 5, 1, 8)
@@ -54,3 +56,10 @@ def test_monthly_activity_shuffles_moves_once(spark, terminal):
     df = yard.stack_monthly_activity(spark, terminal)
     assert plan(df).count("Exchange") == 2  # the moves, then one sum for each stack and month
     assert spark_bag(df) == {("202305", "S01", 2, 2): 1, ("202305", "S02", 1, 1): 1}
+
+
+def test_totals_from_written_events(spark, terminal):
+    t = Terminal.read(spark, terminal)
+    totals = star.totals_of_events(gate_event_rows(t))
+    assert spark_bag(totals) == spark_bag(star.event_totals(star.event_shares(t)))
+    assert totals.dtypes == star.event_totals(star.event_shares(t)).dtypes
