@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quayside.functions.text import strip_ws
 from quayside.functions.time import month_id
 from quayside.operators.sequence import running_sum
+from quayside.operators.skew import spread
 from quayside.plans.common import read_terminal
 from quayside.plans.events import gate_event_counts
 from quayside.plans.staging import cleaned
@@ -103,7 +104,14 @@ def reconciled_facts(t: Terminal) -> DataFrame:
 # -- jobs --------------------------------------------------------------------
 
 def throughput_report_subtotals(spark: SparkSession, source: str) -> DataFrame:
-    return subtotals(stg_transact_rows(cleaned(read_terminal(spark, source))))
+    t = read_terminal(spark, source)
+    # Visits and gate moves are cleaned and joined where their key is dealt to. One
+    # key can own many yard moves, so these are dealt out by their time as well.
+    t = t.replace(
+        item=spread(t.item, "ITEM_KEY"), pregate_transact=spread(t.pregate_transact, "ITEM_KEY"),
+        item_location=spread(t.item_location, "ITEM_KEY", "EXEC_TS"),
+    )
+    return subtotals(stg_transact_rows(cleaned(t)))
 
 
 def area_peak_occupancy(spark: SparkSession, source: str) -> DataFrame:
