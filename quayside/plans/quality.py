@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType
 
 from quayside.functions.text import WHITESPACE
 from quayside.operators.audits import too_wide
+from quayside.operators.skew import spread
 from quayside.plans.common import read_terminal
 from quayside.schemas import NUMBER_DIGITS, TEXT_WIDTHS
 from quayside.sources.terminal import Terminal
@@ -41,9 +42,14 @@ def profile_column(name: str, df: DataFrame, column: str) -> DataFrame:
     ).select(F.lit(name).alias("TABLE_NAME"), F.lit(column).alias("COLUMN_NAME"), "*")
 
 
+def repeated_rows(df: DataFrame) -> DataFrame:
+    """One row: how many more rows than distinct rows ``df`` has (NULL without rows)."""
+    return spread(df, *df.columns).groupBy(*df.columns).count().agg(F.sum(F.col("count") - 1))
+
+
 def profile_table(name: str, df: DataFrame) -> DataFrame:
     """One row per column of ``df``, with the table's DUPLICATE_ROWS."""
-    repeats = df.groupBy(*df.columns).count().agg(F.sum(F.col("count") - 1)).first()[0] or 0
+    repeats = repeated_rows(df).first()[0] or 0
     columns = reduce(DataFrame.unionByName, [profile_column(name, df, c) for c in df.columns])
     return columns.withColumn("DUPLICATE_ROWS", F.lit(repeats).cast("bigint"))
 

@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 
 from quayside.operators.skew import spread
-from quayside.plans import reports, star, yard
+from quayside.plans import quality, reports, star, yard
 from quayside.plans.events import gate_event_rows
 from quayside.schemas import TERMINAL_SCHEMAS
 from quayside.sources.terminal import Terminal
@@ -47,6 +47,7 @@ def test_spread_keeps_its_partitions(spark):
 
 @pytest.mark.parametrize("job", [
     yard.stack_monthly_activity, star.build_event_fact_instant, reports.throughput_report_subtotals,
+    lambda spark, folder: quality.repeated_rows(Terminal.read(spark, folder).item),
 ])
 def test_rows_are_dealt_out_before_they_are_grouped(spark, terminal, job):
     assert "REPARTITION_BY_NUM" in plan(job(spark, terminal))
